@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hackline.plans import batch, staging, yearly
-from hackline.plans.inputs import coerce_times, raw_trips, raw_zones, service_paths
+from pyspark.sql import functions as F
+
+from hackline.plans import batch, checks, deliveries, operations, reports, staging, yearly
+from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
+from hackline.sources.layouts import scan_rows_read, write_clustered, write_shuffled
 from hackline.sources.tables import create_view, ensure_namespace, replace_table
 
 YEAR = 2024
@@ -20,6 +23,11 @@ YEAR_TABLE = "yellow_tripdata_2024"
 BATCH_MONTH_FILE = "yellow_tripdata_2024-11.parquet"
 BATCH_DAY = "2024-11-15"
 RANGE_LO, RANGE_HI = "2024-03-01 00:00:00", "2024-03-15 00:00:00"
+FRESHNESS_AS_OF = "2025-01-01 00:00:00"
+MERGE_MONTH = "2024-12"
+SHUFFLED_TABLE = "yellow_tripdata_non_partitioned"
+CLUSTERED_TABLE = "yellow_tripdata_partitioned"
+LAYOUT_SEED = 42
 
 
 # -- shared model chain ------------------------------------------------------
@@ -46,6 +54,49 @@ def zones_dim(spark: SparkSession, root: str) -> DataFrame:
     return staging.zone_dimension(raw_zones(spark, root))
 
 
+def keys(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table's key set: counts of deduplicated trips need nothing else."""
+    return checks.fact_keys(unioned(spark, root))
+
+
+def all_trip_paths(root: str) -> list[str]:
+    return service_paths(root, "green") + service_paths(root, "yellow")
+
+
+def raw_service_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row of both services in one shape: the fields the data rules test."""
+    use_wall_clock(spark)
+    parts = []
+    for service in ("green", "yellow"):
+        raw = raw_trips(spark, root, service)
+        pickup, dropoff = TIME_COLUMNS[service]
+        parts.append(raw.select(
+            F.lit(service).alias("service"), F.col("source_file"),
+            F.col("VendorID").cast("bigint").alias("vendor_id"),
+            F.col(pickup).alias("pickup_datetime"), F.col(dropoff).alias("dropoff_datetime"),
+            F.col("PULocationID").cast("int").alias("pickup_location_id"),
+            F.col("DOLocationID").cast("int").alias("dropoff_location_id"),
+            F.col("payment_type").cast("double").alias("payment_type"),
+            F.col("fare_amount").cast("double").alias("fare_amount")))
+    return parts[0].unionByName(parts[1])
+
+
+def zone_ids(spark: SparkSession, root: str) -> DataFrame:
+    return raw_zones(spark, root).select(F.col("LocationID").cast("int").alias("zone_id"))
+
+
+def month_file_filter(month: str) -> F.Column:
+    return F.col("source_file").isin(f"green_tripdata_{month}.parquet", f"yellow_tripdata_{month}.parquet")
+
+
+def unioned_where(spark: SparkSession, root: str, keep) -> DataFrame:
+    """Unioned staged trips of the raw rows that ``keep`` (a raw-row predicate) accepts."""
+    use_wall_clock(spark)
+    green = staging.stage_green(raw_trips(spark, root, "green").where(keep))
+    yellow = staging.stage_yellow(raw_trips(spark, root, "yellow").where(keep))
+    return staging.trips_unioned(green, yellow)
+
+
 def year_rows(spark: SparkSession, root: str) -> DataFrame:
     use_wall_clock(spark)
     return yearly.year_rows(raw_trips(spark, root, "yellow"), YEAR)
@@ -145,3 +196,232 @@ def batch_questions_report(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the month as four files, then answer the three questions from that copy."""
     month = repartition_month(spark, root)
     return batch.batch_report(month, raw_zones(spark, root), BATCH_DAY)
+
+
+# -- deliveries ----------------------------------------------------------------
+
+def ingest_green_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Every green monthly file loaded by name into ``raw.green_tripdata``, names upper-cased."""
+    use_wall_clock(spark)
+    return deliveries.ingest_service(spark, service_paths(root, "green"), "green_tripdata",
+                                     prepare=coerce_times("green"))
+
+
+def ingest_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Both yellow formats loaded by name into ``raw.yellow_tripdata``, names upper-cased."""
+    use_wall_clock(spark)
+    return deliveries.ingest_service(spark, service_paths(root, "yellow"), "yellow_tripdata",
+                                     prepare=coerce_times("yellow"))
+
+
+def infer_trip_file_schema(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.file_schema_report(spark, all_trip_paths(root))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.column_null_profile(spark, all_trip_paths(root))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.exact_duplicate_rows(spark, all_trip_paths(root))
+
+
+def late_arriving_rows(spark: SparkSession, root: str) -> DataFrame:
+    use_wall_clock(spark)
+    parts = [deliveries.late_arriving_rows(raw_trips(spark, root, s), TIME_COLUMNS[s][0])
+             for s in ("green", "yellow")]
+    return parts[0].unionByName(parts[1])
+
+
+def monthly_file_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.monthly_file_coverage(
+        {s: raw_trips(spark, root, s) for s in ("green", "yellow")}, YEAR)
+
+
+# -- data tests and inspections ------------------------------------------------
+
+def trip_model_build(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, stage, union, deduplicate, write the dimension and report the eleven data tests."""
+    use_wall_clock(spark)
+    return operations.build_trip_models(raw_trips(spark, root, "green"), raw_trips(spark, root, "yellow"),
+                                        raw_zones(spark, root))
+
+
+def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_trip_keys(unioned(spark, root))
+
+
+def trips_missing_passenger_count(spark: SparkSession, root: str) -> DataFrame:
+    return checks.trips_missing_passenger_count(unioned(spark, root))
+
+
+def invalid_vendor_codes(spark: SparkSession, root: str) -> DataFrame:
+    return checks.invalid_vendor_codes(staged_green(spark, root), staged_yellow(spark, root))
+
+
+def invalid_payment_types(spark: SparkSession, root: str) -> DataFrame:
+    return checks.invalid_payment_types(staged_green(spark, root), staged_yellow(spark, root))
+
+
+def orphan_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    return checks.orphan_pickup_zones(keys(spark, root), zones_dim(spark, root))
+
+
+def nonpositive_fares(spark: SparkSession, root: str) -> DataFrame:
+    return checks.nonpositive_fares(facts(spark, root))
+
+
+def cross_service_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return checks.cross_service_key_collisions(unioned(spark, root))
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    use_wall_clock(spark)
+    return checks.source_freshness(
+        {"green_tripdata": (raw_trips(spark, root, "green"), TIME_COLUMNS["green"][0]),
+         "yellow_tripdata": (raw_trips(spark, root, "yellow"), TIME_COLUMNS["yellow"][0])},
+        FRESHNESS_AS_OF)
+
+
+def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking a data rule, with their reasons; clean rows go to ``trips_clean``."""
+    out = operations.split_quarantine(raw_service_rows(spark, root), zone_ids(spark, root),
+                                      "trips_clean", "trips_quarantine")
+    return out.select("service", "source_file", "vendor_id", "pickup_datetime", "dropoff_datetime",
+                      "pickup_location_id", "dropoff_location_id", "fare_amount", "reasons")
+
+
+def merge_month_into_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Build the facts without the merge month, store them, then upsert the month in place."""
+    ensure_namespace(spark, "core")
+    month = month_file_filter(MERGE_MONTH)
+    before = replace_table(staging.trip_facts(unioned_where(spark, root, ~month)), "core.fct_trips")
+    merged = operations.merge_into_facts(before, unioned_where(spark, root, month))
+    return replace_table(merged, "core.fct_trips")
+
+
+# -- layouts and table lifecycle -----------------------------------------------
+
+def write_shuffled_layout(spark: SparkSession, root: str) -> DataFrame:
+    return write_shuffled(year_rows(spark, root), SHUFFLED_TABLE, seed=LAYOUT_SEED)
+
+
+def write_clustered_layout(spark: SparkSession, root: str) -> DataFrame:
+    return write_clustered(year_rows(spark, root), CLUSTERED_TABLE, "tpep_dropoff_datetime",
+                           "dropoff_date")
+
+
+def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """The drop-off range question on both layouts; rows each scan read go to ``layout_scan_rows``."""
+    layouts = {"shuffled": (write_shuffled_layout(spark, root), None),
+               "clustered": (write_clustered_layout(spark, root), "dropoff_date")}
+    spark.catalog.clearCache()
+    answers, reads = [], []
+    for layout, (table, date_col) in layouts.items():
+        answer = yearly.vendors_in_range(table, RANGE_LO, RANGE_HI, date_col=date_col)
+        rows = answer.collect()
+        reads.append((layout, scan_rows_read(answer), len(rows)))
+        answers.append(answer.select(F.lit(layout).alias("layout"), "VendorID"))
+    replace_table(spark.createDataFrame(reads, "layout string, rows_read bigint, vendors bigint"),
+                  "layout_scan_rows")
+    return answers[0].unionByName(answers[1])
+
+
+def restore_dropped_table(spark: SparkSession, root: str) -> DataFrame:
+    load_yellow_year(spark, root)
+    return operations.restore_after_drop(spark, YEAR_TABLE)
+
+
+def clone_table(spark: SparkSession, root: str) -> DataFrame:
+    load_yellow_year(spark, root)
+    return operations.clone_and_replace(spark, YEAR_TABLE, YEAR_TABLE + "_clone")
+
+
+# -- reports -------------------------------------------------------------------
+
+def daily_trips_by_service(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_trips_by_service(unioned(spark, root))
+
+
+def monthly_revenue_by_service(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_revenue_by_service(unioned(spark, root))
+
+
+def hourly_pickups_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hourly_pickups_by_zone(keys(spark, root))
+
+
+def zone_to_zone_flows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.zone_to_zone_flows(keys(spark, root))
+
+
+def top_pickup_zones_per_borough(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_pickup_zones_per_borough(keys(spark, root), zones_dim(spark, root))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mix_by_month(unioned(spark, root))
+
+
+def tip_rate_by_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tip_rate_by_pickup_zone(unioned(spark, root))
+
+
+def trip_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trip_duration_percentiles(unioned(spark, root))
+
+
+def idle_zones(spark: SparkSession, root: str) -> DataFrame:
+    return reports.idle_zones(keys(spark, root), zones_dim(spark, root))
+
+
+def vendor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vendor_monthly_share(keys(spark, root))
+
+
+def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.airport_trip_summary(keys(spark, root), zones_dim(spark, root))
+
+
+def rolling_7day_trips(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rolling_7day_trips(keys(spark, root))
+
+
+def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.month_over_month_growth(unioned(spark, root))
+
+
+def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekday_hour_heatmap(keys(spark, root))
+
+
+def trip_distance_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trip_distance_histogram(unioned(spark, root))
+
+
+def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.borough_flow_matrix(keys(spark, root), zones_dim(spark, root))
+
+
+def fare_per_mile_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fare_per_mile_by_zone(unioned(spark, root))
+
+
+def service_zone_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.service_zone_mix(keys(spark, root), zones_dim(spark, root))
+
+
+def fare_zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fare_zscore_outliers(unioned(spark, root))
+
+
+def trips_by_rate_code(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trips_by_rate_code(unioned(spark, root))
+
+
+def store_and_forward_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_and_forward_share(unioned(spark, root))
+
+
+def zone_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.zone_name_collisions(zones_dim(spark, root))

@@ -126,8 +126,12 @@ def trip_facts(trips: DataFrame) -> DataFrame:
     after deduplication, on surviving rows only; grouping on the five typed
     fields is equivalent and cheaper to hash.
     """
-    slim = trips.drop("vendor_name")
-    kept = first_row_per_key(slim, KEY_COLUMNS, ["service_type", "fare_amount"])
+    kept = first_row_per_key(trips.drop("vendor_name"), KEY_COLUMNS, ["service_type", "fare_amount"])
+    return with_trip_id(kept)
+
+
+def with_trip_id(kept: DataFrame) -> DataFrame:
+    """Fact columns in order, with ``trip_id`` computed from the key fields."""
     return kept.select(surrogate_key(kept).alias("trip_id"), *[c for c in FACT_COLUMNS if c != "trip_id"])
 
 

@@ -192,10 +192,11 @@ def _group_paths_by_schema(spark: SparkSession, paths: list[str]) -> list[list[s
     return list(groups.values())
 
 
-def align_by_name(frames: list[DataFrame]) -> DataFrame:
+def align_by_name(frames: list[DataFrame], last: tuple[str, ...] = ()) -> DataFrame:
     """Union frames matching columns by name ignoring case, widening types.
 
-    The first spelling of a name wins; a column absent from a frame is NULL there.
+    The first spelling of a name wins; a column absent from a frame is NULL
+    there. Columns named in ``last`` (ignoring case) are moved to the end.
     """
     names: dict[str, str] = {}
     types: dict[str, DataType] = {}
@@ -207,6 +208,8 @@ def align_by_name(frames: list[DataFrame]) -> DataFrame:
                 types[key] = field.dataType
             else:
                 types[key] = wider_type(types[key], field.dataType)
+    tail = [k.lower() for k in last if k.lower() in names]
+    names = {**{k: v for k, v in names.items() if k not in tail}, **{k: names[k] for k in tail}}
     out = None
     for df in frames:
         present = {f.name.lower(): f.name for f in df.schema.fields}
@@ -225,11 +228,13 @@ def align_by_name(frames: list[DataFrame]) -> DataFrame:
 
 
 def load_by_name(spark: SparkSession, paths: str | list[str],
-                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 last: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Load Parquet files whose schemas differ, matching columns by name ignoring case.
 
     ``prepare`` runs on each schema group before the union, e.g. to turn
     epoch-microsecond integers into timestamps where a group stores them so.
+    Columns named in ``last`` end the schema (the delivery's file name, by default).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     groups = _group_paths_by_schema(spark, paths)
@@ -239,7 +244,7 @@ def load_by_name(spark: SparkSession, paths: str | list[str],
     for group in groups:
         df = spark.read.parquet(*group)
         frames.append(prepare(df) if prepare else df)
-    return align_by_name(frames)
+    return align_by_name(frames, last)
 
 
 def infer_schema(spark: SparkSession, paths: str | list[str]) -> StructType:

@@ -71,6 +71,9 @@ def register_table(spark: SparkSession, name: str, location: str) -> None:
     ensure_namespace(spark, db)
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
     spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{location}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(table, db)):
+        # Folder partitions are known to the catalog only once recovered.
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` RECOVER PARTITIONS")
 
 
 def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
