@@ -61,16 +61,18 @@ def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> DataFrame:
 
 
 def batch_report(month: DataFrame, zones: DataFrame, day: str) -> DataFrame:
-    """The three answers in one row. Each answer is its own single-row aggregate."""
-    day_n = trips_on_day(month, day).select(F.col("n").alias("trips_on_day"))
-    longest = longest_trip_hours(month)
-    zone = least_frequent_zone(month, zones).select(
-        F.col("Zone").alias("least_frequent_zone"),
-        F.col("count").alias("least_frequent_zone_count"))
-    # Each side is exactly one row, so these joins on a constant pair single rows.
-    one = F.lit(1)
-    out = (day_n.withColumn("_k", one)
-           .join(longest.withColumn("_k", one), "_k")
-           .join(zone.withColumn("_k", one), "_k", "left"))
-    return out.select("trips_on_day", "longest_trip_hours", "least_frequent_zone",
-                      "least_frequent_zone_count")
+    """The three answers in one row.
+
+    The day count and the longest trip come from one aggregate over the
+    month; the least-used zone is one row, computed by its own plan and
+    attached as two literal columns.
+    """
+    pickup = _col(month, "tpep_pickup_datetime")
+    answers = month.agg(
+        F.count_if(F.to_date(pickup) == F.lit(day).cast("date")).cast("bigint").alias("trips_on_day"),
+        F.max(duration_hours(pickup, _col(month, "tpep_dropoff_datetime"))).alias("longest_trip_hours"))
+    least = least_frequent_zone(month, zones).collect()
+    zone, count = (least[0]["Zone"], least[0]["count"]) if least else (None, None)
+    return answers.select("trips_on_day", "longest_trip_hours",
+                          F.lit(zone).cast("string").alias("least_frequent_zone"),
+                          F.lit(count).cast("bigint").alias("least_frequent_zone_count"))

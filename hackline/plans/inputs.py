@@ -20,6 +20,35 @@ SERVICE_INPUTS = {
 }
 ZONE_INPUT = "taxi_zones.parquet"
 
+#: Declared schemas of the delivery formats, as stored in their files.
+GREEN_FORMAT = (
+    "VendorID int, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+    "store_and_fwd_flag string, RatecodeID double, PULocationID int, DOLocationID int, "
+    "passenger_count double, trip_distance double, fare_amount double, extra double, mta_tax double, "
+    "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+    "total_amount double, payment_type double, trip_type double, congestion_surcharge double, "
+    "source_file string")
+YELLOW_EPOCH_FORMAT = (
+    "VendorID int, tpep_pickup_datetime bigint, tpep_dropoff_datetime bigint, passenger_count double, "
+    "trip_distance double, RatecodeID double, store_and_fwd_flag string, PULocationID int, "
+    "DOLocationID int, payment_type bigint, fare_amount double, extra double, mta_tax double, "
+    "tip_amount double, tolls_amount double, improvement_surcharge double, total_amount double, "
+    "congestion_surcharge double, Airport_fee double, source_file string")
+YELLOW_TIMESTAMP_FORMAT = (
+    "vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "passenger_count bigint, trip_distance double, RateCodeID bigint, store_and_fwd_flag string, "
+    "pulocationid int, dolocationid int, payment_type bigint, fare_amount double, extra double, "
+    "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+    "total_amount double, congestion_surcharge double, airport_fee double, cbd_congestion_fee double, "
+    "source_file string")
+
+#: Per service: (file-name glob in a landing folder, declared schema) of each format.
+LANDED_FORMATS = {
+    "green": [("green_trips*.parquet", GREEN_FORMAT)],
+    "yellow": [("yellow_trips.parquet", YELLOW_EPOCH_FORMAT),
+               ("yellow_trips_v2*.parquet", YELLOW_TIMESTAMP_FORMAT)],
+}
+
 #: Names of the pickup and drop-off time columns per service.
 TIME_COLUMNS = {
     "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
