@@ -76,3 +76,14 @@ def batch_report(month: DataFrame, zones: DataFrame, day: str) -> DataFrame:
     return answers.select("trips_on_day", "longest_trip_hours",
                           F.lit(zone).cast("string").alias("least_frequent_zone"),
                           F.lit(count).cast("bigint").alias("least_frequent_zone_count"))
+
+
+# -- reference SQL (DuckDB, over the raw inputs) --------------------------------
+
+_MONTH = "FROM yellow_trips_v2 WHERE source_file = 'yellow_tripdata_2024-11.parquet'"
+MONTH_ROWS_SQL = f"SELECT * {_MONTH}"
+TRIPS_ON_DAY_SQL = f"SELECT count(*) AS n {_MONTH} AND CAST(tpep_pickup_datetime AS DATE) = DATE '2024-11-15'"
+LONGEST_TRIP_HOURS_SQL = f"""
+SELECT max((epoch_us(tpep_dropoff_datetime) // 1000000 - epoch_us(tpep_pickup_datetime) // 1000000) / 3600.0)
+       AS longest_trip_hours {_MONTH}
+"""

@@ -137,3 +137,66 @@ def quarantine_reasons(raw: DataFrame, zone_ids: DataFrame) -> DataFrame:
     reasons = F.filter(F.array(*[F.when(F.coalesce(rules[r], F.lit(False)), F.lit(r)) for r in REASONS]),
                        lambda x: x.isNotNull())
     return with_zone.withColumn("reasons", reasons).drop("_known")
+
+
+# -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
+
+_KEY = "vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id"
+DUPLICATE_TRIP_KEYS_SQL = f"""
+SELECT {_KEY}, count(*) AS n, list_sort(list(DISTINCT service_type)) AS services
+FROM unioned GROUP BY ALL HAVING count(*) > 1
+"""
+MISSING_PASSENGER_COUNT_SQL = f"""
+SELECT service_type, {_KEY}, payment_type, payment_type_description FROM unioned WHERE passenger_count IS NULL
+"""
+INVALID_VENDOR_CODES_SQL = """
+SELECT model, vendor_id, count(*) AS n
+FROM (SELECT 'stg_green_tripdata' AS model, vendor_id FROM stg_green
+      UNION ALL SELECT 'stg_yellow_tripdata', vendor_id FROM stg_yellow)
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (1, 2, 4) GROUP BY 1, 2
+"""
+INVALID_PAYMENT_TYPES_SQL = """
+SELECT model, payment_type, count(*) AS n
+FROM (SELECT 'stg_green_tripdata' AS model, payment_type FROM stg_green
+      UNION ALL SELECT 'stg_yellow_tripdata', payment_type FROM stg_yellow)
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY 1, 2
+"""
+ORPHAN_PICKUP_ZONES_SQL = f"""
+SELECT {_KEY} FROM fact_keys
+WHERE pickup_location_id IS NOT NULL AND pickup_location_id NOT IN (SELECT locationid FROM dim)
+"""
+CROSS_SERVICE_COLLISIONS_SQL = f"""
+SELECT {_KEY}, count(*) FILTER (WHERE service_type = 'Green') AS green_rows,
+       count(*) FILTER (WHERE service_type = 'Yellow') AS yellow_rows
+FROM unioned GROUP BY ALL HAVING green_rows > 0 AND yellow_rows > 0
+"""
+SOURCE_FRESHNESS_SQL = """
+SELECT source, newest_pickup, age_hours,
+       CASE WHEN age_hours > 12 THEN 'error' WHEN age_hours > 6 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT source, newest_pickup,
+             (epoch_us(TIMESTAMP '2025-01-01 00:00:00') // 1000000 - epoch_us(newest_pickup) // 1000000) / 3600.0
+             AS age_hours
+      FROM (SELECT 'green_tripdata' AS source, max(lpep_pickup_datetime) AS newest_pickup FROM green_trips
+            UNION ALL SELECT 'yellow_tripdata', max(tpep_pickup_datetime) FROM raw_yellow))
+"""
+QUARANTINE_SQL = """
+SELECT service, source_file, vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id,
+       dropoff_location_id, fare_amount, reasons
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) THEN 'bad_payment' END,
+      CASE WHEN vendor_id IS NOT NULL AND vendor_id NOT IN (1, 2, 4) THEN 'bad_vendor' END,
+      CASE WHEN vendor_id IS NULL THEN 'no_vendor' END,
+      CASE WHEN fare_amount <= 0 THEN 'nonpositive_fare' END,
+      CASE WHEN pickup_location_id IS NOT NULL
+                AND pickup_location_id NOT IN (SELECT CAST(LocationID AS INTEGER) FROM taxi_zones)
+           THEN 'unknown_pickup_zone' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT 'green' AS service, source_file, CAST(VendorID AS BIGINT) AS vendor_id,
+               lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
+               PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+               CAST(payment_type AS DOUBLE) AS payment_type, fare_amount FROM green_trips
+        UNION ALL
+        SELECT 'yellow', source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+               PULocationID, DOLocationID, CAST(payment_type AS DOUBLE), fare_amount FROM raw_yellow))
+WHERE len(reasons) > 0
+"""

@@ -213,3 +213,130 @@ def zone_name_collisions(dim: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_set("locationid")).alias("ids"))
             .withColumn("n", F.size("ids").cast("int"))
             .where(F.col("n") >= 2))
+
+
+# -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
+
+_SECONDS = "(epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000)"
+_MONTH = "strftime(pickup_datetime, '%Y-%m')"
+
+DAILY_TRIPS_SQL = """
+SELECT service_type, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       sum(passenger_count) AS passengers, sum(trip_distance) AS distance, sum(fare_amount) AS fare_sum,
+       sum(total_amount) AS total_sum
+FROM unioned GROUP BY 1, 2
+"""
+MONTHLY_REVENUE_SQL = f"""
+SELECT service_type, {_MONTH} AS month, count(*) AS trips, sum(fare_amount) AS fare_sum,
+       sum(tip_amount) AS tip_sum, sum(tolls_amount) AS tolls_sum, sum(total_amount) AS total_sum,
+       avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM unioned GROUP BY 1, 2
+"""
+HOURLY_PICKUPS_SQL = """
+SELECT pickup_location_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips
+FROM fact_keys GROUP BY 1, 2
+"""
+ZONE_FLOWS_SQL = f"""
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg({_SECONDS}) AS avg_duration_seconds
+FROM fact_keys GROUP BY 1, 2
+"""
+TOP_PICKUP_ZONES_SQL = """
+SELECT borough, rank, locationid, zone, trips FROM (
+  SELECT d.borough, CAST(row_number() OVER (PARTITION BY d.borough ORDER BY c.trips DESC, d.locationid) AS INTEGER)
+         AS rank, d.locationid, d.zone, c.trips
+  FROM (SELECT pickup_location_id, count(*) AS trips FROM fact_keys GROUP BY 1) c
+  JOIN dim d ON c.pickup_location_id = d.locationid)
+WHERE rank <= 3
+"""
+PAYMENT_MIX_SQL = f"""
+SELECT service_type, month, payment_type_description, trips,
+       trips / sum(trips) OVER (PARTITION BY service_type, month) AS share
+FROM (SELECT service_type, {_MONTH} AS month, payment_type_description, count(*) AS trips
+      FROM unioned GROUP BY 1, 2, 3)
+"""
+TIP_RATE_SQL = """
+SELECT pickup_location_id, count(*) AS trips, CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) AS tip_rate
+FROM unioned WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY 1
+"""
+DURATION_PERCENTILES_SQL = f"""
+SELECT service_type, count(*) AS trips,
+       CAST(quantile_disc({_SECONDS}, 0.5) AS BIGINT) AS p50,
+       CAST(quantile_disc({_SECONDS}, 0.9) AS BIGINT) AS p90,
+       CAST(quantile_disc({_SECONDS}, 0.99) AS BIGINT) AS p99
+FROM unioned GROUP BY 1
+"""
+IDLE_ZONES_SQL = """
+SELECT locationid, borough, zone FROM dim
+WHERE locationid NOT IN (SELECT pickup_location_id FROM fact_keys WHERE pickup_location_id IS NOT NULL)
+"""
+VENDOR_SHARE_SQL = f"""
+SELECT month, vendor_id, trips, trips / sum(trips) OVER (PARTITION BY month) AS share
+FROM (SELECT {_MONTH} AS month, vendor_id, count(*) AS trips FROM fact_keys GROUP BY 1, 2)
+"""
+AIRPORT_SUMMARY_SQL = f"""
+SELECT d.locationid, 'pickup' AS direction, {_MONTH} AS month, count(*) AS trips
+FROM fact_keys k JOIN dim d ON k.pickup_location_id = d.locationid WHERE d.service_zone = 'Airports' GROUP BY 1, 2, 3
+UNION ALL
+SELECT d.locationid, 'dropoff', {_MONTH}, count(*)
+FROM fact_keys k JOIN dim d ON k.dropoff_location_id = d.locationid WHERE d.service_zone = 'Airports' GROUP BY 1, 2, 3
+"""
+ROLLING_7DAY_SQL = """
+SELECT a.pickup_date, a.trips, sum(b.trips) AS trips_7d
+FROM (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM fact_keys GROUP BY 1) a
+JOIN (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM fact_keys GROUP BY 1) b
+  ON b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date
+GROUP BY 1, 2
+"""
+MONTH_OVER_MONTH_SQL = """
+SELECT a.service_type, strftime(a.m, '%Y-%m') AS month, a.trips, b.trips AS prev_trips,
+       CAST(a.trips AS DOUBLE) / b.trips - 1 AS growth
+FROM (SELECT service_type, date_trunc('month', pickup_datetime) AS m, count(*) AS trips FROM unioned GROUP BY 1, 2) a
+LEFT JOIN (SELECT service_type, date_trunc('month', pickup_datetime) AS m, count(*) AS trips FROM unioned GROUP BY 1, 2) b
+  ON a.service_type = b.service_type AND b.m = a.m - INTERVAL 1 MONTH
+"""
+WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS weekday, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips
+FROM fact_keys GROUP BY 1, 2
+"""
+DISTANCE_HISTOGRAM_SQL = """
+SELECT service_type, CAST(CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance >= 30 THEN 30
+                               ELSE floor(trip_distance) END AS INTEGER) AS bin_start, count(*) AS trips
+FROM unioned WHERE trip_distance IS NOT NULL GROUP BY 1, 2
+"""
+BOROUGH_FLOWS_SQL = """
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips
+FROM fact_keys k JOIN dim p ON k.pickup_location_id = p.locationid JOIN dim d ON k.dropoff_location_id = d.locationid
+GROUP BY 1, 2
+"""
+FARE_PER_MILE_SQL = """
+SELECT pickup_location_id, count(*) AS trips,
+       CAST(sum(fare_amount) AS DOUBLE) / CAST(sum(trip_distance) AS DOUBLE) AS fare_per_mile
+FROM unioned WHERE fare_amount > 0 AND trip_distance > 0 GROUP BY 1
+"""
+SERVICE_ZONE_MIX_SQL = """
+SELECT d.service_zone, count(*) AS trips FROM fact_keys k JOIN dim d ON k.pickup_location_id = d.locationid GROUP BY 1
+"""
+FARE_ZSCORE_SQL = f"""
+SELECT u.service_type, u.vendor_id, u.pickup_datetime, u.dropoff_datetime, u.pickup_location_id,
+       u.dropoff_location_id, u.fare_amount, (CAST(u.fare_amount AS DOUBLE) - s.m) / s.s AS z
+FROM unioned u
+JOIN (SELECT service_type, avg(CAST(fare_amount AS DOUBLE)) AS m, stddev_pop(CAST(fare_amount AS DOUBLE)) AS s
+      FROM unioned WHERE fare_amount IS NOT NULL GROUP BY 1) s ON u.service_type = s.service_type
+WHERE s.s > 0 AND abs((CAST(u.fare_amount AS DOUBLE) - s.m) / s.s) > 4
+"""
+RATE_CODE_SQL = """
+SELECT service_type, ratecode_id, count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS avg_fare
+FROM unioned GROUP BY 1, 2
+"""
+STORE_AND_FORWARD_SQL = """
+SELECT service_type, vendor_id, count(*) AS trips,
+       count(*) FILTER (WHERE upper(trim(store_and_fwd_flag)) = 'Y') AS stored,
+       count(*) FILTER (WHERE upper(trim(store_and_fwd_flag)) IN ('Y', 'N')) AS known,
+       CASE WHEN known > 0 THEN CAST(stored AS DOUBLE) / known END AS share
+FROM unioned GROUP BY 1, 2
+"""
+ZONE_NAME_COLLISIONS_SQL = """
+SELECT lower(trim(zone)) AS name_key, list_sort(list(locationid)) AS ids, CAST(count(*) AS INTEGER) AS n
+FROM dim WHERE zone IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -153,3 +153,107 @@ def enrich_with_zones(facts: DataFrame, zones: DataFrame) -> DataFrame:
            .join(do, F.col("dropoff_location_id") == F.col("_do"), "left"))
     return out.select(*KEY_COLUMNS, "pickup_borough", "pickup_zone", "pickup_service_zone",
                       "dropoff_borough", "dropoff_zone", "dropoff_service_zone")
+
+
+# -- reference SQL -------------------------------------------------------------
+# Plain-SQL statements of the models above (DuckDB dialect), over the raw
+# inputs registered as views under their table names. ``MODEL_CTES`` names
+# every model; reference queries elsewhere are SELECTs over these names.
+
+MODEL_CTES = """
+raw_yellow AS (
+  SELECT CAST(VendorID AS BIGINT) AS VendorID,
+         make_timestamp(tpep_pickup_datetime) AS tpep_pickup_datetime,
+         make_timestamp(tpep_dropoff_datetime) AS tpep_dropoff_datetime,
+         passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+         payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+         total_amount, congestion_surcharge, Airport_fee, CAST(NULL AS DOUBLE) AS cbd_congestion_fee,
+         source_file
+  FROM yellow_trips
+  UNION ALL
+  SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, CAST(passenger_count AS DOUBLE),
+         trip_distance, CAST(RateCodeID AS DOUBLE), store_and_fwd_flag, pulocationid, dolocationid,
+         payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+         total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee, source_file
+  FROM yellow_trips_v2
+),
+stg_green AS (
+  SELECT CAST(VendorID AS INTEGER) AS vendor_id,
+         CASE VendorID WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+                       WHEN 4 THEN 'Unknown/Other' END AS vendor_name,
+         CAST(round(RatecodeID) AS INTEGER) AS ratecode_id,
+         CAST(PULocationID AS INTEGER) AS pickup_location_id,
+         CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+         lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
+         store_and_fwd_flag, CAST(round(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(trip_distance AS DECIMAL(18,2)) AS trip_distance,
+         CAST(round(trip_type) AS INTEGER) AS trip_type,
+         CAST(fare_amount AS DECIMAL(18,2)) AS fare_amount, CAST(extra AS DECIMAL(18,2)) AS extra,
+         CAST(mta_tax AS DECIMAL(18,2)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,2)) AS tip_amount,
+         CAST(tolls_amount AS DECIMAL(18,2)) AS tolls_amount, CAST(ehail_fee AS DECIMAL(18,2)) AS ehail_fee,
+         CAST(improvement_surcharge AS DECIMAL(18,2)) AS improvement_surcharge,
+         CAST(total_amount AS DECIMAL(18,2)) AS total_amount,
+         CAST(round(payment_type) AS INTEGER) AS payment_type,
+         CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+                           WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
+                           ELSE 'Empty' END AS payment_type_description
+  FROM green_trips WHERE VendorID IS NOT NULL
+),
+stg_yellow AS (
+  SELECT CAST(VendorID AS INTEGER) AS vendor_id,
+         CASE VendorID WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+                       WHEN 4 THEN 'Unknown/Other' END AS vendor_name,
+         CAST(round(RatecodeID) AS INTEGER) AS ratecode_id,
+         CAST(PULocationID AS INTEGER) AS pickup_location_id,
+         CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+         tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+         store_and_fwd_flag, CAST(round(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(trip_distance AS DECIMAL(18,2)) AS trip_distance, 1 AS trip_type,
+         CAST(fare_amount AS DECIMAL(18,2)) AS fare_amount, CAST(extra AS DECIMAL(18,2)) AS extra,
+         CAST(mta_tax AS DECIMAL(18,2)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,2)) AS tip_amount,
+         CAST(tolls_amount AS DECIMAL(18,2)) AS tolls_amount, CAST(0 AS DECIMAL(18,2)) AS ehail_fee,
+         CAST(improvement_surcharge AS DECIMAL(18,2)) AS improvement_surcharge,
+         CAST(total_amount AS DECIMAL(18,2)) AS total_amount,
+         CAST(payment_type AS INTEGER) AS payment_type,
+         CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+                           WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
+                           ELSE 'Empty' END AS payment_type_description
+  FROM raw_yellow WHERE VendorID IS NOT NULL
+),
+unioned AS (
+  SELECT *, 'Green' AS service_type FROM stg_green
+  UNION ALL
+  SELECT *, 'Yellow' AS service_type FROM stg_yellow
+),
+fact_keys AS (
+  SELECT DISTINCT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id
+  FROM unioned
+),
+dim AS (
+  SELECT CAST(LocationID AS INTEGER) AS locationid, Borough AS borough, Zone AS zone,
+         replace(service_zone, 'Boro', 'Green') AS service_zone
+  FROM taxi_zones
+),
+year_rows AS (
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(fare_amount AS DECIMAL(10,2)) AS fare_amount,
+         CAST(total_amount AS DECIMAL(10,2)) AS total_amount,
+         VendorID, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID,
+         DOLocationID, payment_type, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+         congestion_surcharge, Airport_fee, cbd_congestion_fee, source_file
+  FROM raw_yellow
+  WHERE regexp_matches(source_file, '^yellow_tripdata_2024-(0[1-9]|1[0-2])[.]parquet$')
+)
+"""
+
+STAGED_GREEN_SQL = "SELECT * FROM stg_green"
+STAGED_YELLOW_SQL = "SELECT * FROM stg_yellow"
+TRIPS_UNIONED_SQL = "SELECT * FROM unioned"
+ZONE_DIMENSION_SQL = "SELECT * FROM dim"
+ENRICHED_FACT_KEYS_SQL = """
+SELECT k.*, p.borough AS pickup_borough, p.zone AS pickup_zone, p.service_zone AS pickup_service_zone,
+       d.borough AS dropoff_borough, d.zone AS dropoff_zone, d.service_zone AS dropoff_service_zone
+FROM fact_keys k
+LEFT JOIN dim p ON k.pickup_location_id = p.locationid
+LEFT JOIN dim d ON k.dropoff_location_id = d.locationid
+"""

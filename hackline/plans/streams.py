@@ -89,3 +89,26 @@ def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     return landed.running_totals(landed.zone_revenue(landed_staged(spark, root)), out, ckpt)
 
 
+
+
+# -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
+# What each running total equals once every landed file has been processed.
+
+TRIP_COUNTS_BY_HOUR_SQL = """
+SELECT service_type, date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS trips
+FROM unioned GROUP BY 1, 2
+"""
+ZONE_REVENUE_SQL = """
+SELECT pickup_location_id, count(*) AS trips, sum(total_amount) AS revenue FROM unioned GROUP BY 1
+"""
+QUALITY_COUNTS_SQL = """
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE vendor_id IS NULL) AS no_vendor,
+       count(*) FILTER (WHERE vendor_id NOT IN (1, 2, 4)) AS bad_vendor,
+       count(*) FILTER (WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6)) AS bad_payment,
+       count(*) FILTER (WHERE fare_amount <= 0) AS nonpositive_fare
+FROM (SELECT source_file, VendorID AS vendor_id, CAST(payment_type AS DOUBLE) AS payment_type, fare_amount
+      FROM green_trips
+      UNION ALL SELECT source_file, VendorID, CAST(payment_type AS DOUBLE), fare_amount FROM raw_yellow)
+GROUP BY 1
+"""

@@ -124,3 +124,31 @@ def longest_trips_top_k(year_table: DataFrame, k: int = 10) -> DataFrame:
         F.col("PULocationID").asc(), F.col("DOLocationID").asc()))
     return top.select(w.alias("rank"), "tpep_pickup_datetime", "tpep_dropoff_datetime",
                       "PULocationID", "DOLocationID", "VendorID", "duration_seconds")
+
+
+# -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
+
+YEAR_ROWS_SQL = "SELECT * FROM year_rows"
+LOAD_PROFILE_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT CAST(tpep_pickup_datetime AS DATE)) AS unique_dates,
+       min(total_amount) AS min_amount, max(total_amount) AS max_amount,
+       round(avg(total_amount), 6) AS avg_amount
+FROM year_rows
+"""
+ZERO_FARE_COUNT_SQL = "SELECT count(*) AS n FROM year_rows WHERE fare_amount = 0"
+VENDORS_IN_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM year_rows
+WHERE tpep_dropoff_datetime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-15 00:00:00'
+"""
+SURCHARGE_TOTALS_SQL = """
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, count(*) AS trips,
+       sum(congestion_surcharge) AS congestion, sum(Airport_fee) AS airport, sum(cbd_congestion_fee) AS cbd
+FROM year_rows GROUP BY 1
+"""
+LONGEST_TRIPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY d DESC, tpep_pickup_datetime, PULocationID, DOLocationID) AS INTEGER) AS rank,
+       tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, VendorID, d AS duration_seconds
+FROM (SELECT *, epoch_us(tpep_dropoff_datetime) // 1000000 - epoch_us(tpep_pickup_datetime) // 1000000 AS d
+      FROM year_rows)
+ORDER BY rank LIMIT 10
+"""
