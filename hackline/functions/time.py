@@ -13,7 +13,8 @@ from pyspark.sql.types import (
     ByteType, IntegerType, LongType, ShortType, StringType, TimestampNTZType, TimestampType,
 )
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -23,7 +24,7 @@ def _c(c: Column | str) -> Column:
 
 def micros_to_timestamp(c: Column | str) -> Column:
     """Epoch microseconds -> wall-clock timestamp (1970-01-01 00:00:00 plus v µs)."""
-    return F.timestamp_add("MICROSECOND", _c(c), _EPOCH)
+    return F.timestamp_add("MICROSECOND", _c(c), _epoch())
 
 
 def to_wall_timestamp(c: Column | str) -> Column:
@@ -50,7 +51,7 @@ def coerce_timestamp(df: DataFrame, name: str) -> Column:
 
 def epoch_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _c(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _c(c))
 
 
 def epoch_seconds(c: Column | str) -> Column:

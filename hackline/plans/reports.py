@@ -10,7 +10,7 @@ month-over-month changes are expressed as shifted joins of small aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
@@ -18,7 +18,8 @@ from hackline.functions.text import normalise_flag, normalise_name
 from hackline.functions.time import duration_seconds, iso_weekday, month_text
 from hackline.operators.relational import lookup_side
 
-_N = F.count(F.lit(1))
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 def _ratio(num, den):
@@ -27,14 +28,14 @@ def _ratio(num, den):
 
 def daily_trips_by_service(trips: DataFrame) -> DataFrame:
     return (trips.groupBy("service_type", F.to_date("pickup_datetime").alias("pickup_date"))
-            .agg(_N.alias("trips"), F.sum("passenger_count").cast("bigint").alias("passengers"),
+            .agg(_rows().alias("trips"), F.sum("passenger_count").cast("bigint").alias("passengers"),
                  F.sum("trip_distance").alias("distance"), F.sum("fare_amount").alias("fare_sum"),
                  F.sum("total_amount").alias("total_sum")))
 
 
 def monthly_revenue_by_service(trips: DataFrame) -> DataFrame:
     return (trips.groupBy("service_type", month_text("pickup_datetime").alias("month"))
-            .agg(_N.alias("trips"), F.sum("fare_amount").alias("fare_sum"),
+            .agg(_rows().alias("trips"), F.sum("fare_amount").alias("fare_sum"),
                  F.sum("tip_amount").alias("tip_sum"), F.sum("tolls_amount").alias("tolls_sum"),
                  F.sum("total_amount").alias("total_sum"),
                  _ratio(F.sum("total_amount"), F.count("total_amount")).alias("avg_total")))
@@ -42,17 +43,17 @@ def monthly_revenue_by_service(trips: DataFrame) -> DataFrame:
 
 def hourly_pickups_by_zone(keys: DataFrame) -> DataFrame:
     return (keys.groupBy("pickup_location_id", F.hour("pickup_datetime").alias("hour"))
-            .agg(_N.alias("trips")))
+            .agg(_rows().alias("trips")))
 
 
 def zone_to_zone_flows(keys: DataFrame) -> DataFrame:
     d = duration_seconds("pickup_datetime", "dropoff_datetime")
     return (keys.groupBy("pickup_location_id", "dropoff_location_id")
-            .agg(_N.alias("trips"), F.avg(d).cast("double").alias("avg_duration_seconds")))
+            .agg(_rows().alias("trips"), F.avg(d).cast("double").alias("avg_duration_seconds")))
 
 
 def pickups_per_zone(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("pickup_location_id").agg(_N.alias("trips"))
+    return keys.groupBy("pickup_location_id").agg(_rows().alias("trips"))
 
 
 def top_pickup_zones_per_borough(keys: DataFrame, dim: DataFrame, k: int = 3) -> DataFrame:
@@ -70,7 +71,7 @@ def top_pickup_zones_per_borough(keys: DataFrame, dim: DataFrame, k: int = 3) ->
 
 def payment_mix_by_month(trips: DataFrame) -> DataFrame:
     per = (trips.groupBy("service_type", month_text("pickup_datetime").alias("month"),
-                         "payment_type_description").agg(_N.alias("trips")))
+                         "payment_type_description").agg(_rows().alias("trips")))
     totals = per.groupBy("service_type", "month").agg(F.sum("trips").alias("_all"))
     return (per.join(totals, ["service_type", "month"])
             .select("service_type", "month", "payment_type_description", "trips",
@@ -81,7 +82,7 @@ def tip_rate_by_pickup_zone(trips: DataFrame) -> DataFrame:
     card = trips.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0)
                        & F.col("tip_amount").isNotNull())
     return (card.groupBy("pickup_location_id")
-            .agg(_N.alias("trips"), _ratio(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate")))
+            .agg(_rows().alias("trips"), _ratio(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate")))
 
 
 def trip_duration_percentiles(trips: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def trip_duration_percentiles(trips: DataFrame) -> DataFrame:
     """
     d = trips.select("service_type", duration_seconds("pickup_datetime", "dropoff_datetime").alias("d"))
     return (d.groupBy("service_type")
-            .agg(_N.alias("trips"),
+            .agg(_rows().alias("trips"),
                  *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY d)").cast("bigint").alias(name)
                    for p, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]]))
 
@@ -104,7 +105,7 @@ def idle_zones(keys: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def vendor_monthly_share(keys: DataFrame) -> DataFrame:
-    per = keys.groupBy(month_text("pickup_datetime").alias("month"), "vendor_id").agg(_N.alias("trips"))
+    per = keys.groupBy(month_text("pickup_datetime").alias("month"), "vendor_id").agg(_rows().alias("trips"))
     totals = per.groupBy("month").agg(F.sum("trips").alias("_all"))
     return (per.join(totals, "month")
             .select("month", "vendor_id", "trips", _ratio(F.col("trips"), F.col("_all")).alias("share")))
@@ -116,7 +117,7 @@ def airport_trip_summary(keys: DataFrame, dim: DataFrame) -> DataFrame:
     for direction, col in [("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")]:
         parts.append(keys.join(airports, keys[col] == airports["locationid"], "inner")
                      .groupBy("locationid", month_text("pickup_datetime").alias("month"))
-                     .agg(_N.alias("trips"))
+                     .agg(_rows().alias("trips"))
                      .withColumn("direction", F.lit(direction)))
     return parts[0].unionByName(parts[1]).select("locationid", "direction", "month", "trips")
 
@@ -128,7 +129,7 @@ def rolling_7day_trips(keys: DataFrame) -> DataFrame:
     day, so the total is a distributed aggregate rather than a window over one
     global partition.
     """
-    daily = keys.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(_N.alias("trips"))
+    daily = keys.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(_rows().alias("trips"))
     spread = (daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "pickup_date", "trips")
               .select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "trips")
               .groupBy("pickup_date").agg(F.sum("trips").alias("trips_7d")))
@@ -137,7 +138,7 @@ def rolling_7day_trips(keys: DataFrame) -> DataFrame:
 
 def month_over_month_growth(trips: DataFrame) -> DataFrame:
     monthly = (trips.groupBy("service_type", F.trunc("pickup_datetime", "month").alias("_m"))
-               .agg(_N.alias("trips")))
+               .agg(_rows().alias("trips")))
     prev = monthly.select("service_type", F.add_months("_m", 1).alias("_m"), F.col("trips").alias("prev_trips"))
     return (monthly.join(prev, ["service_type", "_m"], "left")
             .select("service_type", F.date_format("_m", "yyyy-MM").alias("month"), "trips", "prev_trips",
@@ -146,7 +147,7 @@ def month_over_month_growth(trips: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap(keys: DataFrame) -> DataFrame:
     return (keys.groupBy(iso_weekday("pickup_datetime").cast("int").alias("weekday"),
-                         F.hour("pickup_datetime").alias("hour")).agg(_N.alias("trips")))
+                         F.hour("pickup_datetime").alias("hour")).agg(_rows().alias("trips")))
 
 
 def trip_distance_histogram(trips: DataFrame, top: int = 30) -> DataFrame:
@@ -154,7 +155,7 @@ def trip_distance_histogram(trips: DataFrame, top: int = 30) -> DataFrame:
     bin_start = (F.when(d < 0, F.lit(-1)).when(d >= top, F.lit(top))
                  .otherwise(F.floor(d)).cast("int"))
     return (trips.where(d.isNotNull()).groupBy("service_type", bin_start.alias("bin_start"))
-            .agg(_N.alias("trips")))
+            .agg(_rows().alias("trips")))
 
 
 def borough_flow_matrix(keys: DataFrame, dim: DataFrame) -> DataFrame:
@@ -163,19 +164,19 @@ def borough_flow_matrix(keys: DataFrame, dim: DataFrame) -> DataFrame:
     do = side.select(F.col("locationid").alias("_do"), F.col("borough").alias("dropoff_borough"))
     return (keys.join(pu, keys["pickup_location_id"] == pu["_pu"])
             .join(do, keys["dropoff_location_id"] == do["_do"])
-            .groupBy("pickup_borough", "dropoff_borough").agg(_N.alias("trips")))
+            .groupBy("pickup_borough", "dropoff_borough").agg(_rows().alias("trips")))
 
 
 def fare_per_mile_by_zone(trips: DataFrame) -> DataFrame:
     ok = trips.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0))
     return (ok.groupBy("pickup_location_id")
-            .agg(_N.alias("trips"), _ratio(F.sum("fare_amount"), F.sum("trip_distance")).alias("fare_per_mile")))
+            .agg(_rows().alias("trips"), _ratio(F.sum("fare_amount"), F.sum("trip_distance")).alias("fare_per_mile")))
 
 
 def service_zone_mix(keys: DataFrame, dim: DataFrame) -> DataFrame:
     side = lookup_side(dim.select("locationid", "service_zone"))
     return (keys.join(side, keys["pickup_location_id"] == side["locationid"])
-            .groupBy("service_zone").agg(_N.alias("trips")))
+            .groupBy("service_zone").agg(_rows().alias("trips")))
 
 
 def fare_zscore_outliers(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -194,7 +195,7 @@ def fare_zscore_outliers(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 def trips_by_rate_code(trips: DataFrame) -> DataFrame:
     return (trips.groupBy("service_type", "ratecode_id")
-            .agg(_N.alias("trips"), _ratio(F.sum("fare_amount"), F.count("fare_amount")).alias("avg_fare")))
+            .agg(_rows().alias("trips"), _ratio(F.sum("fare_amount"), F.count("fare_amount")).alias("avg_fare")))
 
 
 def store_and_forward_share(trips: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def store_and_forward_share(trips: DataFrame) -> DataFrame:
     stored = F.count_if(flag == "Y")
     known = F.count_if(flag.isin("Y", "N"))
     return (trips.groupBy("service_type", "vendor_id")
-            .agg(_N.alias("trips"), stored.alias("stored"), known.alias("known"))
+            .agg(_rows().alias("trips"), stored.alias("stored"), known.alias("known"))
             .withColumn("share", F.when(F.col("known") > 0, _ratio(F.col("stored"), F.col("known")))))
 
 

@@ -57,7 +57,7 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     db, table = _split(name)
-    return spark.catalog.tableExists(table, db)
+    return spark.catalog.tableExists(f"`{db}`.`{table}`")
 
 
 def new_data_dir(spark: SparkSession, name: str) -> str:
@@ -71,7 +71,7 @@ def register_table(spark: SparkSession, name: str, location: str) -> None:
     ensure_namespace(spark, db)
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
     spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{location}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(table, db)):
+    if any(c.isPartition for c in spark.catalog.listColumns(f"`{db}`.`{table}`")):
         # Folder partitions are known to the catalog only once recovered.
         spark.sql(f"ALTER TABLE `{db}`.`{table}` RECOVER PARTITIONS")
 
