@@ -77,6 +77,8 @@ def coerce_times(service: str):
                 cols.append(df[f"`{name}`"])
         return df.select(*cols)
 
+    # Equal for every call with the same service, so loads can be reused.
+    prepare.cache_key = ("coerce_times", service)
     return prepare
 
 

@@ -32,18 +32,31 @@ LAYOUT_SEED = 42
 
 # -- shared model chain ------------------------------------------------------
 
+# Models built from one raw frame are plans that never change for it; the raw
+# frames are themselves reused while their files are unchanged, so keying on
+# the raw frame's identity reuses a plan exactly as long as it is current.
+_MODEL_CACHE: dict[tuple, DataFrame] = {}
+
+
+def _model(name: str, build, *inputs: DataFrame) -> DataFrame:
+    key = (name, *[id(df) for df in inputs])
+    if key not in _MODEL_CACHE:
+        _MODEL_CACHE[key] = build(*inputs)
+    return _MODEL_CACHE[key]
+
+
 def staged_green(spark: SparkSession, root: str) -> DataFrame:
     use_wall_clock(spark)
-    return staging.stage_green(raw_trips(spark, root, "green"))
+    return _model("stage_green", staging.stage_green, raw_trips(spark, root, "green"))
 
 
 def staged_yellow(spark: SparkSession, root: str) -> DataFrame:
     use_wall_clock(spark)
-    return staging.stage_yellow(raw_trips(spark, root, "yellow"))
+    return _model("stage_yellow", staging.stage_yellow, raw_trips(spark, root, "yellow"))
 
 
 def unioned(spark: SparkSession, root: str) -> DataFrame:
-    return staging.trips_unioned(staged_green(spark, root), staged_yellow(spark, root))
+    return _model("trips_unioned", staging.trips_unioned, staged_green(spark, root), staged_yellow(spark, root))
 
 
 def facts(spark: SparkSession, root: str) -> DataFrame:

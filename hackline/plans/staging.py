@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import IntegerType, StringType, TimestampNTZType, TimestampType
 
 from hackline.functions.codes import payment_description, vendor_name
 from hackline.functions.keys import KEY_COLUMNS, surrogate_key
@@ -111,6 +111,10 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataF
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
+    # A struct minimum is sort-aggregated; leading with the most distinct key
+    # (a timestamp, if any) lets the sort settle nearly every comparison on
+    # its 8-byte prefix.
+    keys = sorted(keys, key=lambda k: not isinstance(df.schema[k].dataType, (TimestampNTZType, TimestampType)))
     return (df.groupBy(*keys)
             .agg(F.min(packed).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in order + rest])

@@ -164,26 +164,39 @@ def wider_type(a: DataType, b: DataType) -> DataType:
 # a rewritten file gets a new key, so the cache never serves a stale schema.
 _FOOTER_CACHE: dict[tuple, tuple] = {}
 
+#: Up to this many unseen files, footers are read by the driver itself (as
+#: Spark lists small folders on the driver); more are read by the executors.
+DRIVER_FOOTER_LIMIT = 32
 
-def _group_paths_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """File paths grouped by identical stored schema, in order of first appearance.
 
-    The listing is a metadata-only scan; footers are read (on the executors)
-    only for files this process has not seen in their current version.
-    """
+def _list_files(spark: SparkSession, paths: list[str]) -> list[tuple]:
+    """(path, mtime, size) of every Parquet file under ``paths``; contents are not read."""
     listing = (spark.read.format("binaryFile")
                .option("pathGlobFilter", "*.parquet")
                .option("recursiveFileLookup", "true")
                .load(list(paths))
                .select("path", F.col("modificationTime").cast("long").alias("mtime"), "length")
                .collect())
-    files = sorted((r["path"], r["mtime"], r["length"]) for r in listing)
+    return sorted((r["path"], r["mtime"], r["length"]) for r in listing)
+
+
+def _read_footers(spark: SparkSession, missing: list[tuple]) -> dict[str, list]:
+    found: dict[str, list] = {}
+    if len(missing) <= DRIVER_FOOTER_LIMIT:
+        for path, _, _ in missing:
+            schema = _open_footer_schema(path)
+            found[path] = [(i, f.name, _arrow_type_name(f.type)) for i, f in enumerate(schema, start=1)]
+        return found
+    todo = spark.createDataFrame([(p,) for p, _, _ in missing], "path string")
+    for r in todo.mapInPandas(_footer_rows, _FOOTER_SCHEMA).collect():
+        found.setdefault(r["path"], []).append((r["position"], r["column_name"], r["data_type"]))
+    return found
+
+
+def _group_files_by_schema(spark: SparkSession, files: list[tuple]) -> list[list[str]]:
     missing = [f for f in files if f not in _FOOTER_CACHE]
     if missing:
-        todo = spark.createDataFrame([(p,) for p, _, _ in missing], "path string")
-        found: dict[str, list] = {}
-        for r in todo.mapInPandas(_footer_rows, _FOOTER_SCHEMA).collect():
-            found.setdefault(r["path"], []).append((r["position"], r["column_name"], r["data_type"]))
+        found = _read_footers(spark, missing)
         for key in missing:
             _FOOTER_CACHE[key] = tuple(sorted(found.get(key[0], [])))
     groups: dict[tuple, list[str]] = {}
@@ -192,6 +205,15 @@ def _group_paths_by_schema(spark: SparkSession, paths: list[str]) -> list[list[s
     return list(groups.values())
 
 
+def _group_paths_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """File paths grouped by identical stored schema, in order of first appearance.
+
+    The listing is a metadata-only scan; footers are read only for files this
+    process has not seen in their current version.
+    """
+    return _group_files_by_schema(spark, _list_files(spark, paths))
+
+
 def align_by_name(frames: list[DataFrame], last: tuple[str, ...] = ()) -> DataFrame:
     """Union frames matching columns by name ignoring case, widening types.
 
@@ -227,6 +249,12 @@ def align_by_name(frames: list[DataFrame], last: tuple[str, ...] = ()) -> DataFr
     return out
 
 
+# Aligned frames already built in this process, keyed by the inputs and the
+# listing they were built from; a changed file changes the key. Frames are
+# lazy plans, so this keeps no data.
+_FRAME_CACHE: dict[tuple, DataFrame] = {}
+
+
 def load_by_name(spark: SparkSession, paths: str | list[str],
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
                  last: tuple[str, ...] = ("source_file",)) -> DataFrame:
@@ -237,14 +265,17 @@ def load_by_name(spark: SparkSession, paths: str | list[str],
     Columns named in ``last`` end the schema (the delivery's file name, by default).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups = _group_paths_by_schema(spark, paths)
-    if not groups:
+    files = _list_files(spark, paths)
+    if not files:
         raise FileNotFoundError(f"no Parquet files under {paths}")
-    frames = []
-    for group in groups:
-        df = spark.read.parquet(*group)
-        frames.append(prepare(df) if prepare else df)
-    return align_by_name(frames, last)
+    key = (id(spark), tuple(paths), tuple(files), getattr(prepare, "cache_key", id(prepare)), last)
+    if key not in _FRAME_CACHE:
+        frames = []
+        for group in _group_files_by_schema(spark, files):
+            df = spark.read.parquet(*group)
+            frames.append(prepare(df) if prepare else df)
+        _FRAME_CACHE[key] = align_by_name(frames, last)
+    return _FRAME_CACHE[key]
 
 
 def infer_schema(spark: SparkSession, paths: str | list[str]) -> StructType:
