@@ -16,6 +16,7 @@ from hackline.functions.keys import KEY_COLUMNS, surrogate_key
 from hackline.functions.money import to_integer, to_numeric
 from hackline.functions.text import replace_text
 from hackline.functions.time import to_wall_timestamp
+from hackline.operators.relational import fits_broadcast
 
 #: Staged columns, in order.
 STAGED_COLUMNS = [
@@ -142,16 +143,18 @@ def with_trip_id(kept: DataFrame) -> DataFrame:
 def enrich_with_zones(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and drop-off borough, zone and service zone for every fact row.
 
-    The dimension is a fixed lookup of a few hundred rows, so both lookups are
-    broadcast hash joins and the fact side is never shuffled.
+    The dimension is a lookup of a few hundred rows: once its size is checked
+    both lookups are broadcast hash joins and the fact side is never shuffled;
+    a larger dimension is left to the planner (sort-merge join).
     """
     dim = zones.select("locationid", "borough", "zone", "service_zone")
-    pu = F.broadcast(dim.select(F.col("locationid").alias("_pu"), F.col("borough").alias("pickup_borough"),
-                                F.col("zone").alias("pickup_zone"),
-                                F.col("service_zone").alias("pickup_service_zone")))
-    do = F.broadcast(dim.select(F.col("locationid").alias("_do"), F.col("borough").alias("dropoff_borough"),
-                                F.col("zone").alias("dropoff_zone"),
-                                F.col("service_zone").alias("dropoff_service_zone")))
+    mark = F.broadcast if fits_broadcast(dim) else (lambda d: d)
+    pu = mark(dim.select(F.col("locationid").alias("_pu"), F.col("borough").alias("pickup_borough"),
+                         F.col("zone").alias("pickup_zone"),
+                         F.col("service_zone").alias("pickup_service_zone")))
+    do = mark(dim.select(F.col("locationid").alias("_do"), F.col("borough").alias("dropoff_borough"),
+                         F.col("zone").alias("dropoff_zone"),
+                         F.col("service_zone").alias("dropoff_service_zone")))
     out = (facts.select(*KEY_COLUMNS)
            .join(pu, F.col("pickup_location_id") == F.col("_pu"), "left")
            .join(do, F.col("dropoff_location_id") == F.col("_do"), "left"))
