@@ -278,6 +278,42 @@ def load_by_name(spark: SparkSession, paths: str | list[str],
     return _FRAME_CACHE[key]
 
 
+def month_glob(folder: str, service: str, year: int, months: Iterable[int] = range(1, 13)) -> str:
+    """One brace glob naming the service's monthly files of ``year`` in ``folder``.
+
+    A glob matches whichever of its members exist, so months that were never
+    delivered are skipped rather than failing the read.
+    """
+    names = month_file_names(service, year, months)
+    return f"{folder.rstrip('/')}/{{{','.join(names)}}}"
+
+
+def scan_months(spark: SparkSession, folder: str, service: str, year: int,
+                months: Iterable[int] = range(1, 13),
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """A year's monthly files of one service (default all twelve), aligned by name.
+
+    Months absent from ``folder`` are skipped; if none is present the read
+    fails. Each row names its monthly file in ``source_file``.
+    """
+    return load_by_name(spark, month_glob(folder, service, year, months),
+                        prepare=_then_source_file(prepare))
+
+
+def scan_service(spark: SparkSession, folder: str,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Every Parquet file under one service's folder (recursively), aligned by name."""
+    return load_by_name(spark, folder, prepare=_then_source_file(prepare))
+
+
+def _then_source_file(prepare: Callable[[DataFrame], DataFrame] | None):
+    def step(df: DataFrame) -> DataFrame:
+        return with_source_file(prepare(df) if prepare else df)
+
+    step.cache_key = ("with_source_file", getattr(prepare, "cache_key", id(prepare)))
+    return step
+
+
 def infer_schema(spark: SparkSession, paths: str | list[str]) -> StructType:
     """One table schema for many files, as ``load_by_name`` would produce."""
     return load_by_name(spark, paths).schema

@@ -78,6 +78,20 @@ def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return stream.sparkSession.read.parquet(out_dir)
 
 
+def load_new_files(spark: SparkSession, src: str, dst: str, schema: str, checkpoint: str) -> DataFrame:
+    """Append the rows of every Parquet file landed in ``src`` to ``dst``, each file once.
+
+    The file source's log in ``checkpoint`` remembers which files were taken,
+    so a rerun after new files land adds only those, and a rerun with nothing
+    new adds nothing. Returns everything stored in ``dst``.
+    """
+    stream = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", "*.parquet")
+              .parquet(src)
+              .withColumn("source_file", F.col("_metadata.file_name")))
+    return append_to_folder(stream, dst, checkpoint)
+
+
 # -- the streaming jobs --------------------------------------------------------
 
 def trip_counts_by_hour(staged: DataFrame) -> DataFrame:
