@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from hackline.functions.money import to_numeric
 from hackline.plans import batch, checks, deliveries, operations, reports, staging, yearly
 from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
@@ -94,6 +95,21 @@ def raw_service_rows(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def surcharge_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows with a vendor, both services: pickup zone and time and the congestion surcharge."""
+    use_wall_clock(spark)
+    parts = []
+    for service, label in (("green", "Green"), ("yellow", "Yellow")):
+        raw = raw_trips(spark, root, service)
+        pickup, _ = TIME_COLUMNS[service]
+        parts.append(raw.where(F.col("VendorID").isNotNull()).select(
+            F.lit(label).alias("service_type"),
+            F.col("PULocationID").cast("int").alias("pickup_location_id"),
+            F.col(pickup).alias("pickup_datetime"),
+            to_numeric(F.col("congestion_surcharge")).alias("congestion_surcharge")))
+    return parts[0].unionByName(parts[1])
+
+
 def zone_ids(spark: SparkSession, root: str) -> DataFrame:
     return raw_zones(spark, root).select(F.col("LocationID").cast("int").alias("zone_id"))
 
@@ -438,3 +454,19 @@ def store_and_forward_share(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     return reports.zone_name_collisions(zones_dim(spark, root))
+
+
+def tip_share_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tip_share_by_payment_type(unioned(spark, root))
+
+
+def trip_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trip_speed_outliers(unioned(spark, root))
+
+
+def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return reports.service_share_by_zone(unioned(spark, root))
+
+
+def congestion_surcharge_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return reports.congestion_surcharge_by_borough(surcharge_rows(spark, root), zones_dim(spark, root))

@@ -216,6 +216,78 @@ def zone_name_collisions(dim: DataFrame) -> DataFrame:
             .where(F.col("n") >= 2))
 
 
+def tip_share_by_payment_type(trips: DataFrame) -> DataFrame:
+    """Tips as a share of fares per service, month and payment type.
+
+    Drivers only learn of card tips, so cash rows should show none: a cash
+    share above zero points at a vendor reporting tips it cannot know.
+    """
+    fares = F.sum("fare_amount")
+    return (trips.groupBy("service_type", month_text("pickup_datetime").alias("month"),
+                          "payment_type_description")
+            .agg(_rows().alias("trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+                 F.sum("tip_amount").alias("tip_sum"), fares.alias("fare_sum"),
+                 F.when(fares > 0, _ratio(F.sum("tip_amount"), fares)).alias("tip_share")))
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Rows that cover a distance at an impossible average speed.
+
+    A row with a positive distance is flagged when it took no time at all (or
+    ended before it began), or when distance over whole-second duration is
+    above ``max_mph``. Neither the fare rules nor the time rules catch these.
+    ``mph`` is NULL for rows without a positive duration.
+    """
+    seconds = duration_seconds("pickup_datetime", "dropoff_datetime")
+    miles = F.col("trip_distance").cast("double")
+    mph = F.when(seconds > 0, miles * F.lit(3600.0) / seconds)
+    flagged = (F.col("trip_distance") > 0) & ((seconds <= 0) | (mph > F.lit(max_mph)))
+    return (trips.where(flagged)
+            .select("service_type", *KEY_COLUMNS, "trip_distance", seconds.alias("duration_seconds"),
+                    mph.alias("mph")))
+
+
+def kept_service_per_trip(trips: DataFrame) -> DataFrame:
+    """Each distinct trip key with the service the fact table keeps for it (the least).
+
+    Only the key fields and the service travel through the shuffle, and the
+    grouping is partially aggregated, so a key repeated many times costs one
+    row per map task.
+    """
+    return trips.groupBy(*KEY_COLUMNS).agg(F.min("service_type").alias("service_type"))
+
+
+def service_share_by_zone(trips: DataFrame) -> DataFrame:
+    """Green against yellow pickups per pickup zone and month, over deduplicated trips."""
+    kept = kept_service_per_trip(trips)
+    green = F.count_if(F.col("service_type") == "Green")
+    return (kept.groupBy("pickup_location_id", month_text("pickup_datetime").alias("month"))
+            .agg(_rows().alias("trips"), green.alias("green_trips"),
+                 F.count_if(F.col("service_type") == "Yellow").alias("yellow_trips"),
+                 _ratio(green, _rows()).alias("green_share")))
+
+
+def congestion_surcharge_by_borough(raw: DataFrame, dim: DataFrame) -> DataFrame:
+    """Congestion surcharge collected per pickup borough, month and service.
+
+    ``raw`` holds one row per delivered trip with ``service_type``,
+    ``pickup_location_id``, ``pickup_datetime`` and ``congestion_surcharge``
+    (cents-exact decimal). Rows are summed per location first, so the zone
+    lookup joins a few rows per zone and month rather than every trip;
+    locations missing from the lookup fall under a NULL borough.
+    """
+    per_zone = (raw.groupBy("service_type", "pickup_location_id",
+                            month_text("pickup_datetime").alias("month"))
+                .agg(_rows().alias("trips"),
+                     F.count_if(F.col("congestion_surcharge") > 0).alias("charged_trips"),
+                     F.sum("congestion_surcharge").alias("surcharge_sum")))
+    zones = lookup_side(dim.select(F.col("locationid").alias("_loc"), "borough"))
+    return (per_zone.join(zones, per_zone["pickup_location_id"] == zones["_loc"], "left")
+            .groupBy("borough", "month", "service_type")
+            .agg(F.sum("trips").alias("trips"), F.sum("charged_trips").alias("charged_trips"),
+                 F.sum("surcharge_sum").alias("surcharge_sum")))
+
+
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
 
 _SECONDS = "(epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000)"
@@ -341,3 +413,41 @@ ZONE_NAME_COLLISIONS_SQL = """
 SELECT lower(trim(zone)) AS name_key, list_sort(list(locationid)) AS ids, CAST(count(*) AS INTEGER) AS n
 FROM dim WHERE zone IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
+TIP_SHARE_SQL = f"""
+SELECT service_type, {_MONTH} AS month, payment_type_description, count(*) AS trips,
+       count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips, sum(tip_amount) AS tip_sum, sum(fare_amount) AS fare_sum,
+       CASE WHEN sum(fare_amount) > 0
+            THEN CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) END AS tip_share
+FROM unioned GROUP BY 1, 2, 3
+"""
+SPEED_OUTLIERS_SQL = f"""
+SELECT service_type, vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+       trip_distance, {_SECONDS} AS duration_seconds,
+       CASE WHEN {_SECONDS} > 0 THEN CAST(trip_distance AS DOUBLE) * 3600.0 / {_SECONDS} END AS mph
+FROM unioned
+WHERE trip_distance > 0
+  AND ({_SECONDS} <= 0 OR CAST(trip_distance AS DOUBLE) * 3600.0 / {_SECONDS} > 100.0)
+"""
+SERVICE_SHARE_SQL = f"""
+SELECT pickup_location_id, {_MONTH} AS month, count(*) AS trips,
+       count(*) FILTER (WHERE service_type = 'Green') AS green_trips, count(*) FILTER (WHERE service_type = 'Yellow') AS yellow_trips,
+       count(*) FILTER (WHERE service_type = 'Green') / count(*) AS green_share
+FROM (SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+             min(service_type) AS service_type
+      FROM unioned GROUP BY 1, 2, 3, 4, 5)
+GROUP BY 1, 2
+"""
+CONGESTION_SURCHARGE_SQL = """
+SELECT d.borough, strftime(r.pickup_datetime, '%Y-%m') AS month, r.service_type, count(*) AS trips,
+       count(*) FILTER (WHERE r.congestion_surcharge > 0) AS charged_trips, sum(r.congestion_surcharge) AS surcharge_sum
+FROM (SELECT 'Green' AS service_type, CAST(PULocationID AS INTEGER) AS pickup_location_id,
+             lpep_pickup_datetime AS pickup_datetime,
+             CAST(congestion_surcharge AS DECIMAL(18,2)) AS congestion_surcharge
+      FROM green_trips WHERE VendorID IS NOT NULL
+      UNION ALL
+      SELECT 'Yellow', CAST(PULocationID AS INTEGER), tpep_pickup_datetime,
+             CAST(congestion_surcharge AS DECIMAL(18,2))
+      FROM raw_yellow WHERE VendorID IS NOT NULL) r
+LEFT JOIN dim d ON r.pickup_location_id = d.locationid
+GROUP BY 1, 2, 3
+"""

@@ -67,6 +67,10 @@ _BY_JOB = {
     "trips_by_rate_code": reports.RATE_CODE_SQL,
     "store_and_forward_share": reports.STORE_AND_FORWARD_SQL,
     "zone_name_collisions": reports.ZONE_NAME_COLLISIONS_SQL,
+    "tip_share_by_payment_type": reports.TIP_SHARE_SQL,
+    "trip_speed_outliers": reports.SPEED_OUTLIERS_SQL,
+    "service_share_by_zone": reports.SERVICE_SHARE_SQL,
+    "congestion_surcharge_by_borough": reports.CONGESTION_SURCHARGE_SQL,
     "stream_trip_counts_by_hour": streams.TRIP_COUNTS_BY_HOUR_SQL,
     "stream_zone_revenue": streams.ZONE_REVENUE_SQL,
     "stream_quality_monitor": streams.QUALITY_COUNTS_SQL,
