@@ -17,6 +17,7 @@ from hackline.functions.keys import KEY_COLUMNS
 from hackline.functions.text import normalise_flag, normalise_name
 from hackline.functions.time import duration_seconds, iso_weekday, month_text
 from hackline.operators.relational import lookup_side
+from hackline.plans.staging import SERVICES
 
 def _rows() -> Column:
     return F.count(F.lit(1))
@@ -250,11 +251,17 @@ def trip_speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
 def kept_service_per_trip(trips: DataFrame) -> DataFrame:
     """Each distinct trip key with the service the fact table keeps for it (the least).
 
-    Only the key fields and the service travel through the shuffle, and the
-    grouping is partially aggregated, so a key repeated many times costs one
-    row per map task.
+    ``trips`` carries the union's service labels. Each label is replaced by
+    its position in the sorted label list, so the least label is an integer
+    minimum, which Spark aggregates by hash rather than by sorting. Only the
+    key fields and that position travel through the shuffle, and the grouping
+    is partially aggregated, so a key repeated many times costs one row per
+    map task.
     """
-    return trips.groupBy(*KEY_COLUMNS).agg(F.min("service_type").alias("service_type"))
+    labels = F.array(*[F.lit(label) for label in sorted(SERVICES)])
+    position = F.array_position(labels, F.col("service_type"))
+    kept = trips.groupBy(*KEY_COLUMNS).agg(F.min(F.when(position > 0, position)).alias("_pos"))
+    return kept.select(*KEY_COLUMNS, F.try_element_at(labels, F.col("_pos").cast("int")).alias("service_type"))
 
 
 def service_share_by_zone(trips: DataFrame) -> DataFrame:

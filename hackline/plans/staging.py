@@ -86,10 +86,14 @@ def stage_yellow(raw: DataFrame, scale: int = 2) -> DataFrame:
                   ehail_fee=to_numeric(F.lit(0), scale), scale=scale)
 
 
+#: The service labels the union tags rows with: green trips, then yellow trips.
+SERVICES = ("Green", "Yellow")
+
+
 def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Staged green and yellow rows tagged with their service; every row kept."""
-    return (green.withColumn("service_type", F.lit("Green"))
-            .unionByName(yellow.withColumn("service_type", F.lit("Yellow"))))
+    return (green.withColumn("service_type", F.lit(SERVICES[0]))
+            .unionByName(yellow.withColumn("service_type", F.lit(SERVICES[1]))))
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
