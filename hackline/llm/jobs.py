@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackline.llm import bpe, decontamination, embedding_dedup, licenses, secret_scan, sharding, simhash, url_filter
+from hackline.llm import bpe, decontamination, embedding_dedup, licenses, neural_lm, secret_scan, sharding, simhash, toxicity, url_filter
 
 #: Bytes of text in a training shard.
 SHARD_BYTES = 64 << 20
@@ -32,6 +32,24 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
                         _digest(items).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def _fold(folds: int) -> Column:
+    """A fixed number from 0 to ``folds - 1`` for each document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.Model:
+    """A model fitted to the labelled documents outside fold 0 of 5."""
+    return toxicity.fit(docs, table(spark, root, "labels").where(_fold(5) != 0))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; fold 0 of 5 is held out from learning."""
+    docs = table(spark, root, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, root, docs))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of their tokens and of the text decoded from them."""
     coded = bpe.decode(bpe.encode(table(spark, root, "documents")))
@@ -45,6 +63,13 @@ def embedding_classes(spark: SparkSession, root: str) -> DataFrame:
     return embedding_dedup.near_duplicates(table(spark, root, "embeddings"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a language model; fold 2 of 7 is held out from learning."""
+    scored = neural_lm.score_documents(table(spark, root, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def simhash_classes(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of each document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, root, "documents"))

@@ -186,3 +186,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, keep:
     firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = classes.join(firsts, "component").select("simhash", "component_id")
     return marked.join(named, "simhash").select(*(F.col(f"`{c}`") for c in kept), "simhash", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates: the one of smallest key, then of smallest text hash.
+
+    Rows without a key come last. Of rows that repeat key and text, one stays.
+    """
+    who = F.struct(F.col(f"`{key}`").isNull().alias("unnamed"), F.col(f"`{key}`").alias("key"),
+                   F.xxhash64(F.col(f"`{text}`")).alias("text"))
+    named = docs.withColumn("_who", F.to_json(who)).withColumn("_order", who)
+    marked = near_duplicates(named, shingle, distance, ("_who", "_order"), text, "_order")
+    kept = marked.where("_order <=> component_id").groupBy("_who").count().checkpoint()
+    single = named.join(kept.where("count = 1"), "_who", "left_semi")
+    repeated = named.join(kept.where("count > 1"), "_who", "left_semi").dropDuplicates(["_who"])
+    return single.unionByName(repeated).drop("_who", "_order")

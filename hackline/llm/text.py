@@ -56,19 +56,19 @@ def map_texts(docs: DataFrame, outputs: str, compute: Callable[[list[str]], Sequ
     new = StructType.fromDDL(outputs)
     taken = {f.name.lower() for f in new}
     kept = [c for c in keep if c.lower() not in taken]
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("_whole_text"))
-    schema = StructType([*source.schema[:-1], *new])
+    at = kept.index(text) if text in kept else len(kept)
+    source = docs.select(*(F.col(f"`{c}`") for c in kept), *([F.col(f"`{text}`")] if at == len(kept) else []))
+    schema = StructType([*source.schema[:len(kept)], *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = to_arrow_schema(schema)
         types = shape.types[len(kept):]
         for batch in batches:
-            whole = batch.column(len(kept))
-            for start, stop in _pieces(whole, piece_bytes):
+            for start, stop in _pieces(batch.column(at), piece_bytes):
                 part = batch.slice(start, stop - start)
-                found = compute([t or "" for t in part.column(len(kept)).to_pylist()])
+                found = compute([t or "" for t in part.column(at).to_pylist()])
                 made = [v.cast(t) if isinstance(v, pa.Array) else pa.array(v, t)
                         for v, t in zip(found, types)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=shape.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *made], names=shape.names)
 
     return source.mapInArrow(run, schema)
