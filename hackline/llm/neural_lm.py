@@ -15,6 +15,7 @@ of bounded size, each together with the counts of just the words it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,7 @@ BLOCK_BYTES = 8 << 20
 #: Outcomes with a vector of their own, classes of other words, length of vectors, tokens looked back at.
 FREQUENT, CLASSES, WIDTH, CONTEXT = 192, 64, 16, 2
 #: Noise samples for each batch of tokens, and the step size of the updates.
-BATCH, NOISE, RATE = 512, 64, 0.1
+BATCH, NOISE, RATE = 1024, 32, 0.1
 #: Closes every text. No word equals it, since words hold no white space.
 END = b"\n"
 
@@ -51,14 +52,19 @@ class Words:
         self.distinct = {w: k for k, w in enumerate(set().union(*found))}
         self.index = np.fromiter(map(self.distinct.__getitem__, chain.from_iterable(found)), np.int64, self.sizes.sum())
 
+    @cached_property
     def keys(self) -> np.ndarray:
         """Each distinct word as a 64-bit hash."""
         return np.fromiter(map(xxh64_intdigest, self.distinct), np.uint64, len(self.distinct)).view(np.int64)
 
     def outcomes(self, frequent: dict[int, int]) -> np.ndarray:
         """The outcome of each token; ``frequent`` maps word hashes to outcomes."""
-        of_word = [frequent.get(k, -1) for k in self.keys().tolist()]
-        found = np.array([FREQUENT + _word_class(w) if o < 0 else o for w, o in zip(self.distinct, of_word)], np.int64)
+        ends = {w[-2:] for w in self.distinct}
+        classes = {end: FREQUENT + _word_class(end) for end in ends}
+        found = np.fromiter((classes[w[-2:]] for w in self.distinct), np.int64, len(self.distinct))
+        known = np.fromiter(frequent, np.int64, len(frequent))
+        for k in np.flatnonzero(np.isin(self.keys, known)):
+            found[k] = frequent[int(self.keys[k])]
         return found[self.index]
 
     def contexts(self, outcomes: np.ndarray) -> np.ndarray:
@@ -158,7 +164,7 @@ def _count(table: pa.Table) -> pa.Table:
     weights = np.repeat(table["trained"].to_numpy().astype(float), found.sizes)
     n = len(found.distinct)
     return pa.table({
-        "block": pa.array(np.full(n, table["block"][0].as_py()), pa.int64()), "word": found.keys(),
+        "block": pa.array(np.full(n, table["block"][0].as_py()), pa.int64()), "word": found.keys,
         "class": pa.array(map(_word_class, found.distinct), pa.int32()),
         "n": np.bincount(found.index, weights, n).astype(np.int64)})
 
@@ -220,7 +226,7 @@ def score_documents(docs: DataFrame, trained: Column, key: str = "doc_id", text:
         own = np.repeat(table["trained"].to_numpy().astype(float), found.sizes)
         total = np.bincount(found.index, own, len(found.distinct))
         # Words of other blocks too come with their counts over all.
-        keys = found.keys()
+        keys = found.keys
         order = np.argsort(keys)
         total[order[np.searchsorted(keys, known["word"].to_numpy(), sorter=order)]] = known["total"].to_numpy()
         outcomes = found.outcomes(frequent)
