@@ -31,6 +31,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Encoded pieces a worker remembers before it starts afresh, and tree leaves it works on at once.
 REMEMBERED = 500_000
 LEAVES = 1 << 20
+#: Text encoded at once, in bytes: every piece of it is a string of its own for a while.
+PIECE_BYTES = 2 << 20
 NONE = np.iinfo(np.int64).max
 
 
@@ -174,7 +176,7 @@ def encode(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ("doc
     ``path`` names a tokenizer file that every machine has, by default
     ``byte_bpe_50k.json`` in the folder of the environment variable TOKENIZER_DIR.
     """
-    return map_texts(docs, "ids array<int>", lambda t: (vocabulary(path).encode(t),), keep, text)
+    return map_texts(docs, "ids array<int>", lambda t: (vocabulary(path).encode(t),), keep, text, PIECE_BYTES)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:

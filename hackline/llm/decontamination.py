@@ -188,6 +188,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10,
         named = re.sub(r"(\w+) (bigint,|array<bigint>|array<struct)", rf"\1_{k} \2", shape)
         found = map_texts(found, named, lambda t, p=block: _find(t, p.value), found.columns, "whole").checkpoint()
     every = {c: F.concat(*(F.col(f"{c}_{k}") for k in range(len(blocks)))) for c in ("item_ids", "spans")}
+    every["spans"] = F.array_sort(every["spans"])  # so that each adds only what lies beyond those before
     hits = F.aggregate(every["spans"], F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
                        lambda s, x: F.struct((s["n"] + F.when(x["end"] > s["end"], F.regexp_count(
                            F.substring(F.col("whole"), (F.greatest(x["start"], s["end"]) + 1).cast("int"),
@@ -196,7 +197,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10,
                            F.greatest(x["end"], s["end"]).alias("end")))["n"]
     return found.select(*(F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)), F.col("n_words_0").alias("n_words"),
                         hits.alias("n_hit"), F.array_sort(F.array_distinct(every["item_ids"])).alias("item_ids"),
-                        F.array_sort(every["spans"]).alias("spans"))
+                        every["spans"].alias("spans"))
 
 
 def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10,

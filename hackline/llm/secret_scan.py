@@ -55,7 +55,7 @@ def _value_score(value: str) -> float:
         return 0.0
     counts = Counter(value).values()
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
-    return min(1.0, len(value) / 8) * min(1.0, bits / 2.5)
+    return min(1.0, len(value) / 10) * min(1.0, bits / 2.5)
 
 
 def _literals(text: str) -> list[tuple[int, int, float]]:
