@@ -5,7 +5,7 @@
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy hitters: a frequent-items summary (Misra-Gries style, at most 1/s
   counters per task) proposes candidates, and one more pass counts only them;
-* sampling: independent per-row Bernoulli draws from a seeded generator.
+* sampling: independent per-row Bernoulli draws from a seeded hash.
 """
 
 from __future__ import annotations
@@ -69,5 +69,14 @@ def heavy_hitters(df: DataFrame, cols: list[str], threshold: float, slack: float
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; same seed and input, same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability ``fraction``, by a hash of the seed and its values.
+
+    The same seed and rows give the same sample, however the rows are stored or
+    split. Equal rows are numbered first, so that each has a draw of its own.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    million = 1_000_000
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    drawn = F.filter(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")), lambda k: F.pmod(
+        F.xxhash64(F.lit(seed), k, *columns), F.lit(million)) < int(fraction * million))
+    return counted.withColumn("_draw", F.explode(drawn)).select(*columns)

@@ -42,11 +42,12 @@ YELLOW_TIMESTAMP_FORMAT = (
     "total_amount double, congestion_surcharge double, airport_fee double, cbd_congestion_fee double, "
     "source_file string")
 
-#: Per service: (file-name glob in a landing folder, declared schema) of each format.
+#: Per service: (name of the input under a data root, declared schema) of each format. An
+#: input is one file or a folder of files of any name.
 LANDED_FORMATS = {
-    "green": [("green_trips*.parquet", GREEN_FORMAT)],
+    "green": [("green_trips.parquet", GREEN_FORMAT)],
     "yellow": [("yellow_trips.parquet", YELLOW_EPOCH_FORMAT),
-               ("yellow_trips_v2*.parquet", YELLOW_TIMESTAMP_FORMAT)],
+               ("yellow_trips_v2.parquet", YELLOW_TIMESTAMP_FORMAT)],
 }
 
 #: Names of the pickup and drop-off time columns per service.

@@ -16,6 +16,7 @@ from hackline.functions.money import to_numeric
 from hackline.plans import batch, checks, deliveries, operations, reports, staging, yearly
 from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
+from hackline.sources.files import align_by_name
 from hackline.sources.layouts import scan_rows_read, write_clustered, write_shuffled
 from hackline.sources.tables import create_view, ensure_namespace, replace_table
 
@@ -95,6 +96,20 @@ def raw_service_rows(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def whole_service_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row of both services with all its columns, beside the fields the data rules test."""
+    use_wall_clock(spark)
+    parts = []
+    for service in ("green", "yellow"):
+        pickup, dropoff = TIME_COLUMNS[service]
+        parts.append(raw_trips(spark, root, service).select(
+            F.lit(service).alias("service"), F.col("VendorID").cast("bigint").alias("vendor_id"),
+            F.col(pickup).alias("pickup_datetime"), F.col(dropoff).alias("dropoff_datetime"),
+            F.col("PULocationID").cast("int").alias("pickup_location_id"),
+            F.col("DOLocationID").cast("int").alias("dropoff_location_id"), "*"))
+    return align_by_name(parts)
+
+
 def surcharge_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows with a vendor, both services: pickup zone and time and the congestion surcharge."""
     use_wall_clock(spark)
@@ -314,7 +329,7 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking a data rule, with their reasons; clean rows go to ``trips_clean``."""
-    out = operations.split_quarantine(raw_service_rows(spark, root), zone_ids(spark, root),
+    out = operations.split_quarantine(whole_service_rows(spark, root), zone_ids(spark, root),
                                       "trips_clean", "trips_quarantine")
     return out.select("service", "source_file", "vendor_id", "pickup_datetime", "dropoff_datetime",
                       "pickup_location_id", "dropoff_location_id", "fare_amount", "reasons")
@@ -344,7 +359,6 @@ def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
     """The drop-off range question on both layouts; rows each scan read go to ``layout_scan_rows``."""
     layouts = {"shuffled": (write_shuffled_layout(spark, root), None),
                "clustered": (write_clustered_layout(spark, root), "dropoff_date")}
-    spark.catalog.clearCache()
     answers, reads = [], []
     for layout, (table, date_col) in layouts.items():
         answer = yearly.vendors_in_range(table, RANGE_LO, RANGE_HI, date_col=date_col)

@@ -186,10 +186,8 @@ def fare_zscore_outliers(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
     fare = F.col("fare_amount").cast("double")
     stats = (trips.where(F.col("fare_amount").isNotNull()).groupBy("service_type")
              .agg(F.avg(fare).alias("_m"), F.stddev_pop(fare).alias("_s")))
-    # One row per service: the adaptive planner sees its measured size and
-    # broadcasts it, so the trips are not shuffled for this join.
     z = (fare - F.col("_m")) / F.col("_s")
-    return (trips.join(stats, "service_type")
+    return (trips.join(lookup_side(stats.checkpoint()), "service_type")
             .where((F.col("_s") > 0) & (F.abs(z) > threshold))
             .select("service_type", *KEY_COLUMNS, "fare_amount", z.alias("z")))
 

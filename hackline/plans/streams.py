@@ -2,10 +2,10 @@
 
 Each job reads the deliveries that have landed under a data root as streams
 (one per delivery format), runs to catch up with everything present, and
-returns its stored result. State and the record of files already taken live
-under a fresh folder of the session's checkpoint directory per run; pass the
-same ``checkpoint`` and output folders to the library functions in
-``hackline.streaming.landed`` to resume a stopped job instead.
+returns its stored result. State, the record of files already taken and the
+output live in one folder per job and data root under the session's
+checkpoint directory. Running a job again resumes it: files taken before add
+nothing, and new files add only their own rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.plans import checks, staging, yearly
-from hackline.plans.inputs import LANDED_FORMATS, coerce_times
-from hackline.session import fresh_dir, use_wall_clock
+from hackline.plans.inputs import LANDED_FORMATS, TIME_COLUMNS, coerce_times
+from hackline.session import lasting_dir, use_wall_clock
 from hackline.sources.tables import register_table
 from hackline.streaming import landed
 
@@ -35,14 +35,24 @@ def landed_staged(spark: SparkSession, root: str) -> DataFrame:
                                  staging.stage_yellow(landed_raw(spark, root, "yellow")))
 
 
-def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = fresh_dir(spark, purpose)
+def _dated_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows for windows that close: no far-off pickups, and all that has landed at once,
+    so that one format's later months cannot close the windows of another's earlier ones."""
+    use_wall_clock(spark)
+    green, yellow = (landed.within_file_month(
+        landed.landed_files(spark, root, LANDED_FORMATS[s], coerce_times(s), batch_bytes=None), TIME_COLUMNS[s][0])
+        for s in ("green", "yellow"))
+    return staging.trips_unioned(staging.stage_green(green), staging.stage_yellow(yellow))
+
+
+def _folders(spark: SparkSession, root: str, purpose: str) -> tuple[str, str]:
+    base = lasting_dir(spark, purpose, root)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
     """Append each landed yellow file's repaired rows once to ``yellow_tripdata_2024_incremental``."""
-    out, ckpt = _folders(spark, "incremental_file_load")
+    out, ckpt = _folders(spark, root, "incremental_file_load")
     rows = yearly.year_rows(landed_raw(spark, root, "yellow"), YEAR)
     landed.append_to_folder(rows, out, ckpt)
     register_table(spark, "yellow_tripdata_2024_incremental", out)
@@ -50,17 +60,17 @@ def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_trip_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _folders(spark, "stream_trip_counts_by_hour")
+    out, ckpt = _folders(spark, root, "stream_trip_counts_by_hour")
     return landed.running_totals(landed.trip_counts_by_hour(landed_staged(spark, root)), out, ckpt)
 
 
 def stream_windowed_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _folders(spark, "stream_windowed_counts")
-    return landed.append_to_folder(landed.windowed_counts(landed_staged(spark, root)), out, ckpt)
+    out, ckpt = _folders(spark, root, "stream_windowed_counts")
+    return landed.append_to_folder(landed.windowed_counts(_dated_staged(spark, root)), out, ckpt)
 
 
 def stream_dedup_trips(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _folders(spark, "stream_dedup_trips")
+    out, ckpt = _folders(spark, root, "stream_dedup_trips")
     cols = [*KEY_COLUMNS, "service_type", "fare_amount", "total_amount"]
     return landed.append_to_folder(landed.first_of_each_key(landed_staged(spark, root), KEY_COLUMNS, cols),
                                    out, ckpt)
@@ -78,14 +88,14 @@ def _landed_rule_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _folders(spark, "stream_quality_monitor")
+    out, ckpt = _folders(spark, root, "stream_quality_monitor")
     totals = landed.quality_counts(_landed_rule_fields(spark, root), checks.ACCEPTED_VENDORS,
                                    checks.ACCEPTED_PAYMENTS)
     return landed.running_totals(totals, out, ckpt)
 
 
 def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _folders(spark, "stream_zone_revenue")
+    out, ckpt = _folders(spark, root, "stream_zone_revenue")
     return landed.running_totals(landed.zone_revenue(landed_staged(spark, root)), out, ckpt)
 
 

@@ -8,6 +8,8 @@ trip keys).
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,11 +58,22 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def _configured_dir(spark: SparkSession) -> str:
+    """The shared folder as it was configured; Spark adds a new folder to it for each application."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(shared_dir(spark))).rstrip("/")
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/hackline/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared folder that a job keeps for one source from run to run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{_configured_dir(spark)}/hackline/{purpose}/{name}"
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root under which published tables keep their data directories."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -268,13 +268,18 @@ def load_by_name(spark: SparkSession, paths: str | list[str],
     files = _list_files(spark, paths)
     if not files:
         raise FileNotFoundError(f"no Parquet files under {paths}")
-    key = (id(spark), tuple(paths), tuple(files), getattr(prepare, "cache_key", id(prepare)), last)
-    if key not in _FRAME_CACHE:
+    # Only a step that names itself can be told from another; any other is applied anew.
+    same = getattr(prepare, "cache_key", None)
+    key = (id(spark), tuple(paths), tuple(files), same, last)
+    if key not in _FRAME_CACHE or (prepare and same is None):
         frames = []
         for group in _group_files_by_schema(spark, files):
             df = spark.read.parquet(*group)
             frames.append(prepare(df) if prepare else df)
-        _FRAME_CACHE[key] = align_by_name(frames, last)
+        aligned = align_by_name(frames, last)
+        if prepare and same is None:
+            return aligned
+        _FRAME_CACHE[key] = aligned
     return _FRAME_CACHE[key]
 
 
@@ -310,7 +315,8 @@ def _then_source_file(prepare: Callable[[DataFrame], DataFrame] | None):
     def step(df: DataFrame) -> DataFrame:
         return with_source_file(prepare(df) if prepare else df)
 
-    step.cache_key = ("with_source_file", getattr(prepare, "cache_key", id(prepare)))
+    if prepare is None or hasattr(prepare, "cache_key"):
+        step.cache_key = ("with_source_file", getattr(prepare, "cache_key", None))
     return step
 
 
@@ -344,10 +350,6 @@ def with_source_file(df: DataFrame) -> DataFrame:
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def schema_ddl(schema: StructType) -> list[StructField]:
-    return list(schema.fields)
-
-
 def schema_groups(spark: SparkSession, paths: str | list[str]) -> list[DataFrame]:
     """One DataFrame per distinct stored schema among the files, each as stored."""
     paths = [paths] if isinstance(paths, str) else list(paths)

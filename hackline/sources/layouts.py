@@ -15,28 +15,31 @@ from pyspark.sql import functions as F
 
 from hackline.sources.tables import replace_table
 
-#: Files per layout when the caller gives no number; AQE may not coalesce
-#: written output, so this is the number of data files (per date folder at most).
-DEFAULT_FILES = 16
+#: Without a number from the caller, a layout has a file for so many rows, and this many at least.
+FILE_ROWS, LEAST_FILES = 4_000_000, 16
 
 
-def write_shuffled(df: DataFrame, name: str, seed: int = 42, files: int = DEFAULT_FILES) -> DataFrame:
+def _file_count(df: DataFrame, files: int | None) -> int:
+    return files or max(LEAST_FILES, -(-df.count() // FILE_ROWS))
+
+
+def write_shuffled(df: DataFrame, name: str, seed: int = 42, files: int | None = None) -> DataFrame:
     """Store ``df`` as table ``name`` in a random, seed-repeatable row order.
 
-    Rows are hashed to files by a seeded random number and sorted by it inside
-    each file: one shuffle, no sampling pass, and every file covers the whole
+    A row's place follows from a hash of the seed and all its columns, however
+    the input is split. Rows are dealt to files by that hash and sorted by it inside each file: one shuffle, no sampling pass, and every file covers the whole
     time range, which is the point of this baseline.
     """
-    r = F.rand(seed)
+    r = F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in df.columns))
     shuffled = (df.withColumn("_order", r)
-                .repartition(files, "_order")
+                .repartition(_file_count(df, files), "_order")
                 .sortWithinPartitions("_order")
                 .drop("_order"))
     return replace_table(shuffled, name)
 
 
 def write_clustered(df: DataFrame, name: str, ts_col: str, date_col: str,
-                    files: int = DEFAULT_FILES) -> DataFrame:
+                    files: int | None = None) -> DataFrame:
     """Store ``df`` as table ``name`` clustered and sorted by ``ts_col``.
 
     ``date_col`` (the calendar date of ``ts_col``) is added and used as the
@@ -44,7 +47,7 @@ def write_clustered(df: DataFrame, name: str, ts_col: str, date_col: str,
     ranges of even size, so a hot hour does not make one huge file.
     """
     clustered = (df.withColumn(date_col, F.to_date(F.col(ts_col)))
-                 .repartitionByRange(files, F.col(ts_col))
+                 .repartitionByRange(_file_count(df, files), F.col(ts_col))
                  .sortWithinPartitions(ts_col))
     return replace_table(clustered, name, partition_by=[date_col])
 

@@ -6,8 +6,8 @@ table format:
 
 * replace: write a new directory, then re-point (or drop and re-create) the entry;
 * drop: remove the catalog entry only, the directory stays and can be restored;
-* clone: a second entry over the same directory; replacing the clone writes a
-  new directory for it, so the source is never touched.
+* clone: a view of the source's directory; it refuses inserts, and replacing it
+  writes a new directory for it, so the source is never touched.
 
 Limits: one writer per table; drop-and-create is not atomic; superseded
 directories are left in place.
@@ -65,11 +65,17 @@ def new_data_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{db}.db/{table}/{uuid.uuid4().hex}"
 
 
+def _drop_entry(spark: SparkSession, db: str, table: str) -> None:
+    found = spark.catalog.tableExists(f"`{db}`.`{table}`")
+    kind = "VIEW" if found and spark.catalog.getTable(f"`{db}`.`{table}`").tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} IF EXISTS `{db}`.`{table}`")
+
+
 def register_table(spark: SparkSession, name: str, location: str) -> None:
     """Point ``name`` at ``location``, replacing any previous entry."""
     db, table = _split(name)
     ensure_namespace(spark, db)
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
+    _drop_entry(spark, db, table)
     spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{location}'")
     if any(c.isPartition for c in spark.catalog.listColumns(f"`{db}`.`{table}`")):
         # Folder partitions are known to the catalog only once recovered.
@@ -119,13 +125,17 @@ def restore_table(spark: SparkSession, name: str, location: str) -> int:
 def clone_table(spark: SparkSession, src: str, dst: str, deep: bool = False) -> int:
     """Replace ``dst`` with a copy of ``src``; returns the clone's row count.
 
-    The default clone is a second catalog entry over the source's directory and
-    copies no data. ``deep=True`` writes a real copy instead.
+    The default clone is a view of the directory that holds the source's rows now.
+    It copies no data, and rows cannot be inserted into it. ``deep=True`` writes a real copy instead.
     """
     if deep:
         replace_table(spark.table(src), dst)
     else:
-        register_table(spark, dst, table_location(spark, src))
+        location = table_location(spark, src)
+        db, table = _split(dst)
+        ensure_namespace(spark, db)
+        _drop_entry(spark, db, table)
+        spark.sql(f"CREATE VIEW `{db}`.`{table}` AS SELECT * FROM parquet.`{location}`")
     return spark.table(dst).count()
 
 

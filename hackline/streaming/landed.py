@@ -1,7 +1,7 @@
 """Landed trip files as streams, and the streaming jobs built on them.
 
-Each delivery format is a file stream with its declared schema, picked out of
-the landing folder by a file-name glob; formats are aligned by name into one
+Each delivery format is a file stream with its declared schema over an input
+of its own: one file, or a folder whose files may have any name. The formats are aligned by name into one
 stream, exactly as the batch loader aligns them. Spark's file source keeps a
 durable log of the files it has taken, so a restarted query never reads a
 file twice, and a file landed again under the same name adds nothing.
@@ -23,21 +23,28 @@ from pyspark.sql import functions as F
 from hackline.sources.files import align_by_name
 
 
+#: Spark passes over files much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+BATCH_BYTES = 8 << 30
+
+
 def landed_files(spark: SparkSession, landing: str, formats: list[tuple[str, str]],
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
-    """One stream over every delivery format: ``formats`` is ``[(glob, schema DDL), ...]``.
+                 batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """One stream over every delivery format: ``formats`` is ``[(input, schema DDL), ...]``.
 
     ``prepare`` runs per format before alignment (for example, turning epoch
-    microseconds into timestamps). Each micro-batch takes at most
-    ``files_per_batch`` new files of each format, oldest first.
+    microseconds into timestamps). Each micro-batch takes new files up to about
+    ``batch_bytes`` of each format, oldest first, or everything new for None. A
+    file counts as new however old it is, and an input may appear later.
     """
     frames = []
-    for glob, ddl in formats:
-        df = (spark.readStream.schema(ddl)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", glob)
-              .parquet(landing))
+    for name, ddl in formats:
+        reader = spark.readStream.schema(ddl).option("maxFileAge", ANY_AGE)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        # As a pattern, the path may have no match yet.
+        df = reader.parquet(f"{landing.rstrip('/')}/[{name[0]}]{name[1:]}")
         frames.append(prepare(df) if prepare else df)
     return align_by_name(frames, ("source_file",))
 
@@ -67,8 +74,8 @@ def running_totals(totals: DataFrame, out_dir: str, checkpoint: str) -> DataFram
 def newest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The totals written by the latest batch under ``out_dir``."""
     stored = spark.read.parquet(out_dir)
-    newest = stored.agg(F.max("batch").alias("batch"))
-    return stored.join(newest, "batch").drop("batch")
+    newest = stored.agg(F.max("batch")).first()[0]  # folder names answer this
+    return stored.where(F.col("batch") == newest).drop("batch")
 
 
 def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -100,12 +107,23 @@ def trip_counts_by_hour(staged: DataFrame) -> DataFrame:
     return staged.groupBy("service_type", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def windowed_counts(staged: DataFrame, lateness: str = "2 hours", width: str = "1 hour") -> DataFrame:
+def within_file_month(raw: DataFrame, pickup: str) -> DataFrame:
+    """Rows picked up before the month after their file's month ends.
+
+    A pickup dated years ahead is an error of the meter's clock. Left in, it
+    would move the watermark past every real trip still to come.
+    """
+    month = F.to_date(F.concat(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")), "yyyy-MM-dd")
+    known = F.col("source_file").rlike(r"\d{4}-\d{2}")
+    return raw.where(~F.coalesce(known, F.lit(False)) | (F.col(pickup) < F.add_months(F.when(known, month), 2)))
+
+
+def windowed_counts(staged: DataFrame, lateness: str = "3 days", width: str = "1 hour") -> DataFrame:
     """Pickups per zone and hour window, each window closed once the watermark passes it.
 
     Rows that arrive after their window closed are dropped, so state holds only
-    the open windows. The watermark follows the greatest pickup seen, so a
-    future-dated pickup closes windows early; this is the price of bounded state.
+    the open windows. Monthly files bring trips up to three days late. Pass
+    the rows through ``within_file_month`` first, as the watermark follows the greatest pickup seen.
     """
     # Watermarks need an instant; with the session pinned to UTC the wall-clock
     # pickup converts to one without shifting.

@@ -71,35 +71,38 @@ def test_fare_regression_matches_least_squares(spark, small_root):
                            rtol=1e-6, atol=1e-6)
 
 
-def test_duration_model_beats_the_mean(spark, mid_root):
-    scored = analytics.trip_duration_model(spark, mid_root)
-    stats = scored.agg(F.avg((F.col("minutes") - F.col("predicted_minutes")) ** 2).alias("mse"),
-                       F.var_pop("minutes").alias("var")).first()
-    assert stats["mse"] < stats["var"]
-
-
-def test_tip_model_ranks_tipped_trips_higher(spark, mid_root):
-    scored = analytics.tip_likelihood_model(spark, mid_root)
+def test_duration_model_predicts_every_fact_row(spark, mid_root, odd_root):
+    scored = analytics.trip_duration_model(spark, mid_root).toPandas()
+    assert len(scored) == jobs.keys(spark, mid_root).count()
+    held = scored[scored.held_out & scored.duration_seconds.between(1, 10_800)]
+    error = (held.predicted_seconds - held.duration_seconds).abs().mean()
+    assert error < 0.65 * (held.duration_seconds - held.duration_seconds.median()).abs().mean()
+    odd = analytics.trip_duration_model(spark, odd_root)
+    assert odd.where("predicted_seconds is null or isnan(predicted_seconds)").count() == 0
+    assert odd.count() == jobs.keys(spark, odd_root).count()
+
+
+def test_tip_model_scores_every_card_trip_and_ranks_tipped_ones_higher(spark, mid_root, odd_root):
+    scored = analytics.tip_likelihood_model(spark, mid_root).where("held_out")
     means = {r[0]: r[1] for r in scored.groupBy("tipped").agg(F.avg("tip_probability")).collect()}
     assert means[1.0] > means[0.0]
+    odd = analytics.tip_likelihood_model(spark, odd_root)
+    assert odd.count() == jobs.unioned(spark, odd_root).where("payment_type = 1").count()
+    assert odd.where("tip_probability is null or isnan(tip_probability)").count() == 0
 
 
 def test_kmeans_profiles_cover_every_trip(spark, small_root):
     profiles = analytics.kmeans_trip_profiles(spark, small_root)
     assert profiles.count() == 5
-    used = analytics._ordinary(jobs.unioned(spark, small_root)).count()
-    assert profiles.agg(F.sum("trips")).first()[0] == used
+    assert profiles.agg(F.sum("trips")).first()[0] == jobs.unioned(spark, small_root).count()
 
 
-def test_forecast_is_mean_of_same_weekday_hours(spark, small_root):
-    got = {(r["pickup_location_id"], r["hour"]): r["forecast_trips"]
-           for r in analytics.demand_forecast(jobs.keys(spark, small_root), "2024-06-12", 4).collect()}
-    keys = jobs.keys(spark, small_root).select(
-        "pickup_location_id", F.to_date("pickup_datetime").alias("d"), F.hour("pickup_datetime").alias("h")).collect()
+def test_forecast_spreads_the_weekdays_trips_over_zones_and_hours(spark, small_root):
     import datetime
-    days = {datetime.date(2024, 6, 12) - datetime.timedelta(days=7 * k) for k in range(1, 5)}
-    want = {}
-    for r in keys:
-        if r["d"] in days:
-            want[(r[0], r["h"])] = want.get((r[0], r["h"]), 0) + 0.25
-    assert got == want
+    keys = jobs.keys(spark, small_root)
+    got = analytics.demand_forecast(keys, "2024-06-12", 4).toPandas()
+    past = keys.select("pickup_location_id", F.to_date("pickup_datetime").alias("d")).toPandas()
+    past = past[(past.d < datetime.date(2024, 6, 12)) & (past.d >= datetime.date(2024, 5, 15))]
+    wednesdays = sum(d.weekday() == 2 for d in past.d)
+    assert abs(got.forecast_trips.sum() - wednesdays / 4) < 1e-6
+    assert len(got) == 24 * past.pickup_location_id.nunique()

@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.plans import checks, jobs, streams, yearly
 from hackline.streaming import landed
@@ -14,7 +16,7 @@ from tests.helpers import bag
 
 
 def _land(root: str, landing: str, name: str) -> None:
-    shutil.copy(os.path.join(root, name), os.path.join(landing, name))
+    shutil.copyfile(os.path.join(root, name), os.path.join(landing, name))
 
 
 def test_incremental_load_survives_restarts(spark, small_root):
@@ -72,7 +74,25 @@ def test_quality_monitor_equals_batch_counts(spark, odd_root):
     assert bag(got.collect()) == bag(batch.select(*got.columns).collect())
 
 
-def test_watermarked_windows_count_each_row_at_most_once(spark, small_root):
+def test_jobs_resume_and_take_every_file_of_a_folder(spark, small_root):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in ("green_trips.parquet", "yellow_trips.parquet", "yellow_trips_v2.parquet"):
+        os.makedirs(os.path.join(landing, name))
+        shutil.copyfile(os.path.join(small_root, name), os.path.join(landing, name, "tripdata_2024-12.parquet"))
+    first = streams.incremental_file_load(spark, landing).count()
+    assert first == jobs.year_rows(spark, small_root).count()
+    assert streams.incremental_file_load(spark, landing).count() == first
+    late = os.path.join(landing, "yellow_trips_v2.parquet", "a_late_delivery.parquet")
+    shutil.copyfile(os.path.join(small_root, "yellow_trips_v2.parquet"), late)
+    os.utime(late, (1.6e9, 1.6e9))  # written long before the files taken so far
+    added = spark.read.parquet(late).count()
+    assert streams.incremental_file_load(spark, landing).count() == first + added
+
+
+def test_windows_lose_only_pickups_dated_after_their_file(spark, small_root):
     got = streams.stream_windowed_counts_with_watermark(spark, small_root)
-    total = got.agg({"trips": "sum"}).first()[0] or 0
-    assert 0 < total <= jobs.unioned(spark, small_root).count()
+    closed = got.agg(F.max("window_end")).first()[0]
+    dated = [landed.within_file_month(jobs.raw_trips(spark, small_root, s), jobs.TIME_COLUMNS[s][0])
+             .where("VendorID is not null").select(F.col(jobs.TIME_COLUMNS[s][0]).alias("t")) for s in ("green", "yellow")]
+    want = dated[0].union(dated[1]).where(F.col("t") < F.lit(closed)).count()
+    assert got.agg(F.sum("trips")).first()[0] == want > 0.95 * jobs.unioned(spark, small_root).count()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hackline.plans import jobs, yearly
-from hackline.sources.tables import publish_audited, replace_table, table_location
+from hackline.sources.tables import clone_table, publish_audited, replace_table, table_location
 
 
 def test_restore_and_clone(spark, small_root):
@@ -54,6 +56,18 @@ def test_quarantine_and_clean_hold_every_row(spark, odd_root):
     clean = spark.table("trips_clean")
     assert quarantined.count() + clean.count() == jobs.raw_service_rows(spark, odd_root).count()
     assert clean.where(F.size("reasons") > 0).count() == 0
+    raw = jobs.whole_service_rows(spark, odd_root)
+    stored = clean.unionByName(spark.table("trips_quarantine")).select(*raw.columns)
+    assert stored.exceptAll(raw).count() == raw.exceptAll(stored).count() == 0
+
+
+def test_clone_refuses_rows_and_source_keeps_its_own(spark):
+    replace_table(spark.range(5), "clone_source")
+    assert clone_table(spark, "clone_source", "clone_copy") == 5
+    with pytest.raises(AnalysisException):
+        spark.range(3).write.insertInto("clone_copy")
+    replace_table(spark.range(2), "clone_copy")
+    assert spark.table("clone_source").count() == 5 and spark.table("clone_copy").count() == 2
 
 
 def test_model_build_reports_eleven_tests(spark, small_root):
