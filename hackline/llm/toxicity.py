@@ -46,14 +46,9 @@ def _windows(text: str) -> list[bytes]:
 def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Contents of the ordinary and the toxic dictionary, the most frequent words last."""
     texts = {True: Counter(), False: Counter()}
-    before: dict[bytes, set[bytes]] = {}
     for kind, group in ((True, toxic), (False, ordinary)):
         for text in group:
-            found = _windows(text)
-            texts[kind].update(set(found))
-            if kind:
-                for previous, word in zip([b"", *found], found):
-                    before.setdefault(word, set()).add(previous)
+            texts[kind].update(set(_windows(text)))
     n, m = max(1, len(toxic)), max(1, len(ordinary))
 
     def excess(word: bytes) -> float:
@@ -62,7 +57,13 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
         return (a / n - b / m) / max(1e-9, (share * (1 - share) * (1 / n + 1 / m)) ** 0.5)
 
     every = sorted((texts[True] + texts[False]).items(), key=lambda x: (x[1], x[0]))
-    telling = [w for w, _ in every if len(before.get(w, ())) >= CONTEXTS and excess(w) >= STANDARD_ERRORS]
+    before = {w: set() for w, _ in every if texts[True][w] >= CONTEXTS and excess(w) >= STANDARD_ERRORS}
+    for text in toxic:
+        found = _windows(text)
+        for previous, word in zip([b"", *found], found):
+            if word in before:
+                before[word].add(previous)
+    telling = [w for w, contexts in before.items() if len(contexts) >= CONTEXTS]
     common = [w for w, _ in every if w not in {*telling}][-COMMON_WORDS:]
     shared = b" " + b" ".join(common) + b" "
     return shared, shared + b" ".join(telling) + b" "
@@ -75,7 +76,8 @@ class Model:
         self.contents = _dictionaries(toxic, ordinary)
         self.known: dict[bytes, int] = {}
         ordinary = [*ordinary, ""]  # an empty text is not toxic
-        x = self._features([*toxic, *ordinary])
+        texts = [*toxic, *ordinary]
+        x = np.vstack([self._features(texts[k:k + 256]) for k in range(0, len(texts), 256)])
         y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
         self.centre, self.scale = x.mean(0), x.std(0) + 1e-3
         x = np.column_stack([(x - self.centre) / self.scale, np.ones(len(x))])
