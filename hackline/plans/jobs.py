@@ -478,6 +478,16 @@ def trip_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return reports.trip_speed_outliers(unioned(spark, root))
 
 
+def shared_ride_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shared_ride_share(unioned(spark, root))
+
+
+def unexplained_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Accounting check of every delivered row, both services."""
+    raw = align_by_name([raw_trips(spark, root, service) for service in ("green", "yellow")])
+    return reports.unexplained_totals(raw)
+
+
 def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.service_share_by_zone(unioned(spark, root))
 

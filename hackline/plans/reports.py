@@ -262,6 +262,39 @@ def kept_service_per_trip(trips: DataFrame) -> DataFrame:
     return kept.select(*KEY_COLUMNS, F.try_element_at(labels, F.col("_pos").cast("int")).alias("service_type"))
 
 
+def shared_ride_share(trips: DataFrame) -> DataFrame:
+    """Share of trips with more than one passenger, per pickup zone and hour, among those that report a number."""
+    known, shared = F.col("known"), F.col("shared")
+    return (trips.groupBy("pickup_location_id", F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("passenger_count").alias("known"),
+                 F.count_if(F.col("passenger_count") > 1).alias("shared"))
+            .withColumn("share", F.when(known > 0, shared.cast("double") / known)))
+
+
+#: What a trip's total is made of; a delivery format may lack some of these columns.
+TOTAL_ITEMS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+               "congestion_surcharge", "ehail_fee", "airport_fee", "cbd_congestion_fee"]
+
+
+def unexplained_totals(raw: DataFrame) -> DataFrame:
+    """Per monthly file, trips whose total differs from the sum of its items, and the money in question.
+
+    A missing item counts as nothing. Trips without a total are counted, not compared.
+    """
+    def cents(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.when(~F.isnan(value), value).cast("decimal(18,2)")
+
+    present = {c.lower() for c in raw.columns}
+    items = [F.coalesce(cents(c), F.lit(0).cast("decimal(18,2)")) for c in TOTAL_ITEMS if c in present]
+    difference = cents("total_amount") - sum(items[1:], items[0])
+    return (raw.select("source_file", difference.cast("decimal(18,2)").alias("difference"))
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("difference").isNull()).alias("no_total"),
+                 F.count_if(F.col("difference") != 0).alias("mismatched"),
+                 F.coalesce(F.sum("difference"), F.lit(0)).cast("decimal(28,2)").alias("unexplained")))
+
+
 def service_share_by_zone(trips: DataFrame) -> DataFrame:
     """Green against yellow pickups per pickup zone and month, over deduplicated trips."""
     kept = kept_service_per_trip(trips)
@@ -433,6 +466,12 @@ FROM unioned
 WHERE trip_distance > 0
   AND ({_SECONDS} <= 0 OR CAST(trip_distance AS DOUBLE) * 3600.0 / {_SECONDS} > 100.0)
 """
+SHARED_RIDE_SQL = """
+SELECT pickup_location_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       count(passenger_count) AS known, count(*) FILTER (WHERE passenger_count > 1) AS shared,
+       count(*) FILTER (WHERE passenger_count > 1) / nullif(count(passenger_count), 0) AS share
+FROM unioned GROUP BY 1, 2
+"""
 SERVICE_SHARE_SQL = f"""
 SELECT pickup_location_id, {_MONTH} AS month, count(*) AS trips,
        count(*) FILTER (WHERE service_type = 'Green') AS green_trips, count(*) FILTER (WHERE service_type = 'Yellow') AS yellow_trips,

@@ -69,6 +69,7 @@ _BY_JOB = {
     "zone_name_collisions": reports.ZONE_NAME_COLLISIONS_SQL,
     "tip_share_by_payment_type": reports.TIP_SHARE_SQL,
     "trip_speed_outliers": reports.SPEED_OUTLIERS_SQL,
+    "shared_ride_share": reports.SHARED_RIDE_SQL,
     "service_share_by_zone": reports.SERVICE_SHARE_SQL,
     "congestion_surcharge_by_borough": reports.CONGESTION_SURCHARGE_SQL,
     "stream_trip_counts_by_hour": streams.TRIP_COUNTS_BY_HOUR_SQL,

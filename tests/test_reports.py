@@ -53,3 +53,11 @@ def test_surcharge_totals_keep_every_row_with_a_vendor(spark, odd_root):
     totals = report.agg(F.sum("trips"), F.sum("surcharge_sum")).first()
     direct = rows.agg(F.count(F.lit(1)), F.sum("congestion_surcharge")).first()
     assert tuple(totals) == tuple(direct)
+
+
+def test_unexplained_totals_over_made_up_rows(spark):
+    nan = float("nan")
+    rows = [("a", 10.0, 1.005, 11.01), ("a", 10.0, None, 9.5), ("a", nan, 1.0, 1.0), ("a", 5.0, 1.0, None), ("b", 1.0, 1.0, nan)]
+    raw = spark.createDataFrame(rows, "source_file string, fare_amount double, Airport_fee double, total_amount double")
+    got = {r[0]: (r[1], r[2], r[3], str(r[4])) for r in reports.unexplained_totals(raw).collect()}
+    assert got == {"a": (4, 1, 1, "-0.50"), "b": (1, 1, 0, "0.00")}
