@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackline.functions.money import to_numeric
-from hackline.plans import batch, checks, deliveries, operations, reports, staging, yearly
+from hackline.plans import batch, checks, deliveries, fleet, operations, reports, staging, yearly
 from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
 from hackline.sources.files import align_by_name
@@ -170,8 +170,9 @@ def trips_unioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The zone dimension, stored as ``dim_zones``."""
-    return replace_table(zones_dim(spark, root), "dim_zones")
+    """The zone dimension, stored as ``dim_zones``, over the typed lookup stored as ``taxi_zone_lookup``."""
+    lookup = raw_zones(spark, root).withColumn("LocationID", F.col("LocationID").cast("int"))
+    return replace_table(staging.zone_dimension(replace_table(lookup, operations.ZONE_SEED)), "dim_zones")
 
 
 def trip_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -282,6 +283,23 @@ def monthly_file_coverage(spark: SparkSession, root: str) -> DataFrame:
         {s: raw_trips(spark, root, s) for s in ("green", "yellow")}, YEAR)
 
 
+def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.delivery_drift({s: raw_trips(spark, root, s) for s in ("green", "yellow")})
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Load both services, store the staged trips and the facts, and account for every delivered row."""
+    green, yellow = ingest_green_trips(spark, root), ingest_yellow_trips(spark, root)
+    staged = replace_table(staging.trips_unioned(staging.stage_green(green), staging.stage_yellow(yellow)),
+                           "int_trips_unioned")
+    ensure_namespace(spark, "core")
+    kept = replace_table(staging.trip_facts(staged), "core.fct_trips")
+    delivered = [df.select(F.col("VENDORID").cast("bigint").alias("vendor_id"),
+                           F.col(TIME_COLUMNS[service][0].upper()).alias("pickup_datetime"))
+                 for service, df in (("green", green), ("yellow", yellow))]
+    return operations.reconcile_load(delivered[0].unionByName(delivered[1]), staged, kept)
+
+
 # -- data tests and inspections ------------------------------------------------
 
 def trip_model_build(spark: SparkSession, root: str) -> DataFrame:
@@ -336,12 +354,12 @@ def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_month_into_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Build the facts without the merge month, store them, then upsert the month in place."""
+    """Store the facts without the merge month by pickup month, then upsert the month in place."""
     ensure_namespace(spark, "core")
     month = month_file_filter(MERGE_MONTH)
-    before = replace_table(staging.trip_facts(unioned_where(spark, root, ~month)), "core.fct_trips")
-    merged = operations.merge_into_facts(before, unioned_where(spark, root, month))
-    return replace_table(merged, "core.fct_trips")
+    before = operations.with_pickup_month(staging.trip_facts(unioned_where(spark, root, ~month)))
+    replace_table(before.hint("rebalance", F.col("pickup_month")), "core.fct_trips", ["pickup_month"])
+    return operations.upsert_month(spark, "core.fct_trips", unioned_where(spark, root, month)).drop("pickup_month")
 
 
 # -- layouts and table lifecycle -----------------------------------------------
@@ -488,6 +506,14 @@ def unexplained_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.unexplained_totals(raw)
 
 
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.peak_trips_in_progress(keys(spark, root))
+
+
+def trip_gap_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.trip_gap_by_vendor(keys(spark, root))
+
+
 def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.service_share_by_zone(unioned(spark, root))
 

@@ -5,16 +5,19 @@ rules, and table recovery and cloning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
+from hackline.functions.time import month_text
 from hackline.operators.quality import raise_on_errors
 from hackline.plans import checks, staging
-from hackline.sources.files import uppercase_columns
+from hackline.sources.files import load_seed, uppercase_columns
 from hackline.sources.tables import (
     clone_table, drop_table, ensure_namespace, register_table, replace_table, restore_table,
-    table_location,
+    show_partitions, table_location, write_partitions,
 )
 
 #: Tables written by ``build_trip_models``.
@@ -22,6 +25,9 @@ RAW_GREEN, RAW_YELLOW = "raw.green_tripdata", "raw.yellow_tripdata"
 STG_GREEN, STG_YELLOW = "stg_green_tripdata", "stg_yellow_tripdata"
 UNIONED, FACTS, ZONES = "int_trips_unioned", "core.fct_trips", "dim_zones"
 TEST_RESULTS = "core.model_test_results"
+#: The stored zone lookup and its columns.
+ZONE_SEED = "taxi_zone_lookup"
+ZONE_SEED_SCHEMA = "LocationID int, Borough string, Zone string, service_zone string"
 
 
 def build_trip_models(raw_green: DataFrame, raw_yellow: DataFrame, zones: DataFrame) -> DataFrame:
@@ -66,6 +72,55 @@ def merge_into_facts(facts: DataFrame, month_trips: DataFrame) -> DataFrame:
     return staging.with_trip_id(kept)
 
 
+def with_pickup_month(facts: DataFrame) -> DataFrame:
+    """Adds ``pickup_month`` as a number like 202412, by which the stored facts are partitioned."""
+    month = F.year("pickup_datetime") * 100 + F.month("pickup_datetime")
+    return facts.withColumn("pickup_month", F.coalesce(month, F.lit(0)))
+
+
+def upsert_month(spark: SparkSession, table: str, month_trips: DataFrame) -> DataFrame:
+    """Merge newly landed staged trips into the stored facts; returns the table.
+
+    The pickup time is part of the trip key, so only the pickup months that the
+    new trips have can change. Those are rewritten; the others keep their files.
+    """
+    months = [r[0] for r in with_pickup_month(month_trips).select("pickup_month").distinct().collect()]
+    touched = spark.table(table).where(F.col("pickup_month").isin(months)).drop("pickup_month")
+    merged = with_pickup_month(merge_into_facts(touched, month_trips))
+    return show_partitions(spark, table, "pickup_month", write_partitions(merged, table, "pickup_month"))
+
+
+def reconcile_load(delivered: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows of each pickup month in every stage of the load; raises if a month does not add up.
+
+    ``delivered`` has ``vendor_id`` and ``pickup_datetime`` of every source row.
+    Repeats are counted among the staged trips, independently of the facts.
+    """
+    names = ["delivered", "no_vendor", "staged", "repeats", "facts"]
+
+    def per_month(df: DataFrame, **counts) -> DataFrame:
+        return (df.groupBy(month_text("pickup_datetime").alias("month"))
+                .agg(*(counts.get(n, F.lit(0)).cast("bigint").alias(n) for n in names)))
+
+    per_key = staged.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    stages = [per_month(delivered, delivered=F.count(F.lit(1)), no_vendor=F.count_if(F.col("vendor_id").isNull())),
+              per_month(per_key, staged=F.sum("n"), repeats=F.sum(F.col("n") - 1)),
+              per_month(facts, facts=F.count(F.lit(1)))]
+    report = replace_table(reduce(DataFrame.unionByName, stages).groupBy("month")
+                           .agg(*(F.sum(n).alias(n) for n in names)), "core.load_reconciliation")
+    wrong = report.where("delivered != no_vendor + staged OR staged != repeats + facts").orderBy("month").take(10)
+    if wrong:
+        raise RuntimeError(f"trips are unaccounted for: {wrong}")
+    return report
+
+
+def seed_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Load the zone lookup from its CSV file into table ``taxi_zone_lookup``; a faulty file leaves the old table."""
+    zones = load_seed(spark, path, ZONE_SEED_SCHEMA)
+    number = F.coalesce("LocationID", F.raise_error(F.lit("a zone has no LocationID")).cast("int"))
+    return replace_table(zones.withColumn("LocationID", number), ZONE_SEED)
+
+
 def split_quarantine(raw: DataFrame, zone_ids: DataFrame, clean_table: str,
                      quarantine_table: str) -> DataFrame:
     """Write rows breaking no rule to ``clean_table`` and the rest, with reasons,
@@ -113,3 +168,16 @@ def clone_and_replace(spark: SparkSession, src: str, dst: str) -> DataFrame:
     source_after = spark.table(src).count()
     return spark.createDataFrame([(source_rows, clone_rows, source_after)],
                                  "source_rows bigint, clone_rows bigint, source_rows_after bigint")
+
+
+# -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
+
+LOAD_RECONCILIATION_SQL = """
+SELECT month, sum(d) AS delivered, sum(v) AS no_vendor, sum(s) AS staged, sum(s) - sum(f) AS repeats, sum(f) AS facts
+FROM (SELECT strftime(lpep_pickup_datetime, '%Y-%m') AS month, 1 AS d, CAST(VendorID IS NULL AS INT) AS v, 0 AS s, 0 AS f
+      FROM green_trips
+      UNION ALL SELECT strftime(tpep_pickup_datetime, '%Y-%m'), 1, CAST(VendorID IS NULL AS INT), 0, 0 FROM raw_yellow
+      UNION ALL SELECT strftime(pickup_datetime, '%Y-%m'), 0, 0, 1, 0 FROM unioned
+      UNION ALL SELECT strftime(pickup_datetime, '%Y-%m'), 0, 0, 0, 1 FROM fact_keys)
+GROUP BY 1
+"""

@@ -15,7 +15,7 @@ from hackline.functions.money import to_money
 from hackline.functions.time import duration_seconds, month_text
 from hackline.operators.relational import filter_between, replace_columns
 from hackline.sources.files import load_by_name, month_file_names
-from hackline.sources.tables import AuditResult, publish_audited
+from hackline.sources.tables import AuditResult, publish_audited, show_partitions, write_partitions
 
 REPAIRED = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "total_amount"]
 
@@ -75,7 +75,36 @@ def load_year(spark: SparkSession, paths: list[str], year: int, table: str,
     month_file_names("yellow", year)  # validates the year before any work
     raw = load_by_name(spark, paths, prepare=prepare)
     rows = year_rows(raw, year)
-    return publish_audited(rows, table, approve, REPAIRED, load_profile)
+    return publish_audited(rows, table, approve, REPAIRED, load_profile, ["source_file"])
+
+
+def replace_month_file(spark: SparkSession, table: str, delivered: DataFrame, file: str) -> DataFrame:
+    """Put a corrected delivery of monthly file ``file`` in place of the rows the year table has from it.
+
+    ``delivered`` has the file's rows with real timestamps; columns go by name, ignoring
+    case. The new rows are stored and compared before the table changes, in one step, so
+    a failure leaves it as it was. The rows of other files are neither read nor written.
+    Returns for each file its rows before and after, and how many rows were removed
+    and added, where equal rows pair off one to one.
+    """
+    stored = spark.table(table)
+    repaired = repair_year(delivered)
+    have = {c.lower() for c in repaired.columns}
+    new = repaired.select(*((_col(repaired, f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in stored.schema))
+    location = write_partitions(new.withColumn("source_file", F.lit(file)), table, "source_file")
+    counts = stored.groupBy("source_file").count()
+    before = dict(counts.collect())  # one row for each monthly file
+    sides = [df.where(F.col("source_file") == file).withColumn("_copies", F.lit(sign))
+             for df, sign in ((stored, -1), (spark.read.parquet(location), 1))]
+    copies = sides[0].unionByName(sides[1]).groupBy(*stored.columns).agg(F.sum("_copies").alias("n"))
+    change = copies.agg(F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0)).alias("removed"),
+                        F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)).alias("added")).first()
+    after = dict(show_partitions(spark, table, "source_file", location).groupBy("source_file").count().collect())
+    return spark.createDataFrame(
+        [(name, before.get(name, 0), after.get(name, 0), *(change if name == file else (0, 0)))
+         for name in sorted({*before, *after})],
+        "source_file string, rows_before bigint, rows_after bigint, removed bigint, added bigint")
 
 
 def zero_fare_count(year_table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ live beside the code of their jobs; this module only prefixes the shared
 model definitions and names them by job.
 """
 
-from hackline.plans import batch, checks, deliveries, reports, staging, streams, yearly
+from hackline.plans import batch, checks, deliveries, fleet, operations, reports, staging, streams, yearly
 
 
 def _with_models(select: str) -> str:
@@ -37,6 +37,10 @@ _BY_JOB = {
     "late_arriving_rows": deliveries.LATE_ARRIVING_ROWS_SQL,
     "exact_duplicate_rows": deliveries.EXACT_DUPLICATE_ROWS_SQL,
     "monthly_file_coverage": deliveries.MONTHLY_FILE_COVERAGE_SQL,
+    "delivery_drift": deliveries.DELIVERY_DRIFT_SQL,
+    "load_reconciliation": operations.LOAD_RECONCILIATION_SQL,
+    "peak_trips_in_progress": fleet.PEAK_TRIPS_SQL,
+    "trip_gap_by_vendor": fleet.TRIP_GAP_SQL,
     "duplicate_trip_keys": checks.DUPLICATE_TRIP_KEYS_SQL,
     "trips_missing_passenger_count": checks.MISSING_PASSENGER_COUNT_SQL,
     "invalid_vendor_codes": checks.INVALID_VENDOR_CODES_SQL,

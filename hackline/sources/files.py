@@ -54,8 +54,13 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A lookup CSV read with a declared schema; malformed rows fail the read."""
-    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+    """A lookup CSV read with a declared schema; malformed rows and other headers fail the read.
+
+    Texts stay as they are, spaces and line breaks included. A blank field is null, a quoted one (``""``) empty.
+    """
+    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST", enforceSchema=False, multiLine=True,
+                          escape='"', lineSep="\n", nullValue="\0", emptyValue="",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 # ---------------------------------------------------------------------------

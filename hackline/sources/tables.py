@@ -6,15 +6,19 @@ table format:
 
 * replace: write a new directory, then re-point (or drop and re-create) the entry;
 * drop: remove the catalog entry only, the directory stays and can be restored;
+* replace partitions: write a new directory for some partitions and point those at it;
 * clone: a view of the source's directory; it refuses inserts, and replacing it
   writes a new directory for it, so the source is never touched.
 
-Limits: one writer per table; drop-and-create is not atomic; superseded
+Limits: a table with replaced partitions lies in several directories, so it has to be
+stored anew (``replace_table``) before it is cloned or dropped for a restore; one writer per table; drop-and-create is not atomic; superseded
 directories are left in place.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -22,6 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hackline.session import warehouse_dir
 
+_LOG = logging.getLogger(__name__)
+#: Marks tables whose rows are no longer all in their own directory.
+_SCATTERED = "hackline.partitions_replaced"
+
 
 def _split(name: str) -> tuple[str, str]:
     if "." in name:
@@ -49,6 +57,8 @@ def table_location(spark: SparkSession, name: str) -> str:
     """Data directory of a table registered in the catalog."""
     db, table = _split(name)
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{table}`").collect()
+    if any(r["col_name"] == "Table Properties" and _SCATTERED in r["data_type"] for r in rows):
+        raise ValueError(f"table {name} has replaced partitions; store it anew first")
     for r in rows:
         if r["col_name"] == "Location":
             return r["data_type"]
@@ -98,6 +108,31 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return spark.table(name)
 
 
+def write_partitions(df: DataFrame, name: str, column: str) -> str:
+    """Store new partitions for table ``name`` without showing them yet; returns their directory."""
+    location = new_data_dir(df.sparkSession, name)
+    write_data_dir(df, location, [column])
+    return location
+
+
+def show_partitions(spark: SparkSession, name: str, column: str, location: str) -> DataFrame:
+    """Point the partitions of ``name`` that ``location`` holds at it; all others keep their files.
+
+    Each partition changes in one catalog step, and the files it had stay in place.
+    """
+    db, table = _split(name)
+    values = [str(r[0]) for r in spark.read.parquet(location).select(column).distinct().collect()]
+    if odd := [v for v in values if not re.fullmatch(r"[\w.-]+", v)]:
+        raise ValueError(f"partition values {odd} need escaping")
+    spark.sql(f"ALTER TABLE `{db}`.`{table}` SET TBLPROPERTIES ('{_SCATTERED}' = 'true')")
+    for value in values:
+        partition, folder = f"PARTITION (`{column}` = '{value}')", f"{location}/{column}={value}"
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(f"`{db}`.`{table}`")
+    return spark.table(name)
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Name a model without storing it."""
     df.createOrReplaceTempView(name)
@@ -148,18 +183,19 @@ class AuditResult:
 
 
 def publish_audited(df: DataFrame, name: str, approve, preview_cols: list[str],
-                    profile_fn) -> AuditResult:
-    """Write a candidate, preview 3 rows and profile it, then publish only if approved.
+                    profile_fn, partition_by: list[str] | None = None) -> AuditResult:
+    """Write a candidate, log a preview of 3 rows and its profile, then publish only if approved.
 
     ``approve`` receives the profile as a dict. A rejection leaves any published
     table of that name unchanged; the candidate directory stays for inspection.
     """
     spark = df.sparkSession
     location = new_data_dir(spark, name + "_candidate")
-    write_data_dir(df, location)
+    write_data_dir(df, location, partition_by)
     stored = spark.read.parquet(location)
     sample = [r.asDict() for r in stored.select(*preview_cols).limit(3).collect()]
     profile = profile_fn(stored).collect()[0].asDict()
+    _LOG.info("%s: preview %s, profile %s", name, sample, profile)
     accepted = bool(approve(profile))
     if accepted:
         register_table(spark, name, location)

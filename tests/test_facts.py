@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.plans import jobs, operations, staging
+from hackline.sources import tables
+from tests.helpers import bag
 
 
 def test_facts_keep_one_whole_input_row_per_key(spark, odd_root):
@@ -56,3 +59,18 @@ def test_merge_gives_the_full_key_set_and_is_idempotent(spark, odd_root):
     touched = incoming.select(*KEY_COLUMNS).distinct()
     untouched = before.join(touched, [before[c].eqNullSafe(touched[c]) for c in KEY_COLUMNS], "left_anti")
     assert untouched.exceptAll(merged).count() == 0
+
+
+def test_merging_a_month_leaves_the_files_of_other_months(spark, odd_root):
+    merged = jobs.merge_month_into_facts(spark, odd_root)
+    assert bag(merged.select("trip_id").collect()) == bag(jobs.facts(spark, odd_root).select("trip_id").collect())
+    table = spark.table("core.fct_trips")
+    files = {(r["pickup_month"], r["folder"]) for r in table.select(
+        "pickup_month", F.regexp_extract("_metadata.file_path", "([0-9a-f]{32})/", 1).alias("folder")).distinct().collect()}
+    arriving = operations.with_pickup_month(jobs.unioned_where(spark, odd_root, jobs.month_file_filter(jobs.MERGE_MONTH)))
+    touched = {r[0] for r in arriving.select("pickup_month").distinct().collect()}
+    assert len(files) == len({month for month, _ in files}) > len(touched)
+    assert len({folder for month, folder in files if month in touched}) == 1
+    assert len({folder for _, folder in files}) == 2
+    with pytest.raises(ValueError):  # its rows no longer lie in one directory
+        tables.drop_table(spark, "core.fct_trips")
