@@ -113,14 +113,15 @@ def vendor_monthly_share(keys: DataFrame) -> DataFrame:
 
 
 def airport_trip_summary(keys: DataFrame, dim: DataFrame) -> DataFrame:
+    """Trips from and to each airport zone per month, both directions taken from one count per pair of zones."""
     airports = lookup_side(dim.where(F.col("service_zone") == "Airports").select("locationid"))
-    parts = []
-    for direction, col in [("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")]:
-        parts.append(keys.join(airports, keys[col] == airports["locationid"], "inner")
-                     .groupBy("locationid", month_text("pickup_datetime").alias("month"))
-                     .agg(_rows().alias("trips"))
-                     .withColumn("direction", F.lit(direction)))
-    return parts[0].unionByName(parts[1]).select("locationid", "direction", "month", "trips")
+    month = month_text("pickup_datetime").alias("month")
+    pairs = keys.groupBy("pickup_location_id", "dropoff_location_id", month).agg(_rows().alias("trips"))
+    ends = F.array(*(F.struct(F.lit(name).alias("direction"), F.col(f"{name}_location_id").alias("locationid"))
+                     for name in ("pickup", "dropoff")))
+    return (pairs.select(F.explode(ends).alias("end"), "month", "trips").select("end.*", "month", "trips")
+            .join(airports, "locationid").groupBy("locationid", "direction", "month")
+            .agg(F.sum("trips").alias("trips")))
 
 
 def rolling_7day_trips(keys: DataFrame) -> DataFrame:
@@ -128,20 +129,24 @@ def rolling_7day_trips(keys: DataFrame) -> DataFrame:
 
     Each day's count is spread to the six following days and summed by target
     day, so the total is a distributed aggregate rather than a window over one
-    global partition.
+    global partition. A day's own count travels along, so no join is needed.
     """
-    daily = keys.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(_rows().alias("trips"))
-    spread = (daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "pickup_date", "trips")
-              .select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "trips")
-              .groupBy("pickup_date").agg(F.sum("trips").alias("trips_7d")))
-    return daily.join(spread, "pickup_date").select("pickup_date", "trips", "trips_7d")
+    daily = keys.groupBy(F.to_date("pickup_datetime").alias("_day")).agg(_rows().alias("n"))
+    return (daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "_day", "n")
+            .groupBy(F.date_add("_day", F.col("_k")).alias("pickup_date"))
+            .agg(F.sum(F.when(F.col("_k") == 0, F.col("n"))).alias("trips"), F.sum("n").alias("trips_7d"))
+            .where("trips IS NOT NULL"))
 
 
 def month_over_month_growth(trips: DataFrame) -> DataFrame:
+    """Monthly trips per service beside the month before: each count also goes to the following month."""
     monthly = (trips.groupBy("service_type", F.trunc("pickup_datetime", "month").alias("_m"))
-               .agg(_rows().alias("trips")))
-    prev = monthly.select("service_type", F.add_months("_m", 1).alias("_m"), F.col("trips").alias("prev_trips"))
-    return (monthly.join(prev, ["service_type", "_m"], "left")
+               .agg(_rows().alias("n")))
+    return (monthly.select("service_type", "_m", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("_k"))
+            .groupBy("service_type", F.add_months("_m", F.col("_k")).alias("_m"))
+            .agg(*(F.sum(F.when(F.col("_k") == k, F.col("n"))).alias(name)
+                   for k, name in enumerate(("trips", "prev_trips"))))
+            .where("trips IS NOT NULL")
             .select("service_type", F.date_format("_m", "yyyy-MM").alias("month"), "trips", "prev_trips",
                     (_ratio(F.col("trips"), F.col("prev_trips")) - 1).alias("growth")))
 
