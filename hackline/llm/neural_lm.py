@@ -16,17 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from hackline.llm.text import tokens
 from hackline.session import fresh_dir
 
 #: Text that is scored together, in bytes.
@@ -44,13 +43,23 @@ def _word_class(word: bytes) -> int:
 
 
 class Words:
-    """The tokens of some texts: distinct ones, and each token as an index into them."""
+    """The tokens of some texts: distinct ones, and each token as an index into them.
 
-    def __init__(self, texts: list[str]):
-        found = [[*tokens(t), END] for t in texts]
-        self.sizes = np.array([len(f) for f in found], np.int64)
-        self.distinct = {w: k for k, w in enumerate(set().union(*found))}
-        self.index = np.fromiter(map(self.distinct.__getitem__, chain.from_iterable(found)), np.int64, self.sizes.sum())
+    Words stand between ASCII white space, with A-Z in lower case; null is empty.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        flat = parts.flatten()
+        word = pc.greater(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
+        before = np.concatenate([[0], np.cumsum(word)])
+        ends = before[np.cumsum(parts.value_lengths().to_numpy(), dtype=np.int64)]
+        coded = flat.filter(pa.array(word)).dictionary_encode()
+        self.sizes = np.diff(ends, prepend=0) + 1
+        self.distinct = [*coded.dictionary.cast(pa.binary()).to_pylist(), END]
+        self.index = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(self.distinct) - 1)
 
     @cached_property
     def keys(self) -> np.ndarray:
@@ -80,11 +89,13 @@ def _sums(group: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(place, rows.ravel(), n * WIDTH).reshape(n, WIDTH)
 
 
-def _distinct(rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct rows of numbers below ``n``, which one each row is, and how often each occurs."""
-    powers = n ** np.arange(rows.shape[1], dtype=np.int64)
-    keys, which, counts = np.unique(rows @ powers, return_inverse=True, return_counts=True)
-    return keys[:, None] // powers % n, which, counts
+def _pack(rows: np.ndarray, n: int) -> np.ndarray:
+    """Each row of numbers below ``n`` as one number."""
+    return sum(column * n ** k for k, column in enumerate(rows.T))
+
+
+def _unpack(keys: np.ndarray, n: int, width: int) -> np.ndarray:
+    return keys[:, None] // n ** np.arange(width) % n
 
 
 class LogBilinear:
@@ -116,7 +127,9 @@ class LogBilinear:
 
         Tokens with the same context and outcome count together, by their number.
         """
-        rows, weights = _distinct(np.column_stack([contexts, targets]), len(self.bias))[::2]
+        n = len(self.bias)
+        keys, weights = np.unique(_pack(contexts, n) + targets * n ** CONTEXT, return_counts=True)
+        rows = _unpack(keys, n, CONTEXT + 1)
         order = random.permutation(len(rows))
         for at in range(0, len(rows), BATCH):
             pick = order[at:at + BATCH]
@@ -142,10 +155,12 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's probability among all outcomes."""
-        rows, which, _ = _distinct(contexts, len(self.bias))
-        ahead = self._predict(rows)
-        total = np.empty(len(rows))
-        for at in range(0, len(rows), BATCH):
+        keys = _pack(contexts, len(self.bias))
+        seen = np.bincount(keys) > 0
+        which = (np.cumsum(seen) - 1)[keys]
+        ahead = self._predict(_unpack(np.flatnonzero(seen), len(self.bias), CONTEXT))
+        total = np.empty(len(ahead))
+        for at in range(0, len(ahead), BATCH):
             scores = ahead[at:at + BATCH] @ self.outcome.T + self.bias
             total[at:at + BATCH] = np.log(np.exp(scores).sum(1))
         return np.einsum("ij,ij->i", ahead[which], self.outcome[targets]) + self.bias[targets] - total[which]
@@ -160,7 +175,7 @@ def _save(df: DataFrame) -> DataFrame:
 
 def _count(table: pa.Table) -> pa.Table:
     """Every distinct word of a block, and how often its training documents have it."""
-    found = Words([t or "" for t in table["text"].to_pylist()])
+    found = Words(table["text"])
     weights = np.repeat(table["trained"].to_numpy().astype(float), found.sizes)
     n = len(found.distinct)
     return pa.table({
@@ -175,9 +190,8 @@ def _train(docs: DataFrame, counts: np.ndarray, frequent: dict[int, int]) -> np.
         model, seen, random = LogBilinear(counts), 0, np.random.default_rng(1)
         squares = [np.zeros_like(p) for p in model.parts]
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 2000):
-                found = Words([t or "" for t in texts[at:at + 2000]])
+            for at in range(0, batch.num_rows, 2000):
+                found = Words(batch.column(0).slice(at, 2000))
                 outcomes = found.outcomes(frequent)
                 model.train(found.contexts(outcomes), outcomes, random, squares)
                 seen += len(outcomes)
@@ -222,7 +236,7 @@ def score_documents(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         if not table.num_rows:
             return shape.empty_table()
-        found = Words([t or "" for t in table["text"].to_pylist()])
+        found = Words(table["text"])
         own = np.repeat(table["trained"].to_numpy().astype(float), found.sizes)
         total = np.bincount(found.index, own, len(found.distinct))
         # Words of other blocks too come with their counts over all.
