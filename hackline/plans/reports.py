@@ -89,14 +89,19 @@ def tip_rate_by_pickup_zone(trips: DataFrame) -> DataFrame:
 def trip_duration_percentiles(trips: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles (``percentile_disc``) of whole-second durations.
 
-    The aggregate keeps a count per distinct duration and merges partially, so
-    memory grows with distinct durations, not with rows.
+    Trips are first counted per service and duration. The running sum then goes over
+    distinct durations, not over trips. Trips without a duration count as trips only.
     """
     d = trips.select("service_type", duration_seconds("pickup_datetime", "dropoff_datetime").alias("d"))
-    return (d.groupBy("service_type")
-            .agg(_rows().alias("trips"),
-                 *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY d)").cast("bigint").alias(name)
-                   for p, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]]))
+    counts = d.groupBy("service_type", "d").agg(_rows().alias("n"))
+    service = Window.partitionBy("service_type")
+    known = F.when(F.col("d").isNotNull(), F.col("n"))
+    ranked = counts.select("service_type", "d", "n", F.sum(known).over(service).alias("of"),
+                           F.sum(known).over(service.orderBy("d")).alias("upto"))
+    return (ranked.groupBy("service_type")
+            .agg(F.sum("n").alias("trips"),
+                 *[F.min(F.when(100 * F.col("upto") >= p * F.col("of"), F.col("d"))).cast("bigint").alias(f"p{p}")
+                   for p in (50, 90, 99)]))
 
 
 def idle_zones(keys: DataFrame, dim: DataFrame) -> DataFrame:

@@ -169,10 +169,6 @@ def wider_type(a: DataType, b: DataType) -> DataType:
 # a rewritten file gets a new key, so the cache never serves a stale schema.
 _FOOTER_CACHE: dict[tuple, tuple] = {}
 
-#: Up to this many unseen files, footers are read by the driver itself (as
-#: Spark lists small folders on the driver); more are read by the executors.
-DRIVER_FOOTER_LIMIT = 32
-
 
 def _list_files(spark: SparkSession, paths: list[str]) -> list[tuple]:
     """(path, mtime, size) of every Parquet file under ``paths``; contents are not read."""
@@ -186,12 +182,8 @@ def _list_files(spark: SparkSession, paths: list[str]) -> list[tuple]:
 
 
 def _read_footers(spark: SparkSession, missing: list[tuple]) -> dict[str, list]:
+    """Each file's stored columns, read by the executors."""
     found: dict[str, list] = {}
-    if len(missing) <= DRIVER_FOOTER_LIMIT:
-        for path, _, _ in missing:
-            schema = _open_footer_schema(path)
-            found[path] = [(i, f.name, _arrow_type_name(f.type)) for i, f in enumerate(schema, start=1)]
-        return found
     todo = spark.createDataFrame([(p,) for p, _, _ in missing], "path string")
     for r in todo.mapInPandas(_footer_rows, _FOOTER_SCHEMA).collect():
         found.setdefault(r["path"], []).append((r["position"], r["column_name"], r["data_type"]))
