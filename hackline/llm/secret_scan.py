@@ -4,7 +4,8 @@ Besides matching the formats that secrets have, the scan reads source and
 configuration syntax. It pairs names with the literals assigned to them
 (``name = "..."``, ``"name": "..."``, ``NAME=...``, ``name := a + b``), follows
 constants into later assignments, and scores each literal by how sensitive the
-receiving name is and how random the value looks.
+receiving name is and how random the value looks. Private key blocks are found
+with or without a name.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: A private key in PEM form, line breaks written out or not; without its end, as far as its digits go.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*+(?<=PRIVATE KEY)|PGP PRIVATE KEY BLOCK)-----"
+    r"(?:(?:(?!-----BEGIN ).)*?-----END \1-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++)", re.DOTALL)
 ASSIGN_LENGTH = 8
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "literal")
@@ -35,6 +40,11 @@ SENSITIVE = {
 }
 THRESHOLD = 0.5
 PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[-_ ]|^(.)\1*$|^[<{$%]|^(?:true|false|none|null)$")
+#: Two of these words make a value of several words a label or message, not a passphrase.
+MESSAGE = re.compile(r"(?i)\b(?:enter|please|must|required?|invalid|incorrect|wrong|forgot|missing|expired|failed|cannot|field|"
+                     r"value|characters|api|access|password|passphrase|token|secret|key|credentials?)\b")
+#: What a value of several plain words counts, so that only the more telling names make it a secret.
+PLAIN_WORDS = 0.7
 
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;+(){}\[\]]++)"""
 _ASSIGNMENT = re.compile(
@@ -50,12 +60,14 @@ def _name_score(name: str) -> float:
 
 
 def _value_score(value: str) -> float:
-    """0 for placeholders, else up to 1 by length and by letters that vary."""
-    if PLACEHOLDER.search(value) or any(c.isspace() for c in value):
+    """0 for placeholders and messages, else up to 1 by length and by letters that vary."""
+    parts = value.split()
+    if PLACEHOLDER.search(value) or len(parts) > 1 and len(MESSAGE.findall(value)) > 1:
         return 0.0
     counts = Counter(value).values()
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
-    return min(1.0, len(value) / 10) * min(1.0, bits / 2.5)
+    plain = len(parts) > 1 and not any(c.isdigit() for c in value)
+    return min(1.0, len(value) / 10) * min(1.0, bits / 2.5) * (PLAIN_WORDS if plain else 1.0)
 
 
 def _literals(text: str) -> list[tuple[int, int, float]]:
@@ -85,10 +97,12 @@ def secrets_in(text: str) -> list[dict]:
         spans += [("access", *m.span(), 1.0) for m in ACCESS.finditer(text)]
     if any(name in lower for name in ASSIGN_NAMES):
         spans += [("assign", *m.span(), 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH]
-    if "=" in text or ":" in text:
-        known = [s[1:3] for s in spans]
-        spans += [("literal", a, b, score) for a, b, score in _literals(text)
-                  if not any(x <= a and b <= y for x, y in known)]
+    literals = _literals(text) if "=" in text or ":" in text else []
+    if "PRIVATE KEY" in text:
+        literals += [(*m.span(), 1.0) for m in PRIVATE_KEY.finditer(text)
+                     if not any(a <= m.start() and m.end() <= b for a, b, _ in literals)]
+    known = [s[1:3] for s in spans]
+    spans += [("literal", a, b, score) for a, b, score in literals if not any(x <= a and b <= y for x, y in known)]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "score"), s)) for s in spans]
 
@@ -97,7 +111,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str =
     """Adds ``secrets``: an array of kind, start, end and score per document, empty for none.
 
     Kinds ``assign``, ``access`` and ``hex`` are known formats. ``literal`` is a
-    value that a sensitive name receives and that no known format covers.
+    value that a sensitive name receives, or a private key block, that no known format covers.
     """
     return map_texts(docs, "secrets array<struct<kind:string,start:bigint,end:bigint,score:double>>",
                      lambda texts: ([secrets_in(t) for t in texts],), keep, text)
