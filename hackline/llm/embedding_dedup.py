@@ -7,7 +7,13 @@ of bounded length, and pairs that reach the threshold are links. Further
 passes with other planes find what one pass separates. How many passes it takes follows from
 the number of vectors, the window and the threshold.
 
-Links are counted afterwards within each connected group, cut into tiles. A
+In a dense group the bits hardly narrow down a vector's neighbours, and the
+passes can miss its few links. So tiles of vectors that lie near each other are
+compared afterwards, unless they are surely too far apart or in one large group
+already. That makes the groups exact. Where vectors do not cluster, it compares
+all pairs of a label.
+
+Links are counted last within each connected group, cut into tiles. A
 tile has a centre and a radius, and two tiles whose members must all be linked,
 or cannot be, are settled by their sizes alone. So a large group of copies is
 counted without comparing its pairs.
@@ -110,6 +116,79 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             .mapInArrow(compare, f"a {id_type}, b {id_type}"))
 
 
+def _tile_pairs(members: DataFrame, group: str) -> DataFrame:
+    """All pairs of tiles of each group: the angle of their centres, and ``reach``, the sum of their radii."""
+    def outline(table: pa.Table) -> pa.Table:
+        units = _units(table["vector"])
+        centre = units.mean(0)
+        centre /= max(np.linalg.norm(centre), 1e-300)
+        radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
+        return pa.table({group: table[group][:1], "tile": table["tile"][:1],
+                         "centre": pa.array([centre.tolist()]), "radius": [radius], "n": [len(units)]})
+
+    types = dict(members.dtypes)
+    tiles = members.groupBy(group, "tile").applyInArrow(
+        outline, f"{group} {types[group]}, tile {types['tile']}, centre array<double>, radius double, n bigint").checkpoint()
+    other = tiles.select(group, *(F.col(c).alias(f"other_{c}") for c in ("tile", "centre", "radius", "n")))
+    cosine = F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return tiles.join(other, group).select(
+        group, "tile", "other_tile", "other_n", (F.col("radius") + F.col("other_radius")).alias("reach"),
+        F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))).alias("angle"))
+
+
+def missed_links(vectors: DataFrame, groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs ``a, b`` that connect all components with linked members.
+
+    ``vectors``: id, class, vector. ``groups``: id, component; a vector without one is its own.
+    """
+    total = vectors.count()
+    sample = (vectors.orderBy(F.xxhash64("id"), "id").limit(math.ceil(min(total / TILE_ROWS, total ** 0.5)))
+              .select("class", "vector").collect())
+    pivots = {c: _units(pa.array([r["vector"] for r in sample if r["class"] == c])) for c in {r["class"] for r in sample}}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, classes = np.full(batch.num_rows, -1), batch["class"].to_numpy(zero_copy_only=False)
+            for name in pivots.keys() & {*classes}:
+                rows = np.flatnonzero(classes == name)
+                near[rows] = (_units(batch["vector"].take(pa.array(rows))) @ pivots[name].T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.int64())], [*batch.schema.names, "pivot"])
+
+    large = (groups.groupBy("component").count().where(F.col("count") >= TILE_ROWS)
+             .select("component", F.monotonically_increasing_id().alias("large")).checkpoint())
+    members = (vectors.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+               .join(F.broadcast(large), "component", "left")
+               .select("class", "id", "component", F.coalesce("large", F.lit(-1)).alias("large"), "vector"))
+    types = dict(members.dtypes)
+    members = members.mapInArrow(place, ", ".join(f"{c} {t}" for c, t in types.items()) + ", pivot bigint").checkpoint()
+    cell = ["class", "large", "pivot"]
+    sizes = members.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"))
+    members = members.join(F.broadcast(sizes), cell).select(
+        "class", F.concat_ws(":", *(F.col(c).cast("string") for c in ("large", "pivot")),
+                             F.pmod(F.xxhash64("id"), "parts").cast("string")).alias("tile"),
+        "component", "vector").checkpoint()
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = np.nonzero(_units(left["vector"]) @ _units(right["vector"]).T >= threshold)
+        both = pa.chunked_array([*left["component"].chunks, *right["component"].chunks]).combine_chunks().dictionary_encode()
+        code = both.indices.to_numpy()
+        a, b = code[a], code[b + left.num_rows]
+        label = local_components(len(both.dictionary), a[a != b], b[a != b])
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": both.dictionary.take(pa.array(linked)), "b": both.dictionary.take(pa.array(label[linked]))})
+
+    group, other_group = (F.substring_index(c, ":", 1) for c in ("tile", "other_tile"))
+    open_ = (_tile_pairs(members, "class")
+             .where((F.col("tile") <= F.col("other_tile")) & ((group != other_group) | (group == "-1"))
+                    & (F.col("angle") - F.col("reach") <= math.acos(threshold) + SLACK))
+             .select("class", "tile", "other_tile").checkpoint())
+    left = members.join(open_, ["class", "tile"])
+    right = members.withColumnRenamed("tile", "other_tile").join(open_, ["class", "other_tile"])
+    right = right.select(*(F.col(c).alias(c) for c in right.columns))
+    key = ["class", "tile", "other_tile"]
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, f"a {types['id']}, b {types['id']}")
+
+
 def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``id, n_links``: how many others of its component each vector is linked with.
 
@@ -121,26 +200,12 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     members = (members.join(sizes, "component")
                .select("component", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id", "vector").checkpoint())
 
-    def outline(table: pa.Table) -> pa.Table:
-        units = _units(table["vector"])
-        centre = units.mean(0)
-        centre /= max(np.linalg.norm(centre), 1e-300)
-        radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
-        return pa.table({"component": table["component"][:1], "tile": table["tile"][:1],
-                         "centre": pa.array([centre.tolist()]), "radius": [radius], "n": [len(units)]})
-
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         near = _units(left["vector"]) @ _units(right["vector"]).T >= threshold
         return pa.table({"id": left["id"], "n": pa.array(near.sum(1), pa.int64())})
 
     id_type = members.schema["id"].dataType.simpleString()
-    tiles = members.groupBy("component", "tile").applyInArrow(
-        outline, f"component {id_type}, tile bigint, centre array<double>, radius double, n bigint").checkpoint()
-    other = tiles.select("component", *(F.col(c).alias(f"other_{c}") for c in ("tile", "centre", "radius", "n")))
-    cosine = F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    pairs = tiles.join(other, "component").select(
-        "component", "tile", "other_tile", "other_n", (F.col("radius") + F.col("other_radius")).alias("reach"),
-        F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))).alias("angle"))
+    pairs = _tile_pairs(members, "component")
     surely = F.col("angle") + F.col("reach") < limit - SLACK
     never = F.col("angle") - F.col("reach") > limit + SLACK
     whole = pairs.where(surely).groupBy("component", "tile").agg(F.sum("other_n").alias("n"))
@@ -171,6 +236,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, key: str =
               .groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
               .select("id", F.concat_ws(":", F.size("row.vector"), "row.label").alias("class"), "row.vector").checkpoint())
     groups = component_labels(near_links(usable, threshold)).withColumnRenamed("node", "id").checkpoint()
+    missed = missed_links(usable, groups, threshold).checkpoint()
+    if not missed.isEmpty():
+        groups = component_labels(groups.toDF("a", "b").unionByName(missed)).withColumnRenamed("node", "id").checkpoint()
     counts = count_links(groups.join(usable, "id").select("id", "component", "vector"), threshold)
     found = rows.select("id").join(groups.join(counts, "id"), "id", "left")
     component = F.coalesce("component", "id")

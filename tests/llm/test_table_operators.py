@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from hackline.llm import embedding_dedup, neural_lm, sharding, simhash, url_filter
-from hackline.llm.components import component_labels
+from hackline.llm.components import component_labels, local_components
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,20 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
         assert (r["n_links"], r["component_id"]) == ((linked[k].sum() - 1, label[k]) if k is not None and k < 200 else (0, k))
 
 
+def test_few_links_within_a_dense_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 2)  # a small group is as dense for it as a large one for a wide window
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
+    random = np.random.default_rng(11)
+    vectors = random.normal(size=64) + random.normal(scale=0.32, size=(600, 64))
+    frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id int, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    label = local_components(600, *np.nonzero(linked))
+    assert 20 < (linked.sum(1) == 2).sum()
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicates(frame).collect()}
+    assert found == {k: (linked[k].sum() - 1, label[k]) for k in range(600)}
+
+
 def test_shards_fit_and_only_large_buckets_split(spark):
     rows = [(k, 10) for k in range(500)] + [(999, 100)] * 3 + [(None, None)]
     frame = spark.createDataFrame(rows, "doc_id int, n int").withColumn("shard", F.lit(0))
