@@ -10,86 +10,45 @@ as rows of one array.
 
 from __future__ import annotations
 
-import json
-import os
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hackline.llm.text import map_texts
+from hackline.llm.vocabulary import NONE, ChunkTable, Vocabulary, default_path
 
-#: How byte-level BPE cuts text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded pieces a worker remembers before it starts afresh, and tree leaves it works on at once.
-REMEMBERED = 500_000
-LEAVES = 1 << 20
+#: Tree leaves that a worker holds at once.
+LEAVES = 1 << 18
 #: Text encoded at once, in bytes: every piece of it is a string of its own for a while.
-PIECE_BYTES = 2 << 20
-NONE = np.iinfo(np.int64).max
+PIECE_BYTES = 1 << 20
 
 
-def _gather(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The slices of ``flat`` that begin and extend as given, one after another."""
-    return flat[np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)]
-
-
-class Vocabulary:
-    """A byte-level BPE vocabulary read from a tokenizer's JSON file."""
+class Encoder:
+    """Encodes and decodes whole texts with one vocabulary."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            data = json.load(file)
-        vocab = data["model"]["vocab"]
-        # Printable bytes stand for themselves; the rest take the characters from 256 on.
-        plain = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
-        letters = {chr(b): b for b in plain}
-        letters |= {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*plain}))}
-        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        spelled = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.special}
-        spelled |= {i: token.encode() for token, i in self.special.items()}
-        self.n = max(spelled) + 1
-        self.size = np.array([len(spelled.get(i, b"")) for i in range(self.n)], np.int64)
-        self.spelling = np.frombuffer(b"".join(spelled.get(i, b"") for i in range(self.n)), np.uint8)
-        self.begin = np.cumsum(self.size) - self.size
-        self.letter = np.zeros(256, np.int64)
-        for letter, byte in letters.items():
-            self.letter[byte] = vocab[letter]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
-        pairs = np.array([vocab[a] * self.n + vocab[b] for a, b in merges], np.int64)
-        self.rank = np.argsort(pairs)
-        self.pairs = np.append(pairs[self.rank], NONE)
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.id_begin, self.id_size = (np.zeros(0, np.int64) for _ in range(3))
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Merge rank of each pair; ``NONE`` where it has none or an id is missing (-1)."""
-        pair = np.where((left < 0) | (right < 0), -1, left * self.n + right)
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.rank[np.minimum(at, len(self.rank) - 1)], NONE)
+        self.vocabulary = Vocabulary(path)
+        self.spelling = np.array(self.vocabulary.spelling, object)
+        special = {token: np.int32(i).tobytes() for token, i in self.vocabulary.special.items()}
+        self.known = ChunkTable(self.vocabulary, self._encoded, b"".join, special)
 
     def _merge(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces of at most ``width`` bytes, a power of two: all in a row, and counts."""
+        known = self.vocabulary
         rows = np.arange(len(pieces))
         size = np.array([len(p) for p in pieces], np.int64)
         ids = np.full((len(pieces), width + 1), -1, np.int64)  # the last column is the end of every piece
         inside = np.arange(width + 1) < size[:, None]
-        ids[inside] = self.letter[np.frombuffer(b"".join(pieces), np.uint8)]
+        ids[inside] = known.letter[np.frombuffer(b"".join(pieces), np.uint8)]
         after = np.minimum(np.arange(width + 1) + 1, width) + np.zeros((len(pieces), 1), np.int64)
         before = np.arange(width + 1) - 1 + np.zeros((len(pieces), 1), np.int64)
         tree = np.full((len(pieces), 2 * width), NONE, np.int64)
-        rank = self._ranks(ids[:, :-1], ids[:, 1:])
+        rank = known.ranks(ids[:, :-1], ids[:, 1:])
         tree[:, width:] = np.where(rank == NONE, NONE, rank * width + np.arange(width))
         level = width
         while level > 1:
@@ -98,7 +57,7 @@ class Vocabulary:
         while len(rows := rows[tree[rows, 1] != NONE]):
             rank, at = np.divmod(tree[rows, 1], width)
             gone = after[rows, at]
-            ids[rows, at], ids[rows, gone] = self.merged[rank], -1
+            ids[rows, at], ids[rows, gone] = known.merged[rank], -1
             after[rows, at] = following = after[rows, gone]
             before[rows, following] = at
             ahead = before[rows, at]
@@ -107,66 +66,53 @@ class Vocabulary:
             leaf = np.concatenate([gone, at, first])
             left = np.concatenate([np.full(len(rows), -1), ids[rows, at], ids[rows, first]])
             right = np.concatenate([gone, following, np.where(ahead < 0, following, at)])
-            new = self._ranks(left, ids[row, right])
+            new = known.ranks(left, ids[row, right])
             node = leaf + width
             tree[row, node] = np.where(new == NONE, NONE, new * width + leaf)
             while (node := node // 2)[0]:
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
         return ids[ids >= 0], (ids >= 0).sum(1)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember them, those of similar length together."""
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 4-byte numbers; pieces of similar length are merged together."""
         raw = [p.encode() for p in pieces]
+        found = [b""] * len(pieces)
         by_width: dict[int, list[int]] = {}
         for k, piece in enumerate(raw):
-            by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(k)
+            by_width.setdefault(max(2, 1 << (len(piece) - 1).bit_length()), []).append(k)
         for width, which in by_width.items():
             step = max(1, LEAVES // width)
             for start in range(0, len(which), step):
                 part = which[start:start + step]
-                ids, size = self._merge([raw[k] for k in part], max(2, width))
-                self.known.update(zip((pieces[k] for k in part), range(len(self.known), len(self.known) + len(part))))
-                self.id_begin = np.concatenate([self.id_begin, len(self.ids) + np.cumsum(size) - size])
-                self.id_size = np.concatenate([self.id_size, size])
-                self.ids = np.concatenate([self.ids, ids])
+                ids, size = self._merge([raw[k] for k in part], width)
+                spelled = ids.astype(np.int32).tobytes()
+                ends = [0, *(np.cumsum(size) * 4).tolist()]
+                for k, a, b in zip(part, ends, ends[1:]):
+                    found[k] = spelled[a:b]
+        return found
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of whole texts; the strings of special tokens become those tokens."""
-        cut = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        pieces: list[list[str]] = []
-        for text in texts:
-            found, at = [], 0
-            for mark in cut.finditer(text):
-                found += [*PIECES.findall(text[at:mark.start()]), mark[0]]
-                at = mark.end()
-            pieces.append(found + PIECES.findall(text[at:] if at else text))
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        if not self.known:
-            self.known = {token: k for k, token in enumerate(self.special)}
-            self.ids = np.array([*self.special.values()], np.int64)
-            self.id_begin, self.id_size = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
-        self._learn([*set().union(*pieces).difference(self.known)])
-        count = np.array([len(p) for p in pieces], np.int64)
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, count.sum())
-        ids = _gather(self.ids, self.id_begin[which], self.id_size[which])
-        ends = np.concatenate([[0], np.cumsum(self.id_size[which])])[np.concatenate([[0], np.cumsum(count)])]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in self.known.cut(texts)]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Texts of token ids; broken UTF-8 becomes replacement characters."""
-        flat = ids.flatten().to_numpy()
-        size = self.size[flat]
-        spelled = _gather(self.spelling, self.begin[flat], size).tobytes()
-        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-        return [spelled[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        spelled = self.spelling[ids.flatten().to_numpy()].tolist()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+        return [b"".join(spelled[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
+    def round_trip(self, texts: list[str]) -> tuple[pa.ListArray, list[str]]:
+        """Token ids of whole texts, and the texts decoded from those ids."""
+        ids = self.encode(texts)
+        return ids, self.decode(ids)
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str | None = None) -> Vocabulary:
-    """The vocabulary at ``path``, read once per Python process."""
-    return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@lru_cache(maxsize=1)
+def encoder(path: str | None = None) -> Encoder:
+    """The encoder for the vocabulary at ``path``, built once per Python process."""
+    return Encoder(default_path(path))
 
 
 def encode(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ("doc_id",),
@@ -176,7 +122,13 @@ def encode(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ("doc
     ``path`` names a tokenizer file that every machine has, by default
     ``byte_bpe_50k.json`` in the folder of the environment variable TOKENIZER_DIR.
     """
-    return map_texts(docs, "ids array<int>", lambda t: (vocabulary(path).encode(t),), keep, text, PIECE_BYTES)
+    return map_texts(docs, "ids array<int>", lambda t: (encoder(path).encode(t),), keep, text, PIECE_BYTES)
+
+
+def encode_and_decode(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ("doc_id",),
+                      text: str = "text") -> DataFrame:
+    """Adds ``ids`` as ``encode`` does, and ``decoded``, the text that the ids stand for, in one pass."""
+    return map_texts(docs, "ids array<int>, decoded string", lambda t: encoder(path).round_trip(t), keep, text, PIECE_BYTES)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -186,7 +138,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array(vocabulary(path).decode(batch.column(at)), pa.string())
+            texts = pa.array(encoder(path).decode(batch.column(at)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", StringType())]))

@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackline.llm import bpe, decontamination, embedding_dedup, licenses, neural_lm, secret_scan, sharding, simhash, toxicity, url_filter
+from hackline.llm import (
+    bpe, decontamination, embedding_dedup, hard_negatives, licenses, neural_lm, secret_scan, sharding, simhash, token_counts,
+    toxicity, url_filter, whitening,
+)
 
 #: Bytes of text in a training shard.
 SHARD_BYTES = 64 << 20
+#: Tokens that a training sequence holds.
+SEQUENCE_TOKENS = 512
+#: Every row whose id this number divides is an anchor.
+ANCHOR_EVERY = 100
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,7 +59,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of their tokens and of the text decoded from them."""
-    coded = bpe.decode(bpe.encode(table(spark, root, "documents")))
+    coded = bpe.encode_and_decode(table(spark, root, "documents"))
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -109,3 +116,24 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         _digest(listed(base)).alias("base_sha256"),
                         F.array_join(listed(F.col("secrets")), ",").alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence."""
+    return token_counts.over_limit(token_counts.count_tokens(table(spark, root, "documents")), SEQUENCE_TOKENS)
+
+
+def contrastive_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    The labels of a seventh of the rows are moved on by one first, so that some close neighbours have another label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("id") % ANCHOR_EVERY == 0)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the leading components of all, with equal variance."""
+    vectors = table(spark, root, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))

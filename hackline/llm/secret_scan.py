@@ -46,6 +46,9 @@ MESSAGE = re.compile(r"(?i)\b(?:enter|please|must|required?|invalid|incorrect|wr
 #: What a value of several plain words counts, so that only the more telling names make it a secret.
 PLAIN_WORDS = 0.7
 
+#: A value put together from many parts is judged by those that make up its first so many characters.
+JUDGED_LENGTH = 256
+
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;+(){}\[\]]++)"""
 _ASSIGNMENT = re.compile(
     rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{{0,2}}[ \t]*+(?::=|=>|[:=])(?![=/:])[ \t]*+"""
@@ -70,22 +73,55 @@ def _value_score(value: str) -> float:
     return min(1.0, len(value) / 10) * min(1.0, bits / 2.5) * (PLAIN_WORDS if plain else 1.0)
 
 
+class _Value:
+    """What a name was given: literals written there, and values that other names had then."""
+
+    __slots__ = ("places", "used", "start", "score")
+
+    def __init__(self, places: list[tuple[int, int]], used: list[_Value], start: str):
+        self.places, self.used, self.start, self.score = places, used, start, 0.0
+
+    def mark(self, score: float) -> None:
+        """Give the score to all literals in this value, except where they have as high a one."""
+        open_values = [self]
+        while open_values:
+            value = open_values.pop()
+            if value.score < score:
+                value.score = score
+                open_values += value.used
+
+
 def _literals(text: str) -> list[tuple[int, int, float]]:
-    """Places and scores of literals that reach a sensitive name."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found: dict[tuple[int, int], float] = {}
+    """Places and scores of literals that reach a sensitive name.
+
+    A value refers to earlier ones instead of repeating their literals, so
+    strings that are built up over many lines take no more time than others.
+    """
+    latest: dict[str, _Value] = {}
+    every: list[_Value] = []
     for match in _ASSIGNMENT.finditer(text):
         places: list[tuple[int, int]] = []
+        used: list[_Value] = []
+        beginning = ""
         for term in re.finditer(_TERM, text[match.start("value"):match.end("value")]):
             start, end = (match.start("value") + p for p in term.span())
-            if text[start] in "\"'":
-                places.append((start + 1, end - 1))
+            quoted = text[start] in "\"'"
+            if not quoted and (known := latest.get(term[0])):
+                used.append(known)
+                part = known.start
             else:
-                places += constants.get(term[0], [(start, end)])
-        constants[match["name"]] = places
-        score = _name_score(match["name"]) * _value_score("".join(text[a:b] for a, b in places))
-        if score >= THRESHOLD:
-            found |= {p: max(score, found.get(p, 0.0)) for p in places if p[1] > p[0]}
+                places.append((start + quoted, end - quoted))
+                part = text[start + quoted:end - quoted]
+            if len(beginning) < JUDGED_LENGTH:
+                beginning += part
+        value = latest[match["name"]] = _Value(places, used, beginning)
+        every.append(value)
+        if (name := _name_score(match["name"])) >= THRESHOLD and (score := name * _value_score(beginning)) >= THRESHOLD:
+            value.mark(score)
+    found: dict[tuple[int, int], float] = {}
+    for value in every:
+        if value.score:
+            found |= {p: value.score for p in value.places if p[1] > p[0]}
     return [(*place, score) for place, score in found.items()]
 
 

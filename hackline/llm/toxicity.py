@@ -32,8 +32,9 @@ CONTEXTS = 5
 WINDOW_BYTES = 64
 #: Gains, as shares of a window's length, in steps of 1/STEPS; thresholds lie between the steps.
 STEPS = 20
-#: Windows a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Windows a worker remembers before it starts afresh, and text cut into windows at once, in bytes.
+REMEMBERED = 100_000
+PIECE_BYTES = 1 << 20
 
 
 def _windows(text: str) -> list[bytes]:
@@ -140,4 +141,4 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
 def score_toxicity(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Adds ``toxicity``, from 0 to 1, to every document. A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, "toxicity double", lambda texts: (shared.value.score(texts),), keep, text)
+    return map_texts(docs, "toxicity double", lambda texts: (shared.value.score(texts),), keep, text, PIECE_BYTES)
