@@ -58,7 +58,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds ``ids``, ``n_tokens`` and ``intact``: whether the text decoded from the tokens is the document's."""
-    coded = bpe.decode(bpe.encode(docs, keep=docs.columns))
+    coded = bpe.encode_and_decode(docs, keep=docs.columns)
     return (coded.withColumn("n_tokens", F.size("ids"))
             .withColumn("intact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded"))
 
