@@ -15,7 +15,7 @@ def _vectors(spark, n=400, width=6, seed=1):
     centres = random.standard_normal((5, width))
     rows = [(k, (centres[k % 5] + 0.3 * random.standard_normal(width)) * float(random.choice([0.05, 1, 1.1, 20])), int(k % 3))
             for k in range(n)]
-    rows += [(n + k, rows[k][1], rows[(k * 7) % n][2]) for k in range(60)] + [(n + 100, np.zeros(width), 1)]
+    rows += [(n + k, rows[k][1], rows[(k * 7) % n][2]) for k in range(min(60, n))] + [(n + 100, np.zeros(width), 1)]
     odd = [(900, None, 1), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1), (902, [float("nan")] * width, 0), (1000, [1.0] * width, None),
            (903, [], 1), (904, [float("inf")] * width, 2), (None, [1.0] * width, 1), (1100, [1.0, 2.0], 1)]
     table = [(i, [float(c) for c in v], label, "x") for i, v, label in rows] + [(i, v, label, None) for i, v, label in odd]
