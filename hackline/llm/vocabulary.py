@@ -22,7 +22,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: The rank of a pair that does not merge.
 NONE = np.iinfo(np.int64).max
 #: About how much memory remembered chunks may take in a worker, and what one takes besides its letters.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 96 << 20
 CHUNK_OVERHEAD = 250
 
 
@@ -94,7 +94,7 @@ class ChunkTable(dict):
         pieces = [PIECES.findall(c) for c in new]
         distinct = [*set().union(*pieces)]
         result = dict(zip(distinct, self.work(distinct)))
-        self.update((c, self.combine(map(result.__getitem__, p))) for c, p in zip(new, pieces))
+        self.update((c, result[p[0]] if len(p) == 1 else self.combine([result[k] for k in p])) for c, p in zip(new, pieces))
         self.held += sum(map(len, new)) * 5 + len(new) * CHUNK_OVERHEAD
         return chunks
 
