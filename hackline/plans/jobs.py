@@ -362,6 +362,12 @@ def merge_month_into_facts(spark: SparkSession, root: str) -> DataFrame:
     return operations.upsert_month(spark, "core.fct_trips", unioned_where(spark, root, month)).drop("pickup_month")
 
 
+def recover_merged_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each pickup month while the merged fact table is dropped, restored, cloned and its clone is cut."""
+    merge_month_into_facts(spark, root)
+    return operations.recover_facts(spark, "core.fct_trips", "core.fct_trips_clone", int(MERGE_MONTH.replace("-", "")))
+
+
 # -- layouts and table lifecycle -----------------------------------------------
 
 def write_shuffled_layout(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from hackline.operators.quality import raise_on_errors
 from hackline.plans import checks, staging
 from hackline.sources.files import load_seed, uppercase_columns
 from hackline.sources.tables import (
-    clone_table, drop_table, ensure_namespace, register_table, replace_table, restore_table,
+    clone_table, drop_table, ensure_namespace, register_table, remove_partitions, replace_table, restore_table,
     show_partitions, table_location, write_partitions,
 )
 
@@ -83,11 +84,13 @@ def upsert_month(spark: SparkSession, table: str, month_trips: DataFrame) -> Dat
 
     The pickup time is part of the trip key, so only the pickup months that the
     new trips have can change. Those are rewritten; the others keep their files.
+    The months are switched one by one, so a failure can leave some of them merged;
+    merging again completes it.
     """
     months = [r[0] for r in with_pickup_month(month_trips).select("pickup_month").distinct().collect()]
     touched = spark.table(table).where(F.col("pickup_month").isin(months)).drop("pickup_month")
     merged = with_pickup_month(merge_into_facts(touched, month_trips))
-    return show_partitions(spark, table, "pickup_month", write_partitions(merged, table, "pickup_month"))
+    return show_partitions(spark, table, write_partitions(merged, table, "pickup_month"))
 
 
 def reconcile_load(delivered: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
@@ -146,16 +149,19 @@ def split_quarantine(raw: DataFrame, zone_ids: DataFrame, clean_table: str,
     return spark.table(quarantine_table)
 
 
+def _readable(spark: SparkSession, name: str) -> bool:
+    try:
+        return spark.table(name).count() >= 0
+    except AnalysisException:
+        return False
+
+
 def restore_after_drop(spark: SparkSession, name: str) -> DataFrame:
     """Drop ``name``, show that reading it fails, restore it, and count both times."""
     before = spark.table(name).count()
-    location = drop_table(spark, name, if_exists=False)
-    try:
-        spark.table(name).count()
-        failed = False
-    except Exception:
-        failed = True
-    after = restore_table(spark, name, location)
+    version = drop_table(spark, name, if_exists=False)
+    failed = not _readable(spark, name)
+    after = restore_table(spark, name, version)
     return spark.createDataFrame([(before, failed, after)],
                                  "rows_before bigint, read_failed_after_drop boolean, rows_after bigint")
 
@@ -170,6 +176,36 @@ def clone_and_replace(spark: SparkSession, src: str, dst: str) -> DataFrame:
                                  "source_rows bigint, clone_rows bigint, source_rows_after bigint")
 
 
+def recover_facts(spark: SparkSession, table: str, clone: str, month: int) -> DataFrame:
+    """Drop the stored facts, bring them back, clone them and take one month out of the clone.
+
+    Returns the rows of each pickup month after every step. Nothing is copied: the
+    restored table and the clone are entries over the files that were there.
+    ``month`` is a number like 202412. Counting by month reads no column of the files.
+    """
+    steps = []
+
+    def count(step: str, name: str) -> None:
+        rows = spark.table(name).groupBy("pickup_month").agg(F.count(F.lit(1)).alias("n"))
+        steps.append(rows.withColumn("step", F.lit(step)).checkpoint())
+
+    count("rows_before", table)
+    version = drop_table(spark, table, if_exists=False)
+    if _readable(spark, table):
+        raise RuntimeError(f"{table} can be read after it was dropped")
+    register_table(spark, table, version)
+    count("rows_restored", table)
+    clone_table(spark, table, clone)
+    count("rows_cloned", clone)
+    remove_partitions(spark, clone, "pickup_month", [month])
+    count("rows_after", table)
+    count("clone_after", clone)
+    text = F.format_string("%04d-%02d", F.floor(F.col("pickup_month") / 100), F.col("pickup_month") % 100)
+    return (reduce(DataFrame.unionByName, steps).groupBy(text.alias("month"))
+            .agg(*(F.sum(F.when(F.col("step") == s, F.col("n")).otherwise(0)).alias(s)
+                   for s in ("rows_before", "rows_restored", "rows_cloned", "rows_after", "clone_after"))))
+
+
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
 
 LOAD_RECONCILIATION_SQL = """
@@ -181,3 +217,11 @@ FROM (SELECT strftime(lpep_pickup_datetime, '%Y-%m') AS month, 1 AS d, CAST(Vend
       UNION ALL SELECT strftime(pickup_datetime, '%Y-%m'), 0, 0, 0, 1 FROM fact_keys)
 GROUP BY 1
 """
+
+RECOVERED_FACTS_SQL = """
+SELECT strftime(pickup_datetime, '%Y-%m') AS month, count(*) AS rows_before, count(*) AS rows_restored,
+       count(*) AS rows_cloned, count(*) AS rows_after,
+       count(*) FILTER (strftime(pickup_datetime, '%Y-%m') <> '2024-12') AS clone_after
+FROM fact_keys
+GROUP BY 1
+"""

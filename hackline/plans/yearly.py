@@ -100,7 +100,7 @@ def replace_month_file(spark: SparkSession, table: str, delivered: DataFrame, fi
     copies = sides[0].unionByName(sides[1]).groupBy(*stored.columns).agg(F.sum("_copies").alias("n"))
     change = copies.agg(F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0)).alias("removed"),
                         F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)).alias("added")).first()
-    after = dict(show_partitions(spark, table, "source_file", location).groupBy("source_file").count().collect())
+    after = dict(show_partitions(spark, table, location).groupBy("source_file").count().collect())
     return spark.createDataFrame(
         [(name, before.get(name, 0), after.get(name, 0), *(change if name == file else (0, 0)))
          for name in sorted({*before, *after})],

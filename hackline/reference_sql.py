@@ -39,6 +39,7 @@ _BY_JOB = {
     "monthly_file_coverage": deliveries.MONTHLY_FILE_COVERAGE_SQL,
     "delivery_drift": deliveries.DELIVERY_DRIFT_SQL,
     "load_reconciliation": operations.LOAD_RECONCILIATION_SQL,
+    "recover_merged_facts": operations.RECOVERED_FACTS_SQL,
     "peak_trips_in_progress": fleet.PEAK_TRIPS_SQL,
     "trip_gap_by_vendor": fleet.TRIP_GAP_SQL,
     "duplicate_trip_keys": checks.DUPLICATE_TRIP_KEYS_SQL,

@@ -5,19 +5,22 @@ then pointed at it. That gives replace, undrop and zero-copy clone without a
 table format:
 
 * replace: write a new directory, then re-point (or drop and re-create) the entry;
-* drop: remove the catalog entry only, the directory stays and can be restored;
+* drop: remove the catalog entry only, the files stay and can be restored;
 * replace partitions: write a new directory for some partitions and point those at it;
-* clone: a view of the source's directory; it refuses inserts, and replacing it
+* clone: a view of the source's files; it refuses inserts, and replacing it
   writes a new directory for it, so the source is never touched.
 
-Limits: a table with replaced partitions lies in several directories, so it has to be
-stored anew (``replace_table``) before it is cloned or dropped for a restore; one writer per table; drop-and-create is not atomic; superseded
-directories are left in place.
+A table's version is the directory that holds its rows. Once partitions were
+replaced or removed, its rows lie in several directories, and the version is
+a small stored record of each partition's folder instead.
+
+Limits: one writer per table; drop-and-create is not atomic; superseded directories are left in place.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 import re
 import uuid
 from dataclasses import dataclass
@@ -27,8 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hackline.session import warehouse_dir
 
 _LOG = logging.getLogger(__name__)
-#: Marks tables whose rows are no longer all in their own directory.
-_SCATTERED = "hackline.partitions_replaced"
+#: How the name of a record of partition folders ends, and the table property that names a version.
+_RECORD = ".partitions"
+_VERSION = "hackline.version"
+#: The folder name of rows without a partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _split(name: str) -> tuple[str, str]:
@@ -53,18 +59,26 @@ def list_columns(df: DataFrame) -> list[str]:
     return list(df.columns)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Data directory of a table registered in the catalog."""
+def table_version(spark: SparkSession, name: str) -> str:
+    """What ``register_table`` needs to show the table as it is now: its data directory or partition record."""
     db, table = _split(name)
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{table}`").collect()
-    if any(r["col_name"] == "Table Properties" and _SCATTERED in r["data_type"] for r in rows):
-        raise ValueError(f"table {name} has replaced partitions; store it anew first")
-    for r in rows:
+    for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{table}`").collect():
+        if r["key"] == _VERSION:
+            return r["value"]
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{table}`").collect():
         if r["col_name"] == "Location":
             return r["data_type"]
     raise ValueError(f"table {name} has no location")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The one directory that holds all rows of a table."""
+    version = table_version(spark, name)
+    if version.endswith(_RECORD):
+        raise ValueError(f"the partitions of table {name} lie in several directories")
+    return version
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     db, table = _split(name)
     return spark.catalog.tableExists(f"`{db}`.`{table}`")
@@ -75,23 +89,83 @@ def new_data_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{db}.db/{table}/{uuid.uuid4().hex}"
 
 
-def _drop_entry(spark: SparkSession, db: str, table: str) -> None:
-    found = spark.catalog.tableExists(f"`{db}`.`{table}`")
-    kind = "VIEW" if found and spark.catalog.getTable(f"`{db}`.`{table}`").tableType == "VIEW" else "TABLE"
-    spark.sql(f"DROP {kind} IF EXISTS `{db}`.`{table}`")
+def _is_view(spark: SparkSession, name: str) -> bool:
+    db, table = _split(name)
+    return table_exists(spark, name) and spark.catalog.getTable(f"`{db}`.`{table}`").tableType == "VIEW"
+
+
+def _drop_entry(spark: SparkSession, name: str) -> None:
+    db, table = _split(name)
+    spark.sql(f"DROP {'VIEW' if _is_view(spark, name) else 'TABLE'} IF EXISTS `{db}`.`{table}`")
+
+
+# -- versions ------------------------------------------------------------------
+
+def _folders(spark: SparkSession, version: str) -> tuple[str, dict[str, str]]:
+    """A version's main directory, and the folder of each partition (``column=value``) it has."""
+    if version.endswith(_RECORD):
+        record = {r["partition"]: r["folder"] for r in spark.read.parquet(version).collect()}
+        return record.pop(""), record
+    folders = {os.path.dirname(f) for f in spark.read.parquet(version).inputFiles()}
+    return version, {os.path.basename(f): f for f in folders if "=" in os.path.basename(f)}
 
 
-def register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Point ``name`` at ``location``, replacing any previous entry."""
+def _write_record(spark: SparkSession, name: str, main: str, folders: dict[str, str]) -> str:
+    """Store which folder each partition has; returns the new version. There is one row for each partition."""
+    version = new_data_dir(spark, name) + _RECORD
+    spark.createDataFrame([("", main), *folders.items()], "partition string, folder string").coalesce(1).write.parquet(version)
+    return version
+
+
+def _partition(spec: str) -> str:
+    column, value = spec.split("=", 1)
+    if not re.fullmatch(r"[\w.-]+", value):
+        raise ValueError(f"partition value {value} needs escaping")
+    return f"PARTITION (`{column}` = {'NULL' if value == _NO_VALUE else repr(value)})"
+
+
+def register_table(spark: SparkSession, name: str, version: str) -> None:
+    """Make ``name`` show a version (a data directory or partition record), replacing any previous entry."""
     db, table = _split(name)
     ensure_namespace(spark, db)
-    _drop_entry(spark, db, table)
-    spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{location}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(f"`{db}`.`{table}`")):
+    recorded = version.endswith(_RECORD)
+    main, folders = _folders(spark, version) if recorded else (version, {})
+    _drop_entry(spark, name)
+    spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{main}'")
+    if folders:
+        added = " ".join(f"{_partition(spec)} LOCATION '{folder}'" for spec, folder in folders.items())
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` ADD {added}")
+    if recorded:
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
+    elif any(c.isPartition for c in spark.catalog.listColumns(f"`{db}`.`{table}`")):
         # Folder partitions are known to the catalog only once recovered.
         spark.sql(f"ALTER TABLE `{db}`.`{table}` RECOVER PARTITIONS")
 
 
+def _register_clone(spark: SparkSession, name: str, version: str) -> None:
+    """Make ``name`` a view of a version's files."""
+    db, table = _split(name)
+    ensure_namespace(spark, db)
+    query = f"SELECT * FROM parquet.`{version}`"
+    if version.endswith(_RECORD):
+        main, folders = _folders(spark, version)
+        columns = ", ".join(f"`{c}`" for c in spark.read.parquet(main).columns)
+        by_directory: dict[str, list[str]] = {}
+        for spec, folder in folders.items():
+            by_directory.setdefault(os.path.dirname(folder), []).append(spec)
+        parts = [f"SELECT {columns} FROM parquet.`{main}` WHERE false"]
+        for directory, specs in by_directory.items():
+            column = specs[0].split("=", 1)[0]
+            values = ", ".join(repr(spec.split("=", 1)[1]) for spec in specs)
+            parts.append(f"SELECT {columns} FROM parquet.`{directory}` "
+                         f"WHERE coalesce(string(`{column}`), '{_NO_VALUE}') IN ({values})")
+        query = " UNION ALL ".join(parts)
+    _drop_entry(spark, name)
+    spark.sql(f"CREATE VIEW `{db}`.`{table}` TBLPROPERTIES ('{_VERSION}' = '{version}') AS {query}")
+
+
+# -- writing -------------------------------------------------------------------
+
 def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -115,24 +189,33 @@ def write_partitions(df: DataFrame, name: str, column: str) -> str:
     return location
 
 
-def show_partitions(spark: SparkSession, name: str, column: str, location: str) -> DataFrame:
+def show_partitions(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Point the partitions of ``name`` that ``location`` holds at it; all others keep their files.
 
     Each partition changes in one catalog step, and the files it had stay in place.
+    If a step fails, partitions before it have changed: repeat the call, or register the version from before.
     """
     db, table = _split(name)
-    values = [str(r[0]) for r in spark.read.parquet(location).select(column).distinct().collect()]
-    if odd := [v for v in values if not re.fullmatch(r"[\w.-]+", v)]:
-        raise ValueError(f"partition values {odd} need escaping")
-    spark.sql(f"ALTER TABLE `{db}`.`{table}` SET TBLPROPERTIES ('{_SCATTERED}' = 'true')")
-    for value in values:
-        partition, folder = f"PARTITION (`{column}` = '{value}')", f"{location}/{column}={value}"
-        spark.sql(f"ALTER TABLE `{db}`.`{table}` ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
-        spark.sql(f"ALTER TABLE `{db}`.`{table}` {partition} SET LOCATION '{folder}'")
+    main, folders = _folders(spark, table_version(spark, name))
+    _, new = _folders(spark, location)
+    version = _write_record(spark, name, main, folders | new)
+    for spec, folder in new.items():
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` ADD IF NOT EXISTS {_partition(spec)} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE `{db}`.`{table}` {_partition(spec)} SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE `{db}`.`{table}` SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
     spark.catalog.refreshTable(f"`{db}`.`{table}`")
     return spark.table(name)
 
 
+def remove_partitions(spark: SparkSession, name: str, column: str, values: list) -> DataFrame:
+    """Take whole partitions out of a table or a clone. Their files stay, for other tables and for a restore."""
+    main, folders = _folders(spark, table_version(spark, name))
+    gone = {f"{column}={_NO_VALUE if v is None else v}" for v in values}
+    version = _write_record(spark, name, main, {spec: f for spec, f in folders.items() if spec not in gone})
+    (_register_clone if _is_view(spark, name) else register_table)(spark, name, version)
+    return spark.table(name)
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Name a model without storing it."""
     df.createOrReplaceTempView(name)
@@ -140,37 +223,33 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> str | None:
-    """Drop the catalog entry; returns the kept data directory for a later restore."""
+    """Drop the catalog entry; returns the table's version for a later restore."""
     if not table_exists(spark, name):
         if if_exists:
             return None
         raise ValueError(f"table {name} does not exist")
-    location = table_location(spark, name)
+    version = table_version(spark, name)
     db, table = _split(name)
     spark.sql(f"DROP TABLE `{db}`.`{table}`")
-    return location
+    return version
 
 
-def restore_table(spark: SparkSession, name: str, location: str) -> int:
-    """Bring a dropped table back from its kept directory; returns its row count."""
-    register_table(spark, name, location)
+def restore_table(spark: SparkSession, name: str, version: str) -> int:
+    """Bring a dropped table back from its version, without copying; returns its row count."""
+    register_table(spark, name, version)
     return spark.table(name).count()
 
 
 def clone_table(spark: SparkSession, src: str, dst: str, deep: bool = False) -> int:
     """Replace ``dst`` with a copy of ``src``; returns the clone's row count.
 
-    The default clone is a view of the directory that holds the source's rows now.
+    The default clone is a view of the files that hold the source's rows now.
     It copies no data, and rows cannot be inserted into it. ``deep=True`` writes a real copy instead.
     """
     if deep:
         replace_table(spark.table(src), dst)
     else:
-        location = table_location(spark, src)
-        db, table = _split(dst)
-        ensure_namespace(spark, db)
-        _drop_entry(spark, db, table)
-        spark.sql(f"CREATE VIEW `{db}`.`{table}` AS SELECT * FROM parquet.`{location}`")
+        _register_clone(spark, dst, table_version(spark, src))
     return spark.table(dst).count()
 
 

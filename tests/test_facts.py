@@ -73,4 +73,4 @@ def test_merging_a_month_leaves_the_files_of_other_months(spark, odd_root):
     assert len({folder for month, folder in files if month in touched}) == 1
     assert len({folder for _, folder in files}) == 2
     with pytest.raises(ValueError):  # its rows no longer lie in one directory
-        tables.drop_table(spark, "core.fct_trips")
+        tables.table_location(spark, "core.fct_trips")

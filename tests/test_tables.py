@@ -10,7 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hackline.plans import jobs, yearly
-from hackline.sources.tables import clone_table, publish_audited, replace_table, table_location
+from hackline.sources.tables import (
+    clone_table, drop_table, publish_audited, remove_partitions, replace_table, restore_table, show_partitions,
+    table_location, table_version, write_partitions,
+)
+from tests.helpers import bag
 
 
 def test_restore_and_clone(spark, small_root):
@@ -70,6 +74,36 @@ def test_clone_refuses_rows_and_source_keeps_its_own(spark):
     assert spark.table("clone_source").count() == 5 and spark.table("clone_copy").count() == 2
 
 
+def test_a_table_with_replaced_partitions_is_dropped_restored_and_cloned(spark):
+    rows = spark.range(12).select("id", F.when(F.col("id") < 10, F.col("id") % 5).cast("int").alias("part"))
+    replace_table(rows, "parted", ["part"])
+    before = table_version(spark, "parted")
+    new = spark.createDataFrame([(100, 1), (101, 1), (102, 7)], "id bigint, part int")
+    show_partitions(spark, "parted", write_partitions(new, "parted", "part"))
+    new = spark.createDataFrame([(200, 2)], "id bigint, part int")
+    show_partitions(spark, "parted", write_partitions(new, "parted", "part"))
+    want = [(0, 0), (5, 0), (100, 1), (101, 1), (102, 7), (200, 2), (3, 3), (8, 3), (4, 4), (9, 4), (10, None), (11, None)]
+    assert bag(spark.table("parted").collect()) == bag(want)
+
+    version = drop_table(spark, "parted")
+    with pytest.raises(AnalysisException):
+        spark.table("parted").count()
+    assert restore_table(spark, "parted", version) == 12
+    assert clone_table(spark, "parted", "parted_copy") == 12
+    assert clone_table(spark, "parted_copy", "parted_copy_2") == 12
+    copies = [f for name in ("parted_copy", "parted_copy_2") for f in spark.table(name).inputFiles()]
+    assert copies and all("/parted/" in f for f in copies)  # no files of their own
+
+    assert bag(remove_partitions(spark, "parted_copy", "part", [None, 1]).collect()) == bag(
+        [r for r in want if r[1] not in (None, 1)])
+    with pytest.raises(AnalysisException):
+        new.write.insertInto("parted_copy")
+    assert bag(spark.table("parted").collect()) == bag(spark.table("parted_copy_2").collect()) == bag(want)
+    assert remove_partitions(spark, "parted", "part", [0, 1, 2, 3, 4, 7, None]).count() == 0
+    assert restore_table(spark, "parted", before) == 12
+    assert bag(spark.table("parted").collect()) == bag(rows.collect())
+
+
 def test_model_build_reports_eleven_tests(spark, small_root):
     report = {r["test"]: r for r in jobs.trip_model_build(spark, small_root).collect()}
     assert len(report) == 11
