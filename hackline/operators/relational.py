@@ -37,6 +37,14 @@ def filter_between(df: DataFrame, ts_col: str, lo: str, hi: str) -> DataFrame:
     return df.where(_c(ts_col).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
 
 
+def collect_objects(df: DataFrame, by: list[str], name: str) -> DataFrame:
+    """One row per group with all its rows as an array of objects, sorted by their fields in order, nulls first.
+
+    For groups that are small by nature, like the columns of a file or the reports of a trip.
+    """
+    return df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*(c for c in df.columns if c not in by)))).alias(name))
+
+
 # -- joins -------------------------------------------------------------------
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:

@@ -1,6 +1,6 @@
-"""Fleet reports: how many trips run at once, and how long vendors stand idle in a zone.
+"""Fleet reports: trips under way at once, idle time of vendors, and supply of yellow cabs where green ones pick up.
 
-Both sweep over the moments at which trips begin and end. Moments are counted
+The first two sweep over the moments at which trips begin and end. Moments are counted
 before they are sorted, and sorted within a day, so that no sort holds more
 than one day's distinct times of one group however many trips there are.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackline.functions.keys import KEY_COLUMNS
 from hackline.functions.time import duration_seconds
+from hackline.operators.temporal import count_overlaps, latest_before
 
 
 def peak_trips_in_progress(keys: DataFrame) -> DataFrame:
@@ -75,6 +77,25 @@ def trip_gap_by_vendor(keys: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("rank") * 10 >= F.col("total") * 9, F.col("seconds"))).alias("p90_seconds")))
 
 
+def yellow_supply_at_green_pickup(trips: DataFrame) -> DataFrame:
+    """For each green trip, when a yellow cab had last become free in its pickup zone, and how long before.
+
+    A drop-off at the moment of the pickup counts. Green trips without an earlier
+    one stay, with nulls. Repeated reports of a trip give one row.
+    """
+    green = trips.where("service_type = 'Green'").select(*KEY_COLUMNS).distinct()
+    free = trips.where("service_type = 'Yellow'").select(
+        F.col("dropoff_location_id").alias("pickup_location_id"), F.col("dropoff_datetime").alias("last_yellow_dropoff"))
+    return (latest_before(green, free, ["pickup_location_id"], "pickup_datetime", "last_yellow_dropoff")
+            .withColumn("seconds_since", duration_seconds("last_yellow_dropoff", "pickup_datetime")))
+
+
+def overlapping_trips_by_route(keys: DataFrame) -> DataFrame:
+    """Per pickup and drop-off zone, how many trips could have been shared with another on the same route."""
+    return (count_overlaps(keys, ["pickup_location_id", "dropoff_location_id"], "pickup_datetime", "dropoff_datetime")
+            .withColumnRenamed("intervals", "trips"))
+
+
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
 
 PEAK_TRIPS_SQL = """
@@ -103,3 +124,23 @@ SELECT vendor_id, location_id, count(*) AS gaps, percentile_disc(0.5) WITHIN GRO
        percentile_disc(0.9) WITHIN GROUP (ORDER BY s) AS p90_seconds
 FROM gaps GROUP BY 1, 2
 """
+
+YELLOW_SUPPLY_SQL = """
+SELECT g.vendor_id, g.pickup_datetime, g.dropoff_datetime, g.pickup_location_id, g.dropoff_location_id,
+       y.at AS last_yellow_dropoff, epoch_us(g.pickup_datetime) // 1000000 - epoch_us(y.at) // 1000000 AS seconds_since
+FROM (SELECT DISTINCT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id
+      FROM unioned WHERE service_type = 'Green') g
+ASOF LEFT JOIN (SELECT dropoff_location_id AS zone, dropoff_datetime AS at FROM unioned WHERE service_type = 'Yellow') y
+  ON g.pickup_location_id = y.zone AND g.pickup_datetime >= y.at
+"""
+
+ROUTE_OVERLAPS_SQL = """
+SELECT a.pickup_location_id, a.dropoff_location_id, count(DISTINCT a.id) AS trips,
+       count(DISTINCT a.id) FILTER (b.id IS NOT NULL) AS accompanied, count(b.id) // 2 AS overlapping_pairs
+FROM (SELECT *, row_number() OVER () AS id FROM fact_keys WHERE dropoff_datetime > pickup_datetime) a
+LEFT JOIN (SELECT *, row_number() OVER () AS id FROM fact_keys WHERE dropoff_datetime > pickup_datetime) b
+  ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
+ AND a.pickup_datetime < b.dropoff_datetime AND b.pickup_datetime < a.dropoff_datetime
+ AND (a.vendor_id, a.pickup_datetime, a.dropoff_datetime) <> (b.vendor_id, b.pickup_datetime, b.dropoff_datetime)
+GROUP BY ALL
+"""

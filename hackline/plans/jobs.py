@@ -141,6 +141,14 @@ def unioned_where(spark: SparkSession, root: str, keep) -> DataFrame:
     return staging.trips_unioned(green, yellow)
 
 
+def reported_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Unioned staged trips with the monthly file that each came in."""
+    use_wall_clock(spark)
+    kept = ("source_file",)
+    return staging.trips_unioned(staging.stage_green(raw_trips(spark, root, "green"), keep=kept),
+                                 staging.stage_yellow(raw_trips(spark, root, "yellow"), keep=kept))
+
+
 def year_rows(spark: SparkSession, root: str) -> DataFrame:
     use_wall_clock(spark)
     return yearly.year_rows(raw_trips(spark, root, "yellow"), YEAR)
@@ -259,6 +267,13 @@ def ingest_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
                                      prepare=coerce_times("yellow"))
 
 
+def land_raw_trip_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered row lands as one object in ``raw.landed_trips``; typed columns are read back from there."""
+    use_wall_clock(spark)
+    paths = {"Green": service_paths(root, "green"), "Yellow": service_paths(root, "yellow")}
+    return deliveries.trips_from_objects(deliveries.land_objects(spark, paths, "raw.landed_trips"))
+
+
 def infer_trip_file_schema(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.file_schema_report(spark, all_trip_paths(root))
 
@@ -520,6 +535,22 @@ def trip_gap_by_vendor(spark: SparkSession, root: str) -> DataFrame:
     return fleet.trip_gap_by_vendor(keys(spark, root))
 
 
+def yellow_supply_at_green_pickup(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.yellow_supply_at_green_pickup(unioned(spark, root))
+
+
+def overlapping_trips_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.overlapping_trips_by_route(keys(spark, root))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_subtotals(unioned(spark, root), zones_dim(spark, root))
+
+
+def disputed_trip_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.disputed_trip_amounts(reported_trips(spark, root))
+
+
 def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.service_share_by_zone(unioned(spark, root))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.functions.text import normalise_flag, normalise_name
 from hackline.functions.time import duration_seconds, iso_weekday, month_text
-from hackline.operators.relational import lookup_side
+from hackline.operators.relational import collect_objects, lookup_side
 from hackline.plans.staging import SERVICES
 
 def _rows() -> Column:
@@ -336,6 +336,33 @@ def congestion_surcharge_by_borough(raw: DataFrame, dim: DataFrame) -> DataFrame
                  F.sum("surcharge_sum").alias("surcharge_sum")))
 
 
+def revenue_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue by service, month and pickup borough, with every subtotal and the grand total.
+
+    ``all_services``, ``all_months`` and ``all_boroughs`` tell a total from trips
+    whose borough is unknown. Trips are summed per zone first, and only those sums are joined and totalled.
+    """
+    per_zone = (trips.groupBy("service_type", month_text("pickup_datetime").alias("month"), "pickup_location_id")
+                .agg(_rows().alias("n"), F.sum("fare_amount").alias("fares"), F.sum("total_amount").alias("totals")))
+    boroughs = lookup_side(zones.select(F.col("locationid").alias("pickup_location_id"), "borough"))
+    kept = {"all_services": "service_type", "all_months": "month", "all_boroughs": "borough"}
+    return (per_zone.join(boroughs, "pickup_location_id", "left").cube(*kept.values())
+            .agg(*((F.grouping(c) == 1).alias(name) for name, c in kept.items()), F.sum("n").alias("trips"),
+                 F.sum("fares").cast("decimal(28,2)").alias("fare_sum"), F.sum("totals").cast("decimal(28,2)").alias("total_sum")))
+
+
+def disputed_trip_amounts(trips: DataFrame) -> DataFrame:
+    """Trips that were reported with different fares or totals, with every report and the money at stake.
+
+    ``trips`` has the ``source_file`` of each report. Equal reports of one file are counted, not listed again.
+    """
+    counted = trips.groupBy(*KEY_COLUMNS, "source_file", "fare_amount", "total_amount").agg(_rows().alias("n"))
+    amounts = F.transform("reports", lambda r: F.struct(r["fare_amount"], r["total_amount"]))
+    totals = F.transform("reports", lambda r: r["total_amount"])
+    return (collect_objects(counted, KEY_COLUMNS, "reports").where(F.size(F.array_distinct(amounts)) > 1)
+            .withColumn("at_stake", F.array_max(totals) - F.array_min(totals)))
+
+
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
 
 _SECONDS = "(epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000)"
@@ -505,3 +532,11 @@ FROM (SELECT 'Green' AS service_type, CAST(PULocationID AS INTEGER) AS pickup_lo
 LEFT JOIN dim d ON r.pickup_location_id = d.locationid
 GROUP BY 1, 2, 3
 """
+
+REVENUE_SUBTOTALS_SQL = """
+SELECT service_type, strftime(pickup_datetime, '%Y-%m') AS month, borough, grouping(service_type) = 1 AS all_services,
+       grouping(strftime(pickup_datetime, '%Y-%m')) = 1 AS all_months, grouping(borough) = 1 AS all_boroughs,
+       count(*) AS trips, sum(fare_amount) AS fare_sum, sum(total_amount) AS total_sum
+FROM unioned LEFT JOIN dim ON pickup_location_id = locationid
+GROUP BY CUBE (service_type, strftime(pickup_datetime, '%Y-%m'), borough)
+"""

@@ -44,7 +44,7 @@ def _int(df: DataFrame, name: str):
     return to_integer(col, dtype)
 
 
-def _stage(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee, scale: int) -> DataFrame:
+def _stage(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee, scale: int, keep: tuple[str, ...]) -> DataFrame:
     vendor, _ = _field(raw, "VendorID")
     payment, _ = _field(raw, "payment_type")
     money = {}
@@ -69,21 +69,21 @@ def _stage(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee, scal
         "payment_type": _int(raw, "payment_type"),
         "payment_type_description": payment_description(payment),
     }
-    return raw.where(vendor.isNotNull()).select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return raw.where(vendor.isNotNull()).select(*[cols[c].alias(c) for c in STAGED_COLUMNS], *keep)
 
 
-def stage_green(raw: DataFrame, scale: int = 2) -> DataFrame:
-    """Green trips with a vendor, cast, renamed and decoded into the 21 staged columns."""
+def stage_green(raw: DataFrame, scale: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Green trips with a vendor, cast, renamed and decoded into the 21 staged columns, then the raw columns in ``keep``."""
     return _stage(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
                   trip_type=_int(raw, "trip_type"),
-                  ehail_fee=to_numeric(_field(raw, "ehail_fee")[0], scale), scale=scale)
+                  ehail_fee=to_numeric(_field(raw, "ehail_fee")[0], scale), scale=scale, keep=keep)
 
 
-def stage_yellow(raw: DataFrame, scale: int = 2) -> DataFrame:
+def stage_yellow(raw: DataFrame, scale: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Yellow trips with a vendor, in the staged columns; trip type 1 and e-hail fee 0."""
     return _stage(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime",
                   trip_type=F.lit(1).cast(IntegerType()),
-                  ehail_fee=to_numeric(F.lit(0), scale), scale=scale)
+                  ehail_fee=to_numeric(F.lit(0), scale), scale=scale, keep=keep)
 
 
 #: The service labels the union tags rows with: green trips, then yellow trips.

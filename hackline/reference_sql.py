@@ -40,6 +40,9 @@ _BY_JOB = {
     "delivery_drift": deliveries.DELIVERY_DRIFT_SQL,
     "load_reconciliation": operations.LOAD_RECONCILIATION_SQL,
     "recover_merged_facts": operations.RECOVERED_FACTS_SQL,
+    "yellow_supply_at_green_pickup": fleet.YELLOW_SUPPLY_SQL,
+    "overlapping_trips_by_route": fleet.ROUTE_OVERLAPS_SQL,
+    "revenue_subtotals": reports.REVENUE_SUBTOTALS_SQL,
     "peak_trips_in_progress": fleet.PEAK_TRIPS_SQL,
     "trip_gap_by_vendor": fleet.TRIP_GAP_SQL,
     "duplicate_trip_keys": checks.DUPLICATE_TRIP_KEYS_SQL,
