@@ -17,7 +17,7 @@ from hackline.plans import batch, checks, deliveries, fleet, operations, reports
 from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
 from hackline.sources.files import align_by_name
-from hackline.sources.layouts import scan_rows_read, write_clustered, write_shuffled
+from hackline.sources.layouts import scan_rows_read, write_clustered, write_interleaved, write_shuffled
 from hackline.sources.tables import create_view, ensure_namespace, replace_table
 
 YEAR = 2024
@@ -29,6 +29,7 @@ FRESHNESS_AS_OF = "2025-01-01 00:00:00"
 MERGE_MONTH = "2024-12"
 SHUFFLED_TABLE = "yellow_tripdata_non_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_partitioned"
+ZONE_TIME_TABLE = "yellow_tripdata_by_zone_and_time"
 LAYOUT_SEED = 42
 
 
@@ -409,6 +410,24 @@ def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
     return answers[0].unionByName(answers[1])
 
 
+def write_zone_time_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The year table by pickup zone and drop-off time together; rows read by range questions go to ``zone_time_scan_rows``."""
+    # Parquet statistics of times without a zone are not used to skip rows; those of dates are.
+    zone, period = F.col("PULocationID").between(130, 140), F.col("dropoff_date").between("2024-03-01", "2024-03-31")
+    clustered = write_clustered_layout(spark, root)
+    dated = year_rows(spark, root).withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
+    stored = write_interleaved(dated, ZONE_TIME_TABLE, ["PULocationID", "tpep_dropoff_datetime"])
+    reads = []
+    for layout, question, rows in [("zone and time", "zone", stored.where(zone)), ("zone and time", "period", stored.where(period)),
+                                   ("zone and time", "both", stored.where(zone & period)),
+                                   ("time", "both", clustered.where(zone & period))]:
+        counted = rows.agg(F.count(F.lit(1)).alias("n"))
+        found = counted.collect()[0][0]
+        reads.append((layout, question, scan_rows_read(counted), found))
+    replace_table(spark.createDataFrame(reads, "layout string, question string, rows_read bigint, rows_found bigint"), "zone_time_scan_rows")
+    return stored.drop("dropoff_date")
+
+
 def restore_dropped_table(spark: SparkSession, root: str) -> DataFrame:
     load_yellow_year(spark, root)
     return operations.restore_after_drop(spark, YEAR_TABLE)

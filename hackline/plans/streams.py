@@ -18,7 +18,7 @@ from hackline.plans import checks, staging, yearly
 from hackline.plans.inputs import LANDED_FORMATS, TIME_COLUMNS, coerce_times
 from hackline.session import lasting_dir, use_wall_clock
 from hackline.sources.tables import register_table
-from hackline.streaming import landed
+from hackline.streaming import landed, quiet
 
 YEAR = 2024
 
@@ -73,7 +73,23 @@ def stream_dedup_trips(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, root, "stream_dedup_trips")
     cols = [*KEY_COLUMNS, "service_type", "fare_amount", "total_amount"]
     return landed.append_to_folder(landed.first_of_each_key(landed_staged(spark, root), KEY_COLUMNS, cols),
-                                   out, ckpt)
+                                   out, ckpt, large_state=True)
+
+
+def vendor_busy_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken spells of pickups per vendor and zone, kept right as files land."""
+    out, ckpt = _folders(spark, root, "vendor_busy_periods")
+    return landed.running_totals(landed.busy_periods(landed_staged(spark, root)), out, ckpt)
+
+
+def pair_service_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that both services report, paired as soon as both reports have landed."""
+    use_wall_clock(spark)
+    out, ckpt = _folders(spark, root, "pair_service_reports")
+    # Everything new at once: the inputs hold several months each, and no format may run ahead of another.
+    green, yellow = (stage(landed.landed_files(spark, root, LANDED_FORMATS[s], coerce_times(s), batch_bytes=None), keep=("source_file",))
+                     for s, stage in (("green", staging.stage_green), ("yellow", staging.stage_yellow)))
+    return landed.append_to_folder(landed.paired_reports(green, yellow, KEY_COLUMNS), out, ckpt, large_state=True)
 
 
 def _landed_rule_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +115,14 @@ def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     return landed.running_totals(landed.zone_revenue(landed_staged(spark, root)), out, ckpt)
 
 
+def quiet_zone_alerts(feed: DataFrame, folder: str, limit: str = "60 minutes") -> DataFrame:
+    """Append an alert for each zone that had no pickup for ``limit``; returns all alerts so far.
+
+    ``feed`` is a stream of trips in order of pickup. Its state and output are kept in ``folder``.
+    """
+    alerts = quiet.silences(feed, "pickup_location_id", "pickup_datetime", limit)
+    return landed.append_to_folder(alerts.withColumnsRenamed({"last": "last_pickup", "alert": "alert_at"}),
+                                   f"{folder}/out", f"{folder}/checkpoint", large_state=True)
 
 
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
@@ -111,6 +135,25 @@ FROM unioned GROUP BY 1, 2
 ZONE_REVENUE_SQL = """
 SELECT pickup_location_id, count(*) AS trips, sum(total_amount) AS revenue FROM unioned GROUP BY 1
 """
+BUSY_PERIODS_SQL = """
+, starts AS (SELECT vendor_id, pickup_location_id, pickup_datetime AS t,
+                    CAST(coalesce(t > lag(t) OVER w + INTERVAL 30 MINUTE, true) AS INT) AS starts
+             FROM unioned WINDOW w AS (PARTITION BY vendor_id, pickup_location_id ORDER BY pickup_datetime)),
+periods AS (SELECT *, sum(starts) OVER (PARTITION BY vendor_id, pickup_location_id ORDER BY t) AS period FROM starts)
+SELECT vendor_id, pickup_location_id, min(t) AS period_start, max(t) AS period_end, count(*) AS trips
+FROM periods GROUP BY vendor_id, pickup_location_id, period
+"""
+PAIRED_REPORTS_SQL = """
+SELECT g.VendorID AS vendor_id, g.lpep_pickup_datetime AS pickup_datetime, g.lpep_dropoff_datetime AS dropoff_datetime,
+       g.PULocationID AS pickup_location_id, g.DOLocationID AS dropoff_location_id, g.source_file AS green_file,
+       y.source_file AS yellow_file, CAST(g.total_amount AS DECIMAL(18,2)) AS green_total,
+       CAST(y.total_amount AS DECIMAL(18,2)) AS yellow_total
+FROM green_trips g JOIN raw_yellow y
+  ON g.VendorID = y.VendorID AND g.lpep_pickup_datetime = y.tpep_pickup_datetime
+ AND g.lpep_dropoff_datetime = y.tpep_dropoff_datetime AND g.PULocationID = y.PULocationID AND g.DOLocationID = y.DOLocationID
+ AND abs(date_diff('month', strptime(regexp_extract(g.source_file, '[0-9]{4}-[0-9]{2}'), '%Y-%m'),
+                            strptime(regexp_extract(y.source_file, '[0-9]{4}-[0-9]{2}'), '%Y-%m'))) <= 1
+"""
 QUALITY_COUNTS_SQL = """
 SELECT source_file, count(*) AS rows,
        count(*) FILTER (WHERE vendor_id IS NULL) AS no_vendor,

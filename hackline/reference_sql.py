@@ -24,6 +24,7 @@ _BY_JOB = {
     "load_yellow_year": yearly.YEAR_ROWS_SQL,
     "incremental_file_load": yearly.YEAR_ROWS_SQL,
     "write_shuffled_layout": yearly.YEAR_ROWS_SQL,
+    "write_zone_time_layout": yearly.YEAR_ROWS_SQL,
     "yellow_load_profile": yearly.LOAD_PROFILE_SQL,
     "zero_fare_count": yearly.ZERO_FARE_COUNT_SQL,
     "vendors_in_dropoff_range": yearly.VENDORS_IN_RANGE_SQL,
@@ -82,6 +83,8 @@ _BY_JOB = {
     "congestion_surcharge_by_borough": reports.CONGESTION_SURCHARGE_SQL,
     "stream_trip_counts_by_hour": streams.TRIP_COUNTS_BY_HOUR_SQL,
     "stream_zone_revenue": streams.ZONE_REVENUE_SQL,
+    "vendor_busy_periods": streams.BUSY_PERIODS_SQL,
+    "pair_service_reports": streams.PAIRED_REPORTS_SQL,
     "stream_quality_monitor": streams.QUALITY_COUNTS_SQL,
 }
 

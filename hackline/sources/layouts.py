@@ -5,18 +5,25 @@ filter can skip nothing. A clustered layout range-partitions rows by a
 timestamp and sorts each file by it, and also partitions the folder by the
 timestamp's date: a range query then prunes whole date folders and, inside
 the remaining files, Parquet row groups whose min/max statistics miss the
-range.
+range. An interleaved layout orders rows by several columns together, so that a
+range on each of them skips files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from hackline.functions.time import epoch_seconds
 from hackline.sources.tables import replace_table
 
 #: Without a number from the caller, a layout has a file for so many rows, and this many at least.
 FILE_ROWS, LEAST_FILES = 4_000_000, 16
+#: A layout on several columns has at least about so many files, as each skips only a part of them.
+LEAST_CELLS = 256
 
 
 def _file_count(df: DataFrame, files: int | None) -> int:
@@ -52,6 +59,37 @@ def write_clustered(df: DataFrame, name: str, ts_col: str, date_col: str,
     return replace_table(clustered, name, partition_by=[date_col])
 
 
+def _place(column: Column, cuts: list, first: int = 0) -> Column:
+    """How many of the sorted ``cuts`` are not greater than the column, found by halving; all of them for null."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    return (F.when(column < F.lit(cuts[middle]), _place(column, cuts[:middle], first))
+            .otherwise(_place(column, cuts[middle + 1:], first + middle + 1)))
+
+
+def write_interleaved(df: DataFrame, name: str, columns: list[str], bits: int = 6) -> DataFrame:
+    """Store ``df`` as table ``name`` so that a range on any of ``columns`` skips files.
+
+    Each column is cut into up to 2^bits ranges of about as many rows. The
+    bits of a row's range numbers are interleaved (a Z-order curve), and rows are sorted
+    by that, so every file holds a small range of every column. Even a value
+    that many rows share is spread by the other columns.
+    """
+    shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
+    whole = {c: F.col(c) if isinstance(df.schema[c].dataType, NumericType) else epoch_seconds(c) for c in columns}
+    cuts = df.agg(*(F.percentile_approx(v, shares, 10_000).alias(c) for c, v in whole.items())).first()
+    places = [_place(v, sorted({*(cuts[c] or [])})) for c, v in whole.items()]
+    spots = [f"_place_{k}" for k in range(len(columns))]
+    curve = reduce(Column.bitwiseOR, (F.shiftleft(F.shiftright(c, bit).bitwiseAND(1).cast("bigint"), bit * len(columns) + k)
+                                      for k, c in enumerate(spots) for bit in range(bits)))
+    rows = df.count()
+    ordered = (df.withColumns(dict(zip(spots, places))).withColumn("_curve", curve)
+               .repartitionByRange(max(LEAST_FILES, -(-rows // FILE_ROWS)), "_curve", *columns)
+               .sortWithinPartitions("_curve", *columns).drop("_curve", *spots))
+    return replace_table(ordered, name, file_rows=min(FILE_ROWS, -(-rows // LEAST_CELLS) or 1))
+
+
 def scan_rows_read(executed: DataFrame) -> int | None:
     """Rows the file scans of an already executed DataFrame produced.
 

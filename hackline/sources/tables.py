@@ -166,18 +166,19 @@ def _register_clone(spark: SparkSession, name: str, version: str) -> None:
 
 # -- writing -------------------------------------------------------------------
 
-def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
+def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None, file_rows: int = 0) -> None:
+    """Store ``df`` in a new directory; ``file_rows`` bounds the rows of a file."""
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, file_rows: int = 0) -> DataFrame:
     """Create or replace table ``name`` from ``df``; returns the stored table."""
     spark = df.sparkSession
     location = new_data_dir(spark, name)
-    write_data_dir(df, location, partition_by)
+    write_data_dir(df, location, partition_by, file_rows)
     register_table(spark, name, location)
     return spark.table(name)
 

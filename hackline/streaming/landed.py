@@ -49,9 +49,21 @@ def landed_files(spark: SparkSession, landing: str, formats: list[tuple[str, str
     return align_by_name(frames, ("source_file",))
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer, spark: SparkSession | None = None) -> None:
+    """Process what has landed. With ``spark`` given, a new query keeps its state in RocksDB and not in the heap."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark and spark.conf.get(name)
+    if spark:
+        spark.conf.set(name, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if spark:
+            spark.conf.set(name, before)
     if query.exception() is not None:
         raise query.exception()
 
@@ -78,10 +90,13 @@ def newest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.where(F.col("batch") == newest).drop("batch")
 
 
-def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Append a stream to Parquet files in ``out_dir`` exactly once; returns what is stored."""
+def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str, large_state: bool = False) -> DataFrame:
+    """Append a stream to Parquet files in ``out_dir`` exactly once; returns what is stored.
+
+    ``large_state`` keeps the state on the executors' disks, for state that grows with the data.
+    """
     _run(stream.writeStream.outputMode("append").format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint))
+         .option("path", out_dir).option("checkpointLocation", checkpoint), stream.sparkSession if large_state else None)
     return stream.sparkSession.read.parquet(out_dir)
 
 
@@ -154,6 +169,36 @@ def quality_counts(raw: DataFrame, accepted_vendors: list[int], accepted_payment
         F.count_if(fare <= 0).alias("nonpositive_fare"))
 
 
+def busy_periods(staged: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Spells of pickups per vendor and zone in which no two neighbours are more than ``gap`` apart.
+
+    Nothing is dropped for lateness: a late pickup can join two periods into one.
+    """
+    return (staged.withColumn("_at", F.col("pickup_datetime").cast("timestamp"))
+            .groupBy(F.session_window("_at", gap), "vendor_id", "pickup_location_id")
+            .agg(F.min("pickup_datetime").alias("period_start"), F.max("pickup_datetime").alias("period_end"),
+                 F.count(F.lit(1)).alias("trips")).drop("session_window"))
+
+
+def paired_reports(green: DataFrame, yellow: DataFrame, keys: list[str]) -> DataFrame:
+    """Reports of one trip by both services, from files of the same or neighbouring months.
+
+    Both streams have ``source_file``, whose month is the clock: once both services
+    have brought a month, reports of two months before it are forgotten. Files may
+    come in any order within a month.
+    """
+    def side(staged: DataFrame, name: str) -> DataFrame:
+        month = F.to_timestamp(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), "yyyy-MM")
+        return (staged.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), month.alias(f"{name}_month"),
+                              F.col("source_file").alias(f"{name}_file"), F.col("total_amount").alias(f"{name}_total"))
+                .withWatermark(f"{name}_month", "32 days"))
+
+    same = [F.col(f"green_{k}") == F.col(f"yellow_{k}") for k in keys]
+    near = F.expr("yellow_month BETWEEN green_month - INTERVAL 31 DAYS AND green_month + INTERVAL 31 DAYS")
+    return (side(green, "green").join(side(yellow, "yellow"), [*same, near])
+            .select(*(F.col(f"green_{k}").alias(k) for k in keys), "green_file", "yellow_file", "green_total", "yellow_total"))
+
+
 def zone_revenue(staged: DataFrame) -> DataFrame:
     """Trips and summed total amount per pickup zone."""
     return staged.groupBy("pickup_location_id").agg(

@@ -48,6 +48,15 @@ def test_clustered_layout_reads_fewer_rows(spark, small_root):
     assert reads["clustered"] < reads["shuffled"]
 
 
+def test_zone_and_time_layout_skips_rows_on_either_column(spark, small_root):
+    stored = jobs.write_zone_time_layout(spark, small_root).count()
+    read = {(r["layout"], r["question"]): r for r in spark.table("zone_time_scan_rows").collect()}
+    both = read["zone and time", "both"]
+    assert both["rows_found"] == read["time", "both"]["rows_found"] > 0
+    assert both["rows_read"] < 0.7 * read["time", "both"]["rows_read"]
+    assert all(read["zone and time", q]["rows_read"] < 0.5 * stored for q in ("zone", "period"))
+
+
 def test_month_rewrite_holds_four_files(spark, small_root):
     out = jobs.repartition_month(spark, small_root)
     files = [f for f in out.inputFiles()]
