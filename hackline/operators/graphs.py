@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
+#: No shortest path has as many edges as this.
+MOST_LEGS = 1 << 20
 
 
 def _settle(df: DataFrame, step: int) -> DataFrame:
@@ -87,3 +89,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "component").select("node", "component", "size")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The cheapest way between every two nodes that are connected: ``src, dst, cost, legs``.
+
+    ``edges``: ``src, dst, cost`` with positive whole costs. ``legs`` is the fewest edges of a way with that
+    cost. Each iteration extends the ways that got cheaper in the last one by an edge, and it
+    ends once there are none. The result grows with the square of the number of
+    nodes, so this is for small graphs like that of the zones.
+    """
+    def best(ways: DataFrame) -> DataFrame:
+        return ways.where("src != dst").groupBy("src", "dst").agg(F.min("weight").alias("weight")).checkpoint()
+
+    # Cost and legs in one number, compared in this order, can be added and hash-aggregated.
+    edges = best(edges.select("src", "dst", (F.col("cost").cast("bigint") * MOST_LEGS + 1).alias("weight")))
+    onward = edges.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("weight").alias("more"))
+    ways = cheaper = edges
+    while not cheaper.isEmpty():
+        longer = cheaper.join(onward, "dst").select("src", F.col("end").alias("dst"), (F.col("weight") + F.col("more")).alias("weight"))
+        known, ways = ways, best(ways.unionByName(longer))
+        cheaper = ways.join(known, ["src", "dst", "weight"], "left_anti").checkpoint()
+    return ways.select("src", "dst", F.expr(f"weight div {MOST_LEGS}").alias("cost"), (F.col("weight") % MOST_LEGS).alias("legs"))

@@ -19,12 +19,25 @@ ACCEPTED_PAYMENTS = [1, 2, 3, 4, 5, 6]
 SERVICE_TYPES = ["Green", "Yellow"]
 
 
+def outside(df: DataFrame, col: str, values: list) -> DataFrame:
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))
+
+
+def fact_errors(fct_trips: DataFrame, dim_zones: DataFrame) -> list[Q.Check]:
+    """The data tests that the fact table must pass before it is published."""
+    return [
+        Q.Check("fct_trips_trip_id_unique", Q.check_unique(fct_trips, "trip_id")),
+        Q.Check("fct_trips_trip_id_not_null", Q.check_not_null(fct_trips, "trip_id")),
+        Q.Check("fct_trips_service_type", outside(fct_trips, "service_type", SERVICE_TYPES)),
+        Q.Check("fct_trips_pickup_location_id",
+                Q.check_relationship(fct_trips, "pickup_location_id",
+                                     lookup_side(dim_zones.select("locationid")), "locationid")),
+    ]
+
+
 def model_test_suite(spark: SparkSession, stg_green: DataFrame, stg_yellow: DataFrame,
                      dim_zones: DataFrame, fct_trips: DataFrame) -> DataFrame:
     """The eleven data tests, one row each: test, failures, severity, status."""
-    def outside(df, col, values):
-        return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))
-
     checks = [
         Q.Check("stg_green_vendor_id", outside(stg_green, "vendor_id", ACCEPTED_VENDORS), "warn"),
         Q.Check("stg_green_payment_type", outside(stg_green, "payment_type", ACCEPTED_PAYMENTS), "warn"),
@@ -32,12 +45,7 @@ def model_test_suite(spark: SparkSession, stg_green: DataFrame, stg_yellow: Data
         Q.Check("stg_yellow_payment_type", outside(stg_yellow, "payment_type", ACCEPTED_PAYMENTS), "warn"),
         Q.Check("dim_zones_locationid_unique", Q.check_unique(dim_zones, "locationid")),
         Q.Check("dim_zones_locationid_not_null", Q.check_not_null(dim_zones, "locationid")),
-        Q.Check("fct_trips_trip_id_unique", Q.check_unique(fct_trips, "trip_id")),
-        Q.Check("fct_trips_trip_id_not_null", Q.check_not_null(fct_trips, "trip_id")),
-        Q.Check("fct_trips_service_type", outside(fct_trips, "service_type", SERVICE_TYPES)),
-        Q.Check("fct_trips_pickup_location_id",
-                Q.check_relationship(fct_trips, "pickup_location_id",
-                                     lookup_side(dim_zones.select("locationid")), "locationid")),
+        *fact_errors(fct_trips, dim_zones),
         Q.Check("assert_positive_fare_amount", Q.check_positive(fct_trips, "fare_amount", "trip_id"), "warn"),
     ]
     return Q.quality_report(spark, checks)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.functions.time import duration_seconds
+from hackline.operators.graphs import shortest_paths
+from hackline.operators.relational import lookup_side
 from hackline.operators.temporal import count_overlaps, latest_before
 
 
@@ -96,6 +98,28 @@ def overlapping_trips_by_route(keys: DataFrame) -> DataFrame:
             .withColumnRenamed("intervals", "trips"))
 
 
+def zone_legs(keys: DataFrame, zones: DataFrame) -> DataFrame:
+    """The median duration of trips from one real zone to another: ``src, dst, cost`` in seconds."""
+    real = lookup_side(zones.where("borough NOT IN ('Unknown', 'N/A')").select("locationid"))
+    times = (keys.where("dropoff_datetime > pickup_datetime AND pickup_location_id != dropoff_location_id")
+             .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"),
+                      duration_seconds("pickup_datetime", "dropoff_datetime").alias("cost")).agg(F.count(F.lit(1)).alias("n")))
+    pair = Window.partitionBy("src", "dst")
+    times = times.withColumns({"upto": F.sum("n").over(pair.orderBy("cost")), "all": F.sum("n").over(pair)})
+    legs = times.where("2 * upto >= all").groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+    for end in ("src", "dst"):
+        legs = legs.join(real, legs[end] == real["locationid"], "left_semi")
+    return legs
+
+
+def fastest_zone_routes(keys: DataFrame, zones: DataFrame) -> DataFrame:
+    """The least travel time between any two zones, through others where that is quicker or no trip went directly."""
+    legs = zone_legs(keys, zones).checkpoint()
+    return (shortest_paths(legs).join(legs.withColumnRenamed("cost", "direct_seconds"), ["src", "dst"], "left")
+            .select(F.col("src").alias("from_location_id"), F.col("dst").alias("to_location_id"),
+                    F.col("cost").alias("seconds"), F.col("legs").cast("int").alias("legs"), "direct_seconds"))
+
+
 # -- reference SQL (DuckDB, over the models named in staging.MODEL_CTES) --------
 
 PEAK_TRIPS_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackline.functions.money import to_numeric
+from hackline.operators.relational import lookup_side
 from hackline.plans import batch, checks, deliveries, fleet, operations, reports, staging, yearly
 from hackline.plans.inputs import TIME_COLUMNS, coerce_times, raw_trips, raw_zones, service_paths
 from hackline.session import fresh_dir, use_wall_clock
@@ -30,6 +31,7 @@ MERGE_MONTH = "2024-12"
 SHUFFLED_TABLE = "yellow_tripdata_non_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_partitioned"
 ZONE_TIME_TABLE = "yellow_tripdata_by_zone_and_time"
+CLOSED_TABLE = "core.closed_trips"
 LAYOUT_SEED = 42
 
 
@@ -378,6 +380,17 @@ def merge_month_into_facts(spark: SparkSession, root: str) -> DataFrame:
     return operations.upsert_month(spark, "core.fct_trips", unioned_where(spark, root, month)).drop("pickup_month")
 
 
+def close_month(spark: SparkSession, root: str, month: str = MERGE_MONTH) -> DataFrame:
+    """Publish the facts of all other files, then take in the files of ``month`` and report what changed."""
+    ensure_namespace(spark, "core")
+    here, zones, trips = month_file_filter(month), zones_dim(spark, root), reported_trips(spark, root)
+    placed = trips.where(~here).drop("source_file").join(
+        lookup_side(zones.select(F.col("locationid").alias("pickup_location_id"))), "pickup_location_id", "left_semi")
+    before = operations.with_pickup_month(staging.trip_facts(placed))
+    replace_table(before.hint("rebalance", F.col("pickup_month")), CLOSED_TABLE, ["pickup_month"])
+    return operations.close_month(CLOSED_TABLE, "core.held_back_trips", raw_service_rows(spark, root).where(here), trips.where(here), zones)
+
+
 def recover_merged_facts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each pickup month while the merged fact table is dropped, restored, cloned and its clone is cut."""
     merge_month_into_facts(spark, root)
@@ -562,6 +575,10 @@ def overlapping_trips_by_route(spark: SparkSession, root: str) -> DataFrame:
     return fleet.overlapping_trips_by_route(keys(spark, root))
 
 
+def fastest_zone_routes(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.fastest_zone_routes(keys(spark, root), zones_dim(spark, root))
+
+
 def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_subtotals(unioned(spark, root), zones_dim(spark, root))
 

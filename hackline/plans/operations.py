@@ -5,20 +5,22 @@ rules, and table recovery and cloning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
 from hackline.functions.time import month_text
-from hackline.operators.quality import raise_on_errors
+from hackline.operators.quality import quality_report, raise_on_errors
+from hackline.operators.relational import lookup_side
 from hackline.plans import checks, staging
 from hackline.sources.files import load_seed, uppercase_columns
 from hackline.sources.tables import (
     clone_table, drop_table, ensure_namespace, register_table, remove_partitions, replace_table, restore_table,
-    show_partitions, table_location, write_partitions,
+    show_partitions, table_exists, table_location, write_partitions,
 )
 
 #: Tables written by ``build_trip_models``.
@@ -79,18 +81,81 @@ def with_pickup_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("pickup_month", F.coalesce(month, F.lit(0)))
 
 
-def upsert_month(spark: SparkSession, table: str, month_trips: DataFrame) -> DataFrame:
+def _month_name() -> Column:
+    """'yyyy-MM' of ``pickup_month``."""
+    return F.format_string("%04d-%02d", F.floor(F.col("pickup_month") / 100), F.col("pickup_month") % 100)
+
+
+def upsert_month(spark: SparkSession, table: str, month_trips: DataFrame,
+                 check: Callable[[DataFrame], None] = lambda merged: None) -> DataFrame:
     """Merge newly landed staged trips into the stored facts; returns the table.
 
     The pickup time is part of the trip key, so only the pickup months that the
     new trips have can change. Those are rewritten; the others keep their files.
     The months are switched one by one, so a failure can leave some of them merged;
-    merging again completes it.
+    merging again completes it. ``check`` sees the stored rows of the merged months
+    before anything is switched; if it raises, the table stays as it was.
     """
     months = [r[0] for r in with_pickup_month(month_trips).select("pickup_month").distinct().collect()]
     touched = spark.table(table).where(F.col("pickup_month").isin(months)).drop("pickup_month")
-    merged = with_pickup_month(merge_into_facts(touched, month_trips))
-    return show_partitions(spark, table, write_partitions(merged, table, "pickup_month"))
+    if not months:
+        return spark.table(table)
+    merged = write_partitions(with_pickup_month(merge_into_facts(touched, month_trips)), table, "pickup_month")
+    check(spark.read.parquet(merged))
+    return show_partitions(spark, table, merged)
+
+
+def close_month(table: str, quarantine: str, delivered: DataFrame, staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Merge a month's files into the published facts, and report what became of their rows by pickup month.
+
+    ``delivered`` has ``vendor_id`` and ``pickup_datetime`` of every row, ``staged`` the staged
+    trips with their ``source_file``. Trips from unknown zones go to the table ``quarantine``. The merged
+    months are published only if they pass all error-level data tests; otherwise this raises and the facts stay.
+    Closing a month again adds nothing. The report is stored as ``core.month_close_report``.
+    """
+    spark = staged.sparkSession
+    known = lookup_side(zones.select(F.col("locationid").alias("pickup_location_id")))
+    held = replace_table(staged.join(known, "pickup_location_id", "left_anti"), quarantine)
+    accepted = staged.join(known, "pickup_location_id", "left_semi").drop("source_file")
+    names = ["delivered", "no_vendor", "held_back", "merged", "facts_before", "facts_after"]
+    month = with_pickup_month(delivered).groupBy("pickup_month")
+    n = F.count(F.lit(1))
+    parts = [month.agg(n.alias("delivered"), F.count_if(F.col("vendor_id").isNull()).alias("no_vendor")),
+             with_pickup_month(held).groupBy("pickup_month").agg(n.alias("held_back")),
+             with_pickup_month(accepted.select(*KEY_COLUMNS).distinct()).groupBy("pickup_month").agg(n.alias("merged")),
+             spark.table(table).groupBy("pickup_month").agg(n.alias("facts_before")).checkpoint()]
+
+    def check(merged: DataFrame) -> None:
+        raise_on_errors(quality_report(spark, checks.fact_errors(merged, zones)).collect())
+
+    upsert_month(spark, table, accepted, check)
+    parts.append(spark.table(table).groupBy("pickup_month").agg(n.alias("facts_after")))
+    report = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+              .groupBy("pickup_month").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)).where("delivered > 0")
+              .withColumn("new_trips", F.col("facts_after") - F.col("facts_before")))
+    return replace_table(report.select(_month_name().alias("month"), "delivered", "no_vendor", "held_back", "new_trips",
+                                       (F.col("merged") - F.col("new_trips")).alias("known_trips"), "facts_after"), "core.month_close_report")
+
+
+def apply_zone_delivery(spark: SparkSession, table: str, zones: DataFrame, delivered_on: str) -> DataFrame:
+    """Bring the history of the zone lookup up to a complete delivery of it; returns the stored history.
+
+    A zone has one row per version, valid from ``valid_from`` until just before ``valid_to``.
+    Versions that the delivery confirms stay; changed and missing zones end on its date. Applying
+    the latest delivery again changes nothing. ``zones`` has ``locationid, borough, zone, service_zone``.
+    """
+    texts = ["borough", "zone", "service_zone"]
+    day = F.lit(delivered_on).cast("date")
+    new = zones.select("locationid", *texts).withColumns({"valid_from": day, "valid_to": F.lit(None).cast("date")})
+    if not table_exists(spark, table):
+        return replace_table(new, table)
+    history = spark.table(table)
+    same = reduce(lambda a, b: a & b, (F.col(f"h.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ["locationid", *texts]))
+    current = history.where("valid_to IS NULL")
+    ended = current.alias("h").join(new.alias("d"), same, "left_anti").withColumn("valid_to", day)
+    kept = current.alias("h").join(new.alias("d"), same, "left_semi")
+    added = new.alias("d").join(current.alias("h"), same, "left_anti")
+    return replace_table(reduce(DataFrame.unionByName, [history.where("valid_to IS NOT NULL"), ended, kept, added]), table)
 
 
 def reconcile_load(delivered: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
@@ -200,8 +265,7 @@ def recover_facts(spark: SparkSession, table: str, clone: str, month: int) -> Da
     remove_partitions(spark, clone, "pickup_month", [month])
     count("rows_after", table)
     count("clone_after", clone)
-    text = F.format_string("%04d-%02d", F.floor(F.col("pickup_month") / 100), F.col("pickup_month") % 100)
-    return (reduce(DataFrame.unionByName, steps).groupBy(text.alias("month"))
+    return (reduce(DataFrame.unionByName, steps).groupBy(_month_name().alias("month"))
             .agg(*(F.sum(F.when(F.col("step") == s, F.col("n")).otherwise(0)).alias(s)
                    for s in ("rows_before", "rows_restored", "rows_cloned", "rows_after", "clone_after"))))
 
@@ -218,6 +282,22 @@ FROM (SELECT strftime(lpep_pickup_datetime, '%Y-%m') AS month, 1 AS d, CAST(Vend
 GROUP BY 1
 """
 
+MONTH_CLOSE_SQL = """
+, raw_rows AS (
+  SELECT VendorID AS v, lpep_pickup_datetime AS t, lpep_dropoff_datetime AS d, PULocationID AS z, DOLocationID AS o, source_file FROM green_trips
+  UNION ALL
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, source_file FROM raw_yellow),
+marked AS (SELECT *, strftime(t, '%Y-%m') AS month, source_file LIKE '%2024-12%' AS here, z IN (SELECT locationid FROM dim) AS placed FROM raw_rows),
+trips AS (SELECT month, bool_or(here) AS merged, bool_or(NOT here) AS known
+          FROM marked WHERE v IS NOT NULL AND placed GROUP BY month, v, t, d, z, o),
+counts AS (SELECT month, count(*) FILTER (merged AND NOT known) AS new_trips, count(*) FILTER (merged AND known) AS known_trips,
+                  count(*) AS facts_after FROM trips GROUP BY 1)
+SELECT month, count(*) AS delivered, count(*) FILTER (v IS NULL) AS no_vendor, count(*) FILTER (v IS NOT NULL AND NOT placed) AS held_back,
+       coalesce(any_value(new_trips), 0) AS new_trips, coalesce(any_value(known_trips), 0) AS known_trips,
+       coalesce(any_value(facts_after), 0) AS facts_after
+FROM marked LEFT JOIN counts USING (month) WHERE here GROUP BY 1
+"""
+
 RECOVERED_FACTS_SQL = """
 SELECT strftime(pickup_datetime, '%Y-%m') AS month, count(*) AS rows_before, count(*) AS rows_restored,
        count(*) AS rows_cloned, count(*) AS rows_after,

@@ -40,6 +40,7 @@ _BY_JOB = {
     "monthly_file_coverage": deliveries.MONTHLY_FILE_COVERAGE_SQL,
     "delivery_drift": deliveries.DELIVERY_DRIFT_SQL,
     "load_reconciliation": operations.LOAD_RECONCILIATION_SQL,
+    "close_month": operations.MONTH_CLOSE_SQL,
     "recover_merged_facts": operations.RECOVERED_FACTS_SQL,
     "yellow_supply_at_green_pickup": fleet.YELLOW_SUPPLY_SQL,
     "overlapping_trips_by_route": fleet.ROUTE_OVERLAPS_SQL,

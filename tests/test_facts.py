@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hackline.functions.keys import KEY_COLUMNS
+from hackline.operators.quality import DataQualityError
 from hackline.plans import jobs, operations, staging
 from hackline.sources import tables
 from tests.helpers import bag
@@ -74,3 +75,33 @@ def test_merging_a_month_leaves_the_files_of_other_months(spark, odd_root):
     assert len({folder for _, folder in files}) == 2
     with pytest.raises(ValueError):  # its rows no longer lie in one directory
         tables.table_location(spark, "core.fct_trips")
+
+
+def test_closing_a_month_again_adds_nothing_and_a_failed_close_changes_nothing(spark, odd_root):
+    first = {r["month"]: r for r in jobs.close_month(spark, odd_root).collect()}
+    here, zones = jobs.month_file_filter(jobs.MERGE_MONTH), jobs.zones_dim(spark, odd_root)
+    delivered, staged = jobs.raw_service_rows(spark, odd_root).where(here), jobs.reported_trips(spark, odd_root).where(here)
+    held = spark.table("core.held_back_trips")
+    assert held.count() == sum(r["held_back"] for r in first.values()) and "source_file" in held.columns
+    again = operations.close_month(jobs.CLOSED_TABLE, "core.held_back_trips", delivered, staged, zones).collect()
+    assert all(r["new_trips"] == 0 and r["facts_after"] == first[r["month"]]["facts_after"] for r in again)
+    before = bag(spark.table(jobs.CLOSED_TABLE).collect())
+    with pytest.raises(DataQualityError):  # a service that the facts do not know
+        operations.close_month(jobs.CLOSED_TABLE, "core.held_back_trips", delivered,
+                               staged.withColumns({"service_type": F.lit("Blue"), "vendor_id": F.lit(9)}), zones)
+    assert bag(spark.table(jobs.CLOSED_TABLE).collect()) == before
+
+
+def test_zone_history_keeps_versions(spark):
+    # Made-up lookups: zone 1 stays, 2 changes, 3 goes and comes back, 4 has no borough.
+    def apply(day, *rows):
+        zones = spark.createDataFrame([(*r, "S") for r in rows], "locationid int, borough string, zone string, service_zone string")
+        return {(r["locationid"], r["zone"], str(r["valid_from"]), str(r["valid_to"]))
+                for r in operations.apply_zone_delivery(spark, "zone_versions", zones, day).collect()}
+
+    apply("2024-01-01", (1, "A", "x"), (2, "A", "y"), (3, "A", "z"), (4, None, "w"))
+    apply("2024-02-01", (1, "A", "x"), (2, "A", "y "), (4, None, "w"))
+    want = {(1, "x", "2024-01-01", "None"), (4, "w", "2024-01-01", "None"), (2, "y", "2024-01-01", "2024-02-01"),
+            (2, "y ", "2024-02-01", "None"), (3, "z", "2024-01-01", "2024-02-01"), (3, "z", "2024-03-01", "None")}
+    for _ in range(2):
+        assert apply("2024-03-01", (1, "A", "x"), (2, "A", "y "), (3, "A", "z"), (4, None, "w")) == want

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from hackline.operators.graphs import connected_components, pagerank
-from hackline.plans import analytics, jobs
+from hackline.plans import analytics, fleet, jobs
 
 
 def _power_iteration(edges: dict, damping: float = 0.85) -> dict:
@@ -106,3 +108,31 @@ def test_forecast_spreads_the_weekdays_trips_over_zones_and_hours(spark, small_r
     wednesdays = sum(d.weekday() == 2 for d in past.d)
     assert abs(got.forecast_trips.sum() - wednesdays / 4) < 1e-6
     assert len(got) == 24 * past.pickup_location_id.nunique()
+
+
+def test_fastest_routes_equal_dijkstra(spark, odd_root, small_root):
+    for root in (odd_root, small_root):
+        legs = {}
+        for r in fleet.zone_legs(jobs.keys(spark, root), jobs.zones_dim(spark, root)).collect():
+            legs.setdefault(r["src"], {})[r["dst"]] = r["cost"]
+        want = {}
+        for start in legs:
+            done, queue = {}, [(0, 0, start)]
+            while queue:
+                seconds, count, zone = heapq.heappop(queue)
+                if zone not in done:
+                    done[zone] = seconds, count
+                    for onward, cost in legs.get(zone, {}).items():
+                        heapq.heappush(queue, (seconds + cost, count + 1, onward))
+            want |= {(start, end): (*best, legs[start].get(end)) for end, best in done.items() if end != start}
+        found = {(r[0], r[1]): tuple(r[2:]) for r in jobs.fastest_zone_routes(spark, root).collect()}
+        assert found == want and found
+
+
+def test_zone_legs_take_the_median_of_real_zones(spark):
+    # Made-up trips in seconds: an even number from 1 to 2, and some that do not count.
+    trips = [(1, 2, s) for s in (50, 10, 40, 20)] + [(2, 1, 7), (1, 1, 9), (1, 3, 9), (3, 1, 9), (1, 9, 9), (2, 1, 0)]
+    keys = (spark.createDataFrame(trips, "pickup_location_id int, dropoff_location_id int, s int")
+            .selectExpr("*", "timestamp_ntz'2024-01-01' AS pickup_datetime", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, s) AS dropoff_datetime"))
+    zones = spark.createDataFrame([(1, "A"), (2, "B"), (3, "Unknown"), (4, None)], "locationid int, borough string")
+    assert {tuple(r) for r in fleet.zone_legs(keys, zones).collect()} == {(1, 2, 20), (2, 1, 7)}
