@@ -2,7 +2,8 @@
 
 Toxic documents and near-duplicates go, benchmark passages and secrets are cut
 out of the texts that stay, and the result is encoded as tokens. Each stage
-reads what the one before it has stored, so a failed run loses one stage at most.
+reads what the one before it has stored, so a lost executor costs no earlier stage.
+Every run starts from the documents and stores its stages in a folder of its own.
 """
 
 from __future__ import annotations
