@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackline.llm import (
-    bpe, decontamination, embedding_dedup, hard_negatives, licenses, neural_lm, secret_scan, sharding, simhash, token_counts,
+    bpe, decontamination, embedding_dedup, licenses, neural_lm, secret_scan, sharding, simhash, token_counts,
     toxicity, url_filter, whitening,
 )
 
@@ -19,8 +19,6 @@ from hackline.llm import (
 SHARD_BYTES = 64 << 20
 #: Tokens that a training sequence holds.
 SEQUENCE_TOKENS = 512
-#: Every row whose id this number divides is an anchor.
-ANCHOR_EVERY = 100
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -123,16 +121,6 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.over_limit(token_counts.count_tokens(table(spark, root, "documents")), SEQUENCE_TOKENS)
 
 
-def contrastive_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding.
-
-    The labels of a seventh of the rows are moved on by one first, so that some close neighbours have another label.
-    """
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = table(spark, root, "embeddings").withColumn("label", moved)
-    return hard_negatives.hard_negatives(vectors, F.col("id") % ANCHOR_EVERY == 0)
-
-
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Each embedding along the leading components of all, with equal variance."""
     vectors = table(spark, root, "embeddings")

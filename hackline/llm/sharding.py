@@ -2,7 +2,8 @@
 
 Every row has a hash, and a shard holds the rows whose hash begins with certain
 bits. Everything starts in one bucket. A bucket over the byte limit splits on
-its next bit, and only that one, so small buckets keep short prefixes. The
+its next bit, and only that one, so small buckets keep short prefixes. Rows whose
+key alone is over the limit are hashed by row. The
 directory comes from a small table of byte counts per cell of hash bits; it
 looks up the shard of each row by those bits.
 """
@@ -19,25 +20,21 @@ HASH_BITS = 64
 SPARE_BITS = 3
 
 
-def assign_shards(df: DataFrame, limit: int, key: str = "doc_id", size: Column | None = None) -> DataFrame:
-    """Adds ``shard`` ('b' and its hash bits) and ``shard_bytes`` to every row.
+def _bits(key: str) -> Column:
+    return F.lpad(F.bin(F.xxhash64(F.col(f"`{key}`"))), HASH_BITS, "0")
 
-    ``size`` gives the bytes of a row, by default those of ``text``; null counts
-    as 0. A shard exceeds ``limit`` only if all its rows have the same key, as
-    equal keys, null ones too, stay together. Columns of the same names are replaced.
-    """
-    size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("bigint")
-    bits = F.lpad(F.bin(F.xxhash64(F.col(f"`{key}`"))), HASH_BITS, "0")
-    sized = df.select(bits.alias("bits"), size.alias("bytes"))
-    total = sized.agg(F.sum("bytes")).first()[0] or 0
-    depth = min(HASH_BITS, math.ceil(math.log2(total / limit)) + SPARE_BITS) if total > limit else 0
-    while True:
-        cells = (sized.groupBy(F.substring("bits", 1, depth).alias("cell"))
-                 .agg(F.sum("bytes").alias("bytes"), (F.min("bits") != F.max("bits")).alias("divisible"))
-                 .checkpoint())
-        if depth == HASH_BITS or cells.where((F.col("bytes") > limit) & F.col("divisible")).isEmpty():
-            break
+
+def _cells(sized: DataFrame, depth: int) -> DataFrame:
+    """Bytes of each cell of ``depth`` hash bits, and whether a further bit could split it."""
+    return (sized.groupBy(F.substring("bits", 1, depth).alias("cell"))
+            .agg(F.sum("bytes").alias("bytes"), (F.min("bits") != F.max("bits")).alias("divisible")).checkpoint())
+
+
+def _assign(df: DataFrame, sized: DataFrame, cells: DataFrame, depth: int, limit: int, key: str, name: str) -> DataFrame:
+    """Adds the shard of every row, splitting only buckets over the limit; ``name`` begins the shards' names."""
+    while depth < HASH_BITS and not cells.where((F.col("bytes") > limit) & F.col("divisible")).isEmpty():
         depth = min(HASH_BITS, depth + SPARE_BITS)
+        cells = _cells(sized, depth)
     buckets = cells.select("cell", "bytes", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(depth)), lambda n: F.substr("cell", F.lit(1), n))).alias("prefix"))
     sums = buckets.groupBy("prefix").agg(F.sum("bytes").alias("shard_bytes"))
@@ -47,11 +44,42 @@ def assign_shards(df: DataFrame, limit: int, key: str = "doc_id", size: Column |
     shards = sums.where(~split & (F.col("prefix") == "")).unionByName(
         sums.where(~split & (F.col("prefix") != "")).join(parents, parent == F.col("parent"), "left_semi"))
     directory = (buckets.select("cell", "prefix").join(shards, "prefix")
-                 .select("cell", F.concat(F.lit("b"), "prefix").alias("shard"), "shard_bytes"))
-    return (df.drop("shard", "shard_bytes").withColumn("_cell", F.substring(bits, 1, depth))
+                 .select("cell", F.concat(F.lit(name), "prefix").alias("shard"), "shard_bytes"))
+    return (df.withColumn("_cell", F.substring(_bits(key), 1, depth))
             .join(directory, F.col("_cell") == F.col("cell")).drop("_cell", "cell"))
 
 
+def assign_shards(df: DataFrame, limit: int, key: str = "doc_id", size: Column | None = None) -> DataFrame:
+    """Adds ``shard`` and ``shard_bytes`` to every row. Only a shard of one row may exceed ``limit``.
+
+    ``size`` gives the bytes of a row, by default those of ``text``; null counts
+    as 0. Rows with equal keys, null ones too, stay together in a shard named 'b' and its hash bits,
+    unless they exceed the limit by themselves. Those are sharded by row instead, under names
+    that begin with 'r'. Columns of the same names are replaced.
+    """
+    df = df.drop("shard", "shard_bytes")
+    size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("bigint")
+
+    def start(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame, int]:
+        sized = rows.select(_bits(by).alias("bits"), size.alias("bytes"))
+        total = sized.agg(F.sum("bytes")).first()[0] or 0
+        depth = min(HASH_BITS, math.ceil(math.log2(total / limit)) + SPARE_BITS) if total > limit else 0
+        return sized, _cells(sized, depth), depth
+
+    sized, cells, depth = start(df, key)
+    crowded = cells.where(F.col("bytes") > limit)
+    if crowded.isEmpty():
+        return _assign(df, sized, cells, depth, limit, key, "b")
+    # There are fewer keys over the limit than shards.
+    large = (sized.join(crowded, F.substring("bits", 1, depth) == F.col("cell"), "left_semi")
+             .groupBy("bits").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > limit).select("bits").checkpoint())
+    kept = df.join(large, _bits(key) == F.col("bits"), "left_anti")
+    # Row numbers differ from run to run, so they are stored before they are used.
+    apart = df.join(large, _bits(key) == F.col("bits"), "left_semi").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    return (_assign(kept, *start(kept, key), limit, key, "b")
+            .unionByName(_assign(apart, *start(apart, "_row"), limit, "_row", "r").drop("_row")))
+
+
 def write_shards(df: DataFrame, path: str, limit: int, key: str = "doc_id", size: Column | None = None) -> None:
     """Write a table as Parquet with one folder, holding one file, for each shard."""
     sharded = assign_shards(df, limit, key, size).drop("shard_bytes")

@@ -100,17 +100,28 @@ def test_shards_fit_and_only_large_buckets_split(spark):
     frame = spark.createDataFrame(rows, "doc_id int, n int").withColumn("shard", F.lit(0))
     found = sharding.assign_shards(frame, 200, size=F.col("n")).collect()
     assert len(found) == len(rows)
-    bytes_, keys = Counter(), {}
+    bytes_ = Counter()
     for r in found:
         bytes_[r["shard"]] += r["n"] or 0
-        keys.setdefault(r["shard"], set()).add(r["doc_id"])
-    assert all(n <= 200 or len(keys[s]) == 1 for s, n in bytes_.items())
+    assert max(bytes_.values()) <= 200
+    assert len({r["shard"] for r in found if r["doc_id"] is None or r["doc_id"] < 500} & {r["shard"] for r in found if r["doc_id"] == 999}) == 0
     assert all(r["shard_bytes"] == bytes_[r["shard"]] for r in found)
     for shard in bytes_:  # the bucket that a shard was split from was too large
         assert len(shard) == 1 or sum(n for s, n in bytes_.items() if s.startswith(shard[:-1])) > 200
     assert {r["shard"] for r in sharding.assign_shards(frame, 10**9, size=F.col("n")).collect()} == {"b"}
 
 
+def test_a_third_of_rows_with_one_key_and_a_giant_row_still_fit(spark):
+    frame = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
+                                     F.when(F.col("id") == 1, 5000).otherwise(10).alias("n"), F.lit("same").alias("text"))
+    found = sharding.assign_shards(frame, 1000, size=F.col("n")).groupBy("shard").agg(
+        F.sum("n").alias("bytes"), F.count("*").alias("rows"), F.max("shard_bytes").alias("said")).collect()
+    assert sum(r["rows"] for r in found) == 3000 and all(r["bytes"] == r["said"] for r in found)
+    assert all(r["bytes"] <= 1000 or r["rows"] == 1 for r in found)
+    assert len(found) < 100
+    assert sharding.assign_shards(frame.limit(0), 1000).count() == 0
+
+
 def test_url_cascade_is_exact_and_the_longest_rule_wins(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "BITS_PER_KEY", 2)  # many mistakes, so that several levels are needed
     urls = [f"https://{'spam-' if k % 3 == 0 else ''}h{k}.example.net/p" for k in range(300)]
