@@ -68,15 +68,13 @@ def heavy_hitters(df: DataFrame, cols: list[str], threshold: float, slack: float
     return counted.where(F.col("trips") >= F.lit(threshold * total))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept with probability ``fraction``, by a hash of the seed and its values.
+def draw_stored_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of stored Parquet files kept with probability ``fraction``, without a shuffle.
 
-    The same seed and rows give the same sample, however the rows are stored or
-    split. Equal rows are numbered first, so that each has a draw of its own.
+    ``df`` reads the files directly. A row is drawn by a hash of the seed, its file's name
+    and size, and its place in the file. So equal rows have draws of their own, and the same
+    seed and files give the same sample, however Spark splits the files.
     """
-    columns = [F.col(f"`{c}`") for c in df.columns]
     million = 1_000_000
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    drawn = F.filter(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")), lambda k: F.pmod(
-        F.xxhash64(F.lit(seed), k, *columns), F.lit(million)) < int(fraction * million))
-    return counted.withColumn("_draw", F.explode(drawn)).select(*columns)
+    place = [F.col(f"_metadata.{c}") for c in ("file_name", "file_size", "row_index")]
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(million)) < int(fraction * million))

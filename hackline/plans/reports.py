@@ -173,9 +173,10 @@ def borough_flow_matrix(keys: DataFrame, dim: DataFrame) -> DataFrame:
     side = lookup_side(dim.select("locationid", "borough"))
     pu = side.select(F.col("locationid").alias("_pu"), F.col("borough").alias("pickup_borough"))
     do = side.select(F.col("locationid").alias("_do"), F.col("borough").alias("dropoff_borough"))
-    return (keys.join(pu, keys["pickup_location_id"] == pu["_pu"])
-            .join(do, keys["dropoff_location_id"] == do["_do"])
-            .groupBy("pickup_borough", "dropoff_borough").agg(_rows().alias("trips")))
+    flows = keys.groupBy("pickup_location_id", "dropoff_location_id").agg(_rows().alias("n"))
+    return (flows.join(pu, flows["pickup_location_id"] == pu["_pu"])
+            .join(do, flows["dropoff_location_id"] == do["_do"])
+            .groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").alias("trips")))
 
 
 def fare_per_mile_by_zone(trips: DataFrame) -> DataFrame:
@@ -186,8 +187,9 @@ def fare_per_mile_by_zone(trips: DataFrame) -> DataFrame:
 
 def service_zone_mix(keys: DataFrame, dim: DataFrame) -> DataFrame:
     side = lookup_side(dim.select("locationid", "service_zone"))
-    return (keys.join(side, keys["pickup_location_id"] == side["locationid"])
-            .groupBy("service_zone").agg(_rows().alias("trips")))
+    pickups = keys.groupBy("pickup_location_id").agg(_rows().alias("n"))
+    return (pickups.join(side, pickups["pickup_location_id"] == side["locationid"])
+            .groupBy("service_zone").agg(F.sum("n").alias("trips")))
 
 
 def fare_zscore_outliers(trips: DataFrame, threshold: float = 4.0) -> DataFrame:

@@ -68,6 +68,7 @@ def test_heavy_hitters_on_built_rows(spark):
 
 def test_sample_is_repeatable_and_within_bounds(spark, mid_root):
     a = analytics.stratified_trip_sample(spark, mid_root)
+    assert "Exchange" not in a._jdf.queryExecution().executedPlan().toString()
     b = analytics.stratified_trip_sample(spark, mid_root)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     trips = jobs.unioned(spark, mid_root)
