@@ -8,10 +8,11 @@ passes with other planes find what one pass separates. How many passes it takes
 the number of vectors, the window and the threshold.
 
 In a dense group the bits hardly narrow down a vector's neighbours, and the
-passes can miss its few links. So tiles of vectors that lie near each other are
-compared afterwards, unless they are surely too far apart or in one large group
-already. That makes the groups exact. Where vectors do not cluster, it compares
-all pairs of a label.
+passes can miss its few links. It shows in the sorted order: even the vector at the
+far end of the window still shares many bits. Such vectors are compared afterwards
+with each other, tile by tile, unless tiles are surely too far apart or in one large
+group already. Vectors that do not cluster are left out of that, so the work does
+not grow with all their pairs.
 
 Links are counted last within each connected group, cut into tiles. A
 tile has a centre and a radius, and two tiles whose members must all be linked,
@@ -37,6 +38,8 @@ HASH_BITS = 60
 WINDOW = 64
 #: The chance that all passes together miss a pair right at the threshold.
 MISSED = 0.02
+#: A vector whose own chance to miss a partner is above this, well over the planned one, is compared exactly.
+MISSED_LOCALLY = 0.03
 #: Vectors to a sorted partition, and about how many to a tile.
 PARTITION_ROWS = 50_000
 TILE_ROWS = 512
@@ -80,8 +83,17 @@ def _hashed(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInArrow(run, f"turn int, hash bigint, id {id_type}, class string, vector {vector_type}")
 
 
-def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs ``a, b`` of ids that connect what the passes link; ``vectors``: id, class, vector."""
+def _shared_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading bits of two hashes agree."""
+    return HASH_BITS - np.frexp((a ^ b).astype(float))[1]
+
+
+def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """What the passes find among ``vectors`` (id, class, vector).
+
+    Pairs ``a, b`` of ids that connect all linked vectors, and the ``id`` of those in
+    regions so dense that the passes may have missed a link.
+    """
     largest = vectors.groupBy("class").count().agg(F.max("count"), F.sum("count")).first()
     agree = 1 - math.acos(threshold) / math.pi
     together = agree ** max(1.0, math.log2(max(2, largest[0] or 0) / WINDOW))
@@ -94,8 +106,14 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             table = pa.Table.from_batches([batch] if carried is None else [carried, batch]).combine_chunks()
             place = np.unique(np.stack([table["turn"].to_numpy().astype(str), table["class"].to_numpy().astype(str)]),
                               axis=1, return_inverse=True)[1].ravel()
-            later, earlier = [], []
+            later, earlier, sides, chances = [], [], [], []
+            hashes, fresh = table["hash"].to_numpy(), table.num_rows - batch.num_rows
             for start, stop in _runs(place):
+                # A partner that shares more bits than the far end of the window does lies within it.
+                far = np.arange(max(start + WINDOW, fresh), stop)
+                missed = np.log1p(-agree ** np.minimum(HASH_BITS, _shared_bits(hashes[far], hashes[far - WINDOW]) + 1))
+                sides += [far, far - WINDOW]
+                chances += [missed, missed]
                 units = _units(table["vector"].slice(start, stop - start))
                 for at in range(0, len(units), WINDOW):
                     low = max(0, at - WINDOW)
@@ -106,14 +124,20 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                     earlier.append(b[before] + low + start)
             label = local_components(table.num_rows, np.concatenate(later), np.concatenate(earlier))
             linked = np.flatnonzero(label != np.arange(len(label)))
-            yield pa.RecordBatch.from_arrays([table["id"].combine_chunks().take(pa.array(linked)),
-                                              table["id"].combine_chunks().take(pa.array(label[linked]))], ["a", "b"])
+            ids, sides = table["id"].combine_chunks(), np.concatenate(sides)
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(np.concatenate([linked, sides]))),
+                 pa.concat_arrays([ids.take(pa.array(label[linked])), pa.nulls(len(sides), ids.type)]),
+                 pa.concat_arrays([pa.nulls(len(linked), pa.float64()), pa.array(np.concatenate(chances))])], ["a", "b", "missed"])
             carried = table.slice(max(0, table.num_rows - WINDOW)).to_batches()[0]
 
     id_type = vectors.schema["id"].dataType.simpleString()
     order = ["turn", "class", "hash", "id"]
-    return (_hashed(vectors, passes).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .mapInArrow(compare, f"a {id_type}, b {id_type}"))
+    found = (_hashed(vectors, passes).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+             .mapInArrow(compare, f"a {id_type}, b {id_type}, missed double").checkpoint())
+    dense = (found.where("missed is not null").groupBy(F.col("a").alias("id"))
+             .agg((F.avg("missed") * passes).alias("missed")).where(F.col("missed") > math.log(MISSED_LOCALLY)).select("id"))
+    return found.where("missed is null").select("a", "b"), dense
 
 
 def _tile_pairs(members: DataFrame, group: str) -> DataFrame:
@@ -220,7 +244,7 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, key: str = "vec_id",
-                    vector: str = "embedding", label: str = "label") -> DataFrame:
+                    vector: str = "embedding", label: str = "label", exact: bool = False) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Vectors link if their labels are equal and not null and their cosine
@@ -228,6 +252,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, key: str =
     lengths and rows without a key link with nothing. ``component_id`` is the
     smallest key that a vector reaches, and ``kept`` marks it. Where rows repeat
     a key, the greatest of their label and vector counts, and all get its result.
+
+    A pair right at the threshold is missed with a chance of a few percent, a closer one more
+    rarely. ``exact`` misses none, but compares all pairs of a label where vectors do not cluster.
     """
     rows = vectors.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").alias("label"),
                           F.col(f"`{vector}`").alias("vector"))
@@ -235,8 +262,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, key: str =
     usable = (rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & sound)
               .groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
               .select("id", F.concat_ws(":", F.size("row.vector"), "row.label").alias("class"), "row.vector").checkpoint())
-    groups = component_labels(near_links(usable, threshold)).withColumnRenamed("node", "id").checkpoint()
-    missed = missed_links(usable, groups, threshold).checkpoint()
+    links, dense = near_links(usable, threshold)
+    groups = component_labels(links).withColumnRenamed("node", "id").checkpoint()
+    missed = missed_links(usable if exact else usable.join(dense, "id"), groups, threshold).checkpoint()
     if not missed.isEmpty():
         groups = component_labels(groups.toDF("a", "b").unionByName(missed)).withColumnRenamed("node", "id").checkpoint()
     counts = count_links(groups.join(usable, "id").select("id", "component", "vector"), threshold)

@@ -1,7 +1,7 @@
 """Corpus reports: each function applies one operator to a whole table of a data root.
 
-They take ``(spark, root)``, read ``documents``, ``benchmark``, ``labels``,
-``embeddings`` or ``pages`` as Parquet under ``root``, and return one row per
+They take ``(spark, root)``, read ``documents``, ``benchmark``, ``labels``
+or ``embeddings`` as Parquet under ``root``, and return one row per
 row of the table, with digests in place of long results.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hackline.llm import (
     bpe, decontamination, embedding_dedup, licenses, neural_lm, secret_scan, sharding, simhash, token_counts,
-    toxicity, url_filter, whitening,
+    toxicity, whitening,
 )
 
 #: Bytes of text in a training shard.
@@ -95,11 +95,6 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
                         F.array_join("labels", ",").alias("labels"), "score")
 
 
-def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page may be crawled, by its URL."""
-    return url_filter.judge_urls(table(spark, root, "pages"))
-
-
 def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of credentials in each document."""
     found = secret_scan.find_secrets(table(spark, root, "documents"))

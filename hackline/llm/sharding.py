@@ -80,6 +80,21 @@ def assign_shards(df: DataFrame, limit: int, key: str = "doc_id", size: Column |
             .unionByName(_assign(apart, *start(apart, "_row"), limit, "_row", "r").drop("_row")))
 
 
+def shard_loads(shards: DataFrame, numbers: DataFrame, text: str = "text") -> DataFrame:
+    """Documents and bytes of text of every shard, to see whether shards load evenly.
+
+    ``shards`` has a column ``shard``, as stored tables of shards do, and ``numbers`` names all
+    shards there should be in a column of that name, so that empty ones count. ``relative_load`` is
+    a shard's bytes over the mean of all: 1 for an even load, null if no shard holds any text.
+    """
+    held = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("documents"),
+                                       F.sum(F.octet_length(F.col(f"`{text}`")).cast("bigint")).alias("bytes"))
+    loads = numbers.join(held, "shard", "left").select(
+        "shard", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("documents", "bytes"))).checkpoint()
+    mean = loads.agg(F.avg("bytes")).first()[0] or None
+    return loads.withColumn("relative_load", F.col("bytes") / F.lit(mean).cast("double"))
+
+
 def write_shards(df: DataFrame, path: str, limit: int, key: str = "doc_id", size: Column | None = None) -> None:
     """Write a table as Parquet with one folder, holding one file, for each shard."""
     sharded = assign_shards(df, limit, key, size).drop("shard_bytes")

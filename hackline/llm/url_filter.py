@@ -24,8 +24,6 @@ RULES = [
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
-#: Parts of a host name that put it on the block list.
-BLOCKED_NAMES = ["ads", "adult", "bets", "casino", "pills", "porn", "spam", "warez"]
 
 BITS_PER_KEY = 10
 HASHES = 7
@@ -92,13 +90,13 @@ def in_cascade(df: DataFrame, levels: Sequence[tuple[np.ndarray, int]]) -> Colum
     return answer
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
-               blocked_names: Sequence[str] = BLOCKED_NAMES, keep: Sequence[str] = ("page_id",),
-               url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
+               keep: Sequence[str] = ("page_id",), url: str = "url") -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` ('allow' or 'block') to every page.
 
-    Where no rule fits, ``rule`` is null and a page is blocked if its host is
-    listed: hosts with a part, between dots or hyphens, among ``blocked_names``.
+    Where no rule fits, ``rule`` is null and a page is blocked if its host is in ``blocked``,
+    a block list of any length with a column ``host``. Its names count whatever their case
+    and however often they occur; nulls and hosts without pages change nothing.
     """
     host, path = split_url(F.col(f"`{url}`"))
     kept = [c for c in keep if c.lower() not in ("host", "path", "rule", "verdict", "key")]
@@ -109,13 +107,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
         fits = ((F.col("host") == name) | F.col("host").endswith(f".{name}")) & F.col("path").startswith(slash + start)
         rule, verdict = F.when(fits, F.lit(text)).otherwise(rule), F.when(fits, F.lit(kind)).otherwise(verdict)
     parsed = parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), F.col("host").alias("key"))
-    listed = F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, blocked_names)))
-    universe = parsed.select("key").distinct().withColumn("listed", listed).checkpoint()
+    listed = blocked.select(F.lower("host").alias("key"), F.lit(True).alias("listed")).distinct()
+    universe = (parsed.select("key").distinct().join(listed, "key", "left")
+                .select("key", F.coalesce("listed", F.lit(False)).alias("listed")).checkpoint())
     if universe.where("listed").count() * BITS_PER_KEY <= 8 * FILTER_BYTES:
-        blocked = in_cascade(parsed, build_cascade(universe))
+        found = in_cascade(parsed, build_cascade(universe))
     else:
         parsed = parsed.join(universe, "key")
-        blocked = F.col("listed")
-    method = F.when(blocked, F.lit("block")).otherwise(F.lit("allow"))
+        found = F.col("listed")
+    method = F.when(found, F.lit("block")).otherwise(F.lit("allow"))
     return parsed.select(*(F.col(f"`{c}`") for c in kept), "host", "path", "rule",
                          F.coalesce("verdict", method).alias("verdict"))

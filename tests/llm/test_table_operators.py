@@ -122,12 +122,24 @@ def test_a_third_of_rows_with_one_key_and_a_giant_row_still_fit(spark):
     assert sharding.assign_shards(frame.limit(0), 1000).count() == 0
 
 
+def test_shard_loads_count_empty_shards_and_null_texts(spark):
+    numbers = spark.range(4).select(F.col("id").cast("int").alias("shard"))
+    rows = spark.createDataFrame([(0, "aé"), (0, None), (2, "x" * 9), (2, "")], "shard int, text string")
+    found = {r["shard"]: tuple(r)[1:] for r in sharding.shard_loads(rows, numbers).collect()}
+    assert found == {0: (2, 3, 1.0), 1: (0, 0, 0.0), 2: (2, 9, 3.0), 3: (0, 0, 0.0)}
+    assert [tuple(r)[1:] for r in sharding.shard_loads(rows.limit(0), numbers.limit(1)).collect()] == [(0, 0, None)]
+
+
 def test_url_cascade_is_exact_and_the_longest_rule_wins(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "BITS_PER_KEY", 2)  # many mistakes, so that several levels are needed
     urls = [f"https://{'spam-' if k % 3 == 0 else ''}h{k}.example.net/p" for k in range(300)]
     urls += ["http://A.example.ORG/es/1?x", "http://example.org/en/12", "http://badexample.org/es/", "example.org/es/", None, "http://x.com?q=/de/"]
     frame = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
-    found = {r["page_id"]: r for r in url_filter.judge_urls(frame).collect()}
+    listed = [f"Spam-h{k}.example.net" for k in range(0, 300, 3)] + ["unseen.example.net", None, "spam-h0.example.net", "example.org"]
+    blocked = spark.createDataFrame([(host,) for host in listed], "host string")
+    found = {r["page_id"]: r for r in url_filter.judge_urls(frame, blocked).collect()}
+    assert len(found) == len(urls) and url_filter.judge_urls(frame.limit(0), blocked).count() == 0
+    assert {r["verdict"] for r in url_filter.judge_urls(frame.limit(300), blocked.limit(0)).collect()} == {"allow"}
     assert all(found[k]["verdict"] == ("block" if k % 3 == 0 else "allow") for k in range(300))
     assert [found[k]["rule"] for k in range(300, 306)] == ["example.org/es/", "example.org/en/1", "org/", None, None, None]
     assert (found[300]["host"], found[300]["path"], found[303]["host"], found[305]["path"]) == ("a.example.org", "/es/1", "", "")
