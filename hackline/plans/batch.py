@@ -55,8 +55,11 @@ def least_frequent_zone(month: DataFrame, zones: DataFrame, k: int = 1) -> DataF
 
 
 def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> DataFrame:
-    """Spread rows evenly over ``n`` Parquet files, replacing the folder; returns them read back."""
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    """Spread rows evenly over ``n`` Parquet files in a new folder; returns them read back.
+
+    A folder that exists is an error, so that no files of others are replaced.
+    """
+    df.repartition(n).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -89,14 +89,22 @@ def new_data_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{db}.db/{table}/{uuid.uuid4().hex}"
 
 
-def _is_view(spark: SparkSession, name: str) -> bool:
+def _kind(spark: SparkSession, name: str) -> str | None:
     db, table = _split(name)
-    return table_exists(spark, name) and spark.catalog.getTable(f"`{db}`.`{table}`").tableType == "VIEW"
+    return spark.catalog.getTable(f"`{db}`.`{table}`").tableType if table_exists(spark, name) else None
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return _kind(spark, name) == "VIEW"
 
 
 def _drop_entry(spark: SparkSession, name: str) -> None:
+    """Remove a catalog entry whose files stay. Spark would delete those of a managed table, so it is refused."""
     db, table = _split(name)
-    spark.sql(f"DROP {'VIEW' if _is_view(spark, name) else 'TABLE'} IF EXISTS `{db}`.`{table}`")
+    kind = _kind(spark, name)
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its rows")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS `{db}`.`{table}`")
 
 
 # -- versions ------------------------------------------------------------------
@@ -230,8 +238,7 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> str |
             return None
         raise ValueError(f"table {name} does not exist")
     version = table_version(spark, name)
-    db, table = _split(name)
-    spark.sql(f"DROP TABLE `{db}`.`{table}`")
+    _drop_entry(spark, name)
     return version
 
 

@@ -83,6 +83,15 @@ def test_clone_refuses_rows_and_source_keeps_its_own(spark):
     assert spark.table("clone_source").count() == 5 and spark.table("clone_copy").count() == 2
 
 
+def test_a_managed_table_is_never_dropped(spark):
+    spark.range(3).write.saveAsTable("default.managed_by_others")
+    for change in (lambda: drop_table(spark, "managed_by_others"),
+                   lambda: replace_table(spark.range(1), "managed_by_others")):
+        with pytest.raises(ValueError):
+            change()
+    assert spark.table("default.managed_by_others").count() == 3
+
+
 def test_a_table_with_replaced_partitions_is_dropped_restored_and_cloned(spark):
     rows = spark.range(12).select("id", F.when(F.col("id") < 10, F.col("id") % 5).cast("int").alias("part"))
     replace_table(rows, "parted", ["part"])
