@@ -37,7 +37,7 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def _pieces(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+def pieces(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes each; a longer text has a range of its own."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
@@ -64,7 +64,7 @@ def map_texts(docs: DataFrame, outputs: str, compute: Callable[[list[str]], Sequ
         shape = to_arrow_schema(schema)
         types = shape.types[len(kept):]
         for batch in batches:
-            for start, stop in _pieces(batch.column(at), piece_bytes):
+            for start, stop in pieces(batch.column(at), piece_bytes):
                 part = batch.slice(start, stop - start)
                 found = compute([t or "" for t in part.column(at).to_pylist()])
                 made = [v.cast(t) if isinstance(v, pa.Array) else pa.array(v, t)

@@ -166,6 +166,28 @@ def test_language_model_counts_and_held_out_gain(spark, block_bytes):
     assert score > base
 
 
+def test_language_model_of_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id int, text string")
+    assert neural_lm.score_documents(docs.limit(0), F.lit(True)).count() == 0
+    for r in neural_lm.score_documents(docs, F.lit(None).cast("boolean")).collect():  # nothing to learn from
+        assert (r["n_known"], r["train_tokens"], r["base_score"]) == (0, 0, 0) and math.isfinite(r["score"])
+
+
+def test_probabilities_of_all_outcomes_add_up_to_one():
+    random = np.random.default_rng(3)
+    words, endings, counts = np.arange(50) * 7, random.integers(0, 999, 50), random.integers(1, 90, 50)
+    rare = random.integers(0, 30, 6)
+    totals = np.bincount(endings % 6, counts, 6).astype(int) + rare
+    outcomes = neural_lm.Outcomes(words, endings, counts, totals, np.bincount(endings % 6, minlength=6) + rare)
+    model, members = neural_lm.LogBilinear(outcomes), np.arange(6, 62)
+    assert outcomes.counts[6:].sum() == totals.sum() and len(outcomes.share) == 62
+    contexts = random.choice(members, (5000, neural_lm.CONTEXT))
+    model.train(contexts, contexts[:, 0], random)  # each word repeats the one before it
+    for before in (7, 30, 61):
+        chance = np.exp(model.log_probabilities(np.full((56, neural_lm.CONTEXT), before), members))
+        assert chance.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_root, odd_root):
     docs = spark.read.parquet(os.path.join(odd_root, "documents.parquet")).withColumn("toxicity", F.lit("mine")).withColumn("ids", F.lit(1))
     for name, stage in corpus_pipeline.STAGES[:-1]:
