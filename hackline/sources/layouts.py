@@ -20,8 +20,8 @@ from pyspark.sql.types import NumericType
 from hackline.functions.time import epoch_seconds
 from hackline.sources.tables import replace_table
 
-#: Without a number from the caller, a layout has a file for so many rows, and this many at least.
-FILE_ROWS, LEAST_FILES = 4_000_000, 16
+#: Without a number from the caller, a layout has a file for so many rows, and this many at least. One task sorts the rows of a file.
+FILE_ROWS, LEAST_FILES = 1_000_000, 16
 #: A layout on several columns has at least about so many files, as each skips only a part of them.
 LEAST_CELLS = 256
 
@@ -51,12 +51,13 @@ def write_clustered(df: DataFrame, name: str, ts_col: str, date_col: str,
 
     ``date_col`` (the calendar date of ``ts_col``) is added and used as the
     folder partition. ``repartitionByRange`` samples the timestamp to cut
-    ranges of even size, so a hot hour does not make one huge file.
+    ranges of even size, so a hot hour does not make one huge file. Sorting by the
+    date first changes no order, but spares the write a second sort by folder.
     """
     clustered = (df.withColumn(date_col, F.to_date(F.col(ts_col)))
                  .repartitionByRange(_file_count(df, files), F.col(ts_col))
-                 .sortWithinPartitions(ts_col))
-    return replace_table(clustered, name, partition_by=[date_col])
+                 .sortWithinPartitions(date_col, ts_col))
+    return replace_table(clustered, name, partition_by=[date_col], in_order=True)
 
 
 def _place(column: Column, cuts: list, first: int = 0) -> Column:

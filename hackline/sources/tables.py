@@ -33,6 +33,8 @@ _LOG = logging.getLogger(__name__)
 #: How the name of a record of partition folders ends, and the table property that names a version.
 _RECORD = ".partitions"
 _VERSION = "hackline.version"
+#: A task writes the files of so many partitions side by side. Only rows of further partitions are sorted first.
+OPEN_PARTITIONS = 16
 #: The folder name of rows without a partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -174,19 +176,31 @@ def _register_clone(spark: SparkSession, name: str, version: str) -> None:
 
 # -- writing -------------------------------------------------------------------
 
-def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None, file_rows: int = 0) -> None:
-    """Store ``df`` in a new directory; ``file_rows`` bounds the rows of a file."""
+def write_data_dir(df: DataFrame, location: str, partition_by: list[str] | None = None, file_rows: int = 0,
+                   in_order: bool = False) -> None:
+    """Store ``df`` in a new directory; ``file_rows`` bounds the rows of a file.
+
+    Rows go straight to the files of their partitions, so that no task holds its rows to sort them.
+    ``in_order`` says that each task's rows are sorted by partition already; one file is open at a time then.
+    """
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-
-
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, file_rows: int = 0) -> DataFrame:
-    """Create or replace table ``name`` from ``df``; returns the stored table."""
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_PARTITIONS if partition_by and not in_order else 0)
+    try:
+        writer.parquet(location)
+    finally:
+        conf.set(name, before)
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, file_rows: int = 0,
+                  in_order: bool = False) -> DataFrame:
+    """Create or replace table ``name`` from ``df``, as ``write_data_dir`` stores it; returns the stored table."""
     spark = df.sparkSession
     location = new_data_dir(spark, name)
-    write_data_dir(df, location, partition_by, file_rows)
+    write_data_dir(df, location, partition_by, file_rows, in_order)
     register_table(spark, name, location)
     return spark.table(name)
 

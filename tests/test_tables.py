@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hackline.plans import jobs, yearly
+from hackline.sources import layouts
 from hackline.sources.tables import (
     clone_table, drop_table, publish_audited, remove_partitions, replace_table, restore_table, show_partitions,
-    table_location, table_version, write_partitions,
+    table_location, table_version, write_data_dir, write_partitions,
 )
 from tests.helpers import bag
 
@@ -37,6 +39,36 @@ def test_rejected_load_leaves_the_published_table(spark, small_root):
     assert second.profile["total_rows"] == 5 and len(second.preview) == 3
 
 
+def sorts_of_write(spark, write) -> int:
+    """How many sorts the plan of the write that ``write`` runs has."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    bus = spark._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    before = store.executionsCount()
+    write()
+    bus.waitUntilEmpty()
+    found = store.executionsList(before, 100)
+    plans = [found.apply(k).physicalPlanDescription() for k in range(found.size())]
+    plan = next(p for p in plans if "WriteFiles" in p)
+    # An adapted plan is listed as it was first and as it ran.
+    sorts, writes = (len(re.findall(rf"^\(\d+\) {node}", plan, re.M)) for node in ("Sort", "WriteFiles"))
+    return sorts // writes
+
+
+def test_partitioned_writes_do_not_sort_again(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS part", "timestamp_ntz '2024-03-01' + make_interval(0, 0, 0, 0, id) AS at")
+    assert sorts_of_write(spark, lambda: write_data_dir(rows, str(tmp_path / "parts"), ["part"])) == 0
+    assert spark.read.parquet(str(tmp_path / "parts")).groupBy("part").count().count() == 3
+    assert sorts_of_write(spark, lambda: layouts.write_clustered(rows, "by_day", "at", "day", files=4)) == 1
+    for file in glob.glob(table_location(spark, "by_day").removeprefix("file:") + "/*/*.parquet"):
+        ids = [r["id"] for r in spark.read.parquet(file).collect()]
+        assert ids == sorted(ids)
+
+
+def test_a_layout_has_a_file_for_a_million_rows(spark):
+    assert layouts._file_count(spark.range(40_000_000), None) == 40
+
+
 def test_clustered_layout_reads_fewer_rows(spark, small_root):
     answer = jobs.compare_layouts(spark, small_root)
     by_layout = {}
