@@ -81,6 +81,15 @@ def with_pickup_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("pickup_month", F.coalesce(month, F.lit(0)))
 
 
+def store_facts_by_month(trips: DataFrame, table: str) -> DataFrame:
+    """Store the fact table of unioned staged trips, partitioned by pickup month.
+
+    Rows get their ``trip_id`` once they are dealt by month, as its text would be the largest part of what is moved.
+    """
+    dealt = with_pickup_month(staging.kept_trips(trips)).hint("rebalance", F.col("pickup_month"))
+    return replace_table(with_pickup_month(staging.with_trip_id(dealt)), table, ["pickup_month"])
+
+
 def _month_name() -> Column:
     """'yyyy-MM' of ``pickup_month``."""
     return F.format_string("%04d-%02d", F.floor(F.col("pickup_month") / 100), F.col("pickup_month") % 100)

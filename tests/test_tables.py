@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hackline.plans import jobs, yearly
+from hackline.plans import jobs, operations, staging, yearly
 from hackline.sources import layouts
 from hackline.sources.tables import (
     clone_table, drop_table, publish_audited, remove_partitions, replace_table, restore_table, show_partitions,
@@ -69,6 +69,13 @@ def test_a_layout_has_a_file_for_a_million_rows(spark):
     assert layouts._file_count(spark.range(40_000_000), None) == 40
 
 
+def test_facts_are_stored_by_month(spark, small_root):
+    trips = jobs.unioned(spark, small_root)
+    stored = operations.store_facts_by_month(trips, "facts_by_month")
+    assert bag(stored.drop("pickup_month").collect()) == bag(staging.trip_facts(trips).collect())
+    assert stored.where("pickup_month != year(pickup_datetime) * 100 + month(pickup_datetime)").count() == 0
+
+
 def test_clustered_layout_reads_fewer_rows(spark, small_root):
     answer = jobs.compare_layouts(spark, small_root)
     by_layout = {}
