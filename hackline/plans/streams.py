@@ -89,7 +89,7 @@ def pair_service_reports(spark: SparkSession, root: str) -> DataFrame:
     # Everything new at once: the inputs hold several months each, and no format may run ahead of another.
     green, yellow = (stage(landed.landed_files(spark, root, LANDED_FORMATS[s], coerce_times(s), batch_bytes=None), keep=("source_file",))
                      for s, stage in (("green", staging.stage_green), ("yellow", staging.stage_yellow)))
-    return landed.append_to_folder(landed.paired_reports(green, yellow, KEY_COLUMNS), out, ckpt, large_state=True)
+    return landed.append_to_folder(landed.paired_reports(green, yellow, KEY_COLUMNS), out, ckpt, large_state=True, closing_batch=False)
 
 
 def _landed_rule_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -52,18 +52,18 @@ def landed_files(spark: SparkSession, landing: str, formats: list[tuple[str, str
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, spark: SparkSession | None = None) -> None:
-    """Process what has landed. With ``spark`` given, a new query keeps its state in RocksDB and not in the heap."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark and spark.conf.get(name)
-    if spark:
-        spark.conf.set(name, ROCKSDB)
+def _run(writer, spark: SparkSession, settings: dict[str, str] | None = None) -> None:
+    """Process what has landed, with ``settings`` of the session for this query only."""
+    settings = settings or {}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        if spark:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if query.exception() is not None:
         raise query.exception()
 
@@ -79,7 +79,7 @@ def running_totals(totals: DataFrame, out_dir: str, checkpoint: str) -> DataFram
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint))
+         .option("checkpointLocation", checkpoint), totals.sparkSession)
     return newest_totals(totals.sparkSession, out_dir)
 
 
@@ -90,13 +90,19 @@ def newest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.where(F.col("batch") == newest).drop("batch")
 
 
-def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str, large_state: bool = False) -> DataFrame:
+def append_to_folder(stream: DataFrame, out_dir: str, checkpoint: str, large_state: bool = False,
+                     closing_batch: bool = True) -> DataFrame:
     """Append a stream to Parquet files in ``out_dir`` exactly once; returns what is stored.
 
     ``large_state`` keeps the state on the executors' disks, for state that grows with the data.
+    After the last new file, a batch without rows emits what the watermark has closed and clears the state.
+    Where that emits nothing, as for inner joins, without ``closing_batch`` the state is cleared when new files come.
     """
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB} if large_state else {}
+    if not closing_batch:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     _run(stream.writeStream.outputMode("append").format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint), stream.sparkSession if large_state else None)
+         .option("path", out_dir).option("checkpointLocation", checkpoint), stream.sparkSession, settings)
     return stream.sparkSession.read.parquet(out_dir)
 
 

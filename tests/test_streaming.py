@@ -96,3 +96,26 @@ def test_windows_lose_only_pickups_dated_after_their_file(spark, small_root):
              .where("VendorID is not null").select(F.col(jobs.TIME_COLUMNS[s][0]).alias("t")) for s in ("green", "yellow")]
     want = dated[0].union(dated[1]).where(F.col("t") < F.lit(closed)).count()
     assert got.agg(F.sum("trips")).first()[0] == want > 0.95 * jobs.unioned(spark, small_root).count()
+
+
+def test_paired_reports_take_one_batch_for_what_has_landed(spark, tmp_path):
+    def landed_reports(name):
+        return spark.readStream.schema("trip int, source_file string, total_amount double").parquet(str(tmp_path / name))
+
+    def land(name, trips, month):
+        (spark.createDataFrame([(t, f"{name}_tripdata_2024-{month:02d}.parquet", 1.0) for t in trips],
+                               "trip int, source_file string, total_amount double")
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / name)))
+
+    def run():
+        pairs = landed.paired_reports(landed_reports("green"), landed_reports("yellow"), ["trip"])
+        stored = landed.append_to_folder(pairs, str(tmp_path / "out"), str(tmp_path / "state"), closing_batch=False)
+        batches = [f for f in os.listdir(tmp_path / "state" / "offsets") if f.isdigit()]
+        return sorted(r["trip"] for r in stored.collect()), len(batches)
+
+    land("green", [1, 2, 3], 1)
+    land("yellow", [1, 4], 1)
+    assert run() == ([1], 1)
+    land("green", [4, 5], 2)
+    land("yellow", [2, 5], 2)
+    assert run() == ([1, 2, 4, 5], 2)
