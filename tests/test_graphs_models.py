@@ -99,6 +99,10 @@ def test_kmeans_profiles_cover_every_trip(spark, small_root):
     assert profiles.agg(F.sum("trips")).first()[0] == jobs.unioned(spark, small_root).count()
 
 
+def test_duration_model_deduplicates_trips_once(spark, small_root):
+    assert not any(small_root in file for file in analytics.trip_duration_model(spark, small_root).inputFiles())
+
+
 def test_forecast_spreads_the_weekdays_trips_over_zones_and_hours(spark, small_root):
     import datetime
     keys = jobs.keys(spark, small_root)
