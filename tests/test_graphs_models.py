@@ -7,6 +7,7 @@ import heapq
 import numpy as np
 from pyspark.sql import functions as F
 
+from hackline.operators import models
 from hackline.operators.graphs import connected_components, pagerank
 from hackline.plans import analytics, fleet, jobs
 
@@ -99,6 +100,13 @@ def test_kmeans_profiles_cover_every_trip(spark, small_root):
     assert profiles.agg(F.sum("trips")).first()[0] == jobs.unioned(spark, small_root).count()
 
 
+def test_kmeans_finds_the_same_groups_when_rows_are_dealt_out(spark):
+    rows = spark.range(3000).select((F.col("id") % 3 * 100 + F.rand(1)).alias("x"), F.rand(2).alias("y"))
+    for task_rows in (5000, 500):
+        found = models.kmeans_profiles(rows, ["x"], k=3, task_rows=task_rows).orderBy("avg_x").collect()
+        assert [(r["trips"], round(r["avg_x"], -1)) for r in found] == [(1000, 0), (1000, 100), (1000, 200)]
+
+
 def test_duration_model_deduplicates_trips_once(spark, small_root):
     assert not any(small_root in file for file in analytics.trip_duration_model(spark, small_root).inputFiles())
 
