@@ -4,13 +4,14 @@ whole service folder, and landed files loaded once each."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hackline.plans import jobs
+from hackline.plans import deliveries, jobs
 from hackline.plans.inputs import YELLOW_TIMESTAMP_FORMAT, coerce_times
 from hackline.sources.files import scan_months, scan_service
 from hackline.streaming.landed import load_new_files
@@ -86,3 +87,16 @@ def test_load_new_files_takes_each_file_once(spark, small_root):
     stored = load_new_files(spark, src, dst, schema, ckpt)
     want = rows_of(first + [late])
     assert bag(stored.select(*want.columns).collect()) == bag(want.collect())
+
+
+def test_repeats_are_counted_over_few_rows_at_a_time(spark, tmp_path):
+    # Made-up rows: the first two of each file are equal, as zeros of either sign, nulls and not-a-numbers are.
+    rows = spark.sql("""SELECT concat(f, '.parquet') AS source_file, a, b, id FROM VALUES ('x'), ('y') AS t(f),
+        (VALUES (0D, CAST(NULL AS double), 0), (-0D, NULL, 0), (1D, double('NaN'), 1), (1D, double('NaN'), 1), (1D, 2D, 1), (1D, 2D, 2)) AS u(a, b, id)""")
+    rows.write.parquet(str(tmp_path / "trips"))
+    found = deliveries.exact_duplicate_rows(spark, [str(tmp_path / "trips")], task_rows=1)
+    assert sorted(map(tuple, found.collect())) == [("x.parquet", 6, 4, 2), ("y.parquet", 6, 4, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"hashpartitioning\(_deal#\w+, (\d+)\)", plan)
+    assert tasks and {int(n) for n in tasks} == {max(12, spark.sparkContext.defaultParallelism)}
+    assert len(re.findall("Exchange hashpartitioning", plan.split("Initial Plan")[-1])) == 2
