@@ -21,7 +21,26 @@ def row_to_object(df: DataFrame, leave_out: tuple[str, ...] = ()) -> Column:
 
 def field_names(obj: str) -> Column:
     """The names of an object's fields as they were stored, sorted by code point."""
-    return F.array_sort(F.map_keys(F.col(obj).cast("map<string,variant>")))
+    # No value is needed. Asking for lists makes any other value null, which is far cheaper than to copy it.
+    return F.sort_array(F.map_keys(F.try_variant_get(F.col(obj), "$", "map<string,array<boolean>>")))
+
+
+def _spellings(df: DataFrame, obj: str, names: list[str]) -> dict[str, list[str]]:
+    """How the objects spell each of ``names``, by its lower-case form."""
+    kinds = df.select(field_names(obj).alias("names")).distinct()
+    lower = F.transform("names", F.lower)
+    clash = F.raise_error(F.concat(F.lit("field names differ in case only: "), F.array_join("names", ", "))).cast("array<string>")
+    single = F.when(F.size(F.array_distinct(lower)) < F.size(lower), clash).otherwise(F.col("names"))
+    found: dict[str, list[str]] = {}
+    for lowered, name in (kinds.select(F.explode(single).alias("name")).select(F.lower("name").alias("lower"), "name")
+                          .where(F.col("lower").isin([n.lower() for n in names])).distinct().sort("name").collect()):
+        found.setdefault(lowered, []).append(name)
+    return found
+
+
+def _field(obj: str, name: str) -> Column:
+    quote = '"' if "'" in name else "'"
+    return F.variant_get(F.col(obj), f"$[{quote}{name}{quote}]", "variant")
 
 
 def read_fields(df: DataFrame, obj: str, schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -29,17 +48,21 @@ def read_fields(df: DataFrame, obj: str, schema: str, keep: tuple[str, ...] = ()
 
     A field that an object lacks is null. Where a timestamp is asked for, whole
     numbers count as epoch microseconds. Two fields of one object whose names
-    differ in case only make the read fail.
+    differ in case only make the read fail. The names in use are looked up once, so
+    that each field is then taken by its own name and no other is touched.
     """
-    by_name = F.transform_keys(F.col(obj).cast("map<string,variant>"), lambda name, _: F.lower(name))
-    rows = df.select(*keep, by_name.alias("_fields"))
+    fields = StructType.fromDDL(schema)
+    spelled = _spellings(df, obj, fields.names)
+    values = {f"_value_{n.lower()}": F.coalesce(*(_field(obj, s) for s in spelled.get(n.lower(), [])), F.lit(None).cast("variant"))
+              for n in fields.names}
+    rows = df.select(*keep, *(value.alias(name) for name, value in values.items()))
 
     def typed(name: str, kind: str) -> Column:
-        value = F.col("_fields")[name.lower()]
+        value = F.col(f"`_value_{name.lower()}`")
         if kind != "timestamp_ntz":
             return value.cast(kind)
         whole = F.schema_of_variant(value) == "BIGINT"
         return F.when(whole, micros_to_timestamp(F.try_variant_get(value, "$", "bigint"))).otherwise(
             F.variant_get(F.when(~whole, value), "$", kind))
 
-    return rows.select(*keep, *(typed(f.name, f.dataType.simpleString()).alias(f.name) for f in StructType.fromDDL(schema)))
+    return rows.select(*keep, *(typed(f.name, f.dataType.simpleString()).alias(f.name) for f in fields))

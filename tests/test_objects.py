@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackline.operators.quality import diff_rows
 from hackline.plans import jobs, operations, reports, staging
-from hackline.sources.objects import read_fields
+from hackline.sources.objects import field_names, read_fields, row_to_object
 
 
 @pytest.mark.parametrize("service", ["green", "yellow"])
@@ -69,3 +71,25 @@ def test_disputed_amounts_list_every_report(spark):
     found = {r["vendor_id"]: ([tuple(x) for x in r["reports"]], r["at_stake"]) for r in reports.disputed_trip_amounts(trips).collect()}
     d = Decimal
     assert found == {1: ([("g", d(5), d(9), 1), ("y", d(7), d(11), 2)], d(2)), 3: ([("g", d(5), None, 1), ("g", d(5), d(9), 1)], d(0))}
+
+
+def test_fields_are_found_in_any_spelling(spark):
+    # Made-up objects: one field in two spellings, beside a list, an object and a name with a quote.
+    parts = [spark.sql(f"SELECT {fields}") for fields in ("1 AS Fare, array(1, 2) AS stops, named_struct('a', 1) AS `driver's`", "2L AS fare, 'x' AS Zone",
+                                                          "CAST(NULL AS int) AS FARE", "'y' AS zone")]
+    landed = reduce(DataFrame.unionByName, (p.select(row_to_object(p).alias("o")) for p in parts))
+    found = read_fields(landed.withColumn("names", field_names("o")), "o", "fare bigint, ZONE string, `Driver's` string", ("names",))
+    assert found.columns == ["names", "fare", "ZONE", "Driver's"]
+    assert sorted(map(tuple, found.collect())) == [(["FARE"], None, None, None), (["Fare", "driver's", "stops"], 1, None, '{"a":1}'),
+                                                   (["Zone", "fare"], 2, "x", None), (["zone"], None, "y", None)]
+
+
+def test_landed_fields_are_read_without_copying_whole_objects(spark):
+    landed = spark.range(3).select(F.to_variant_object(F.struct("id")).alias("o"))
+    assert "map<string,variant>" not in read_fields(landed, "o", "ID bigint")._jdf.queryExecution().toString()
+
+
+def test_names_that_differ_in_case_only_fail(spark):
+    landed = spark.sql("SELECT parse_json('{\"a\": 1, \"A\": 2}') AS o")
+    with pytest.raises(Exception, match="case only"):
+        read_fields(landed, "o", "a int").collect()
