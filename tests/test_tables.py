@@ -44,11 +44,13 @@ def sorts_of_write(spark, write) -> int:
     store = spark._jsparkSession.sharedState().statusStore()
     bus = spark._jsc.sc().listenerBus()
     bus.waitUntilEmpty()
-    before = store.executionsCount()
+    # The store forgets old queries, so new ones are told by their number and not by their place.
+    found = store.executionsList()
+    last = max((found.apply(k).executionId() for k in range(found.size())), default=-1)
     write()
     bus.waitUntilEmpty()
-    found = store.executionsList(before, 100)
-    plans = [found.apply(k).physicalPlanDescription() for k in range(found.size())]
+    found = store.executionsList()
+    plans = [e.physicalPlanDescription() for e in map(found.apply, range(found.size())) if e.executionId() > last]
     plan = next(p for p in plans if "WriteFiles" in p)
     # An adapted plan is listed as it was first and as it ran.
     sorts, writes = (len(re.findall(rf"^\(\d+\) {node}", plan, re.M)) for node in ("Sort", "WriteFiles"))
