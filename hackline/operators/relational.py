@@ -6,7 +6,7 @@ they do, and so that the broadcast decision is made in exactly one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 #: Largest lookup (in rows) that is shipped whole to every task.
@@ -45,6 +45,18 @@ def collect_objects(df: DataFrame, by: list[str], name: str) -> DataFrame:
     return df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*(c for c in df.columns if c not in by)))).alias(name))
 
 
+def group_equal_rows(df: DataFrame, columns: list[str] | None = None, task_rows: int = 250_000) -> GroupedData:
+    """``df`` grouped by ``columns`` (default all), null equal to null, for groups about as many as the rows.
+
+    Rows are dealt out by a hash of those columns before they are grouped, about ``task_rows`` to a task, so that
+    no task keeps the distinct rows of a whole input split. That hash, ``_deal``, is the first grouping column.
+    """
+    cols = [F.col(f"`{c}`") for c in columns or df.columns]
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // task_rows))
+    # Grouping on the hash as well lets the groups form where the rows are, without another shuffle.
+    return df.withColumn("_deal", F.xxhash64(*cols)).repartition(tasks, "_deal").groupBy("_deal", *cols)
+
+
 # -- joins -------------------------------------------------------------------
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hackline.functions.money import to_money
 from hackline.functions.time import duration_seconds, month_text
-from hackline.operators.relational import filter_between, replace_columns
+from hackline.operators.relational import filter_between, group_equal_rows, replace_columns
 from hackline.sources.files import load_by_name, month_file_names
 from hackline.sources.tables import AuditResult, publish_audited, show_partitions, write_partitions
 
@@ -97,7 +97,7 @@ def replace_month_file(spark: SparkSession, table: str, delivered: DataFrame, fi
     before = dict(counts.collect())  # one row for each monthly file
     sides = [df.where(F.col("source_file") == file).withColumn("_copies", F.lit(sign))
              for df, sign in ((stored, -1), (spark.read.parquet(location), 1))]
-    copies = sides[0].unionByName(sides[1]).groupBy(*stored.columns).agg(F.sum("_copies").alias("n"))
+    copies = group_equal_rows(sides[0].unionByName(sides[1]), stored.columns).agg(F.sum("_copies").alias("n"))
     change = copies.agg(F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0)).alias("removed"),
                         F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)).alias("added")).first()
     after = dict(show_partitions(spark, table, location).groupBy("source_file").count().collect())

@@ -39,19 +39,23 @@ def test_rejected_load_leaves_the_published_table(spark, small_root):
     assert second.profile["total_rows"] == 5 and len(second.preview) == 3
 
 
-def sorts_of_write(spark, write) -> int:
-    """How many sorts the plan of the write that ``write`` runs has."""
+def plans_of(spark, run) -> list[str]:
+    """The physical plans of all queries that ``run`` starts."""
     store = spark._jsparkSession.sharedState().statusStore()
     bus = spark._jsc.sc().listenerBus()
     bus.waitUntilEmpty()
     # The store forgets old queries, so new ones are told by their number and not by their place.
     found = store.executionsList()
     last = max((found.apply(k).executionId() for k in range(found.size())), default=-1)
-    write()
+    run()
     bus.waitUntilEmpty()
     found = store.executionsList()
-    plans = [e.physicalPlanDescription() for e in map(found.apply, range(found.size())) if e.executionId() > last]
-    plan = next(p for p in plans if "WriteFiles" in p)
+    return [e.physicalPlanDescription() for e in map(found.apply, range(found.size())) if e.executionId() > last]
+
+
+def sorts_of_write(spark, write) -> int:
+    """How many sorts the plan of the write that ``write`` runs has."""
+    plan = next(p for p in plans_of(spark, write) if "WriteFiles" in p)
     # An adapted plan is listed as it was first and as it ran.
     sorts, writes = (len(re.findall(rf"^\(\d+\) {node}", plan, re.M)) for node in ("Sort", "WriteFiles"))
     return sorts // writes
@@ -67,6 +71,19 @@ def test_partitioned_writes_do_not_sort_again(spark, tmp_path):
         assert ids == sorted(ids)
 
 
+def test_a_corrected_month_is_compared_after_its_rows_are_dealt_out(spark):
+    # Made-up trips: of two equal ones the correction keeps one, and it changes another.
+    trips = spark.sql("""SELECT TIMESTAMP_NTZ '2024-11-01 10:00:00' AS tpep_pickup_datetime, TIMESTAMP_NTZ '2024-11-01 10:20:00' AS tpep_dropoff_datetime,
+        CAST(fare AS decimal(10, 2)) AS fare_amount, CAST(fare AS decimal(10, 2)) AS total_amount, tip, file AS source_file
+        FROM VALUES (5, NULL, 'a'), (5, NULL, 'b'), (5, NULL, 'b'), (6, 1D, 'b'), (7, 2D, 'b') AS t(fare, tip, file)""")
+    replace_table(trips, "corrected_year", ["source_file"])
+    delivered = trips.where("source_file = 'b'").distinct().withColumn("tip", F.when(F.col("tip") == 2, 3.0).otherwise(F.col("tip")))
+    reports = []
+    plans = plans_of(spark, lambda: reports.extend(yearly.replace_month_file(spark, "corrected_year", delivered, "b").collect()))
+    assert sorted(map(tuple, reports)) == [("a", 1, 1, 0, 0), ("b", 4, 3, 2, 1)]
+    assert any(re.search(r"hashpartitioning\(_deal#\w+, \d+\), REPARTITION_BY_NUM", p) for p in plans)
+
+
 def test_a_layout_has_a_file_for_a_million_rows(spark):
     assert layouts._file_count(spark.range(40_000_000), None) == 40
 
