@@ -11,8 +11,10 @@ range on each of them skips files.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -60,13 +62,18 @@ def write_clustered(df: DataFrame, name: str, ts_col: str, date_col: str,
     return replace_table(clustered, name, partition_by=[date_col], in_order=True)
 
 
-def _place(column: Column, cuts: list, first: int = 0) -> Column:
-    """How many of the sorted ``cuts`` are not greater than the column, found by halving; all of them for null."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    return (F.when(column < F.lit(cuts[middle]), _place(column, cuts[:middle], first))
-            .otherwise(_place(column, cuts[middle + 1:], first + middle + 1)))
+def _with_places(df: DataFrame, values: dict[str, Column], cuts: dict[str, list]) -> DataFrame:
+    """Add a column for each of ``values``: how many of its ``cuts`` are not greater than it; all of them for null.
+
+    The cuts are searched by halving in compiled code. Comparisons with each cut written out make an expression too
+    long for the JVM to compile.
+    """
+    found = {name: sorted({float(c) for c in cuts[name] or [] if math.isfinite(c)}) for name in values}
+    search = Bucketizer(inputCols=[f"{name}_value" for name in values], outputCols=list(values), handleInvalid="keep",
+                        splitsArray=[[-math.inf, *(found[name] or [0.0]), math.inf] for name in values])
+    placed = search.transform(df.withColumns({f"{name}_value": v.cast("double") for name, v in values.items()}))
+    return (placed.withColumns({name: F.least(F.col(name), F.lit(len(found[name]))).cast("int") for name in values})
+            .drop(*search.getInputCols()))
 
 
 def write_interleaved(df: DataFrame, name: str, columns: list[str], bits: int = 6) -> DataFrame:
@@ -79,13 +86,12 @@ def write_interleaved(df: DataFrame, name: str, columns: list[str], bits: int =
     """
     shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
     whole = {c: F.col(c) if isinstance(df.schema[c].dataType, NumericType) else epoch_seconds(c) for c in columns}
-    cuts = df.agg(*(F.percentile_approx(v, shares, 10_000).alias(c) for c, v in whole.items())).first()
-    places = [_place(v, sorted({*(cuts[c] or [])})) for c, v in whole.items()]
-    spots = [f"_place_{k}" for k in range(len(columns))]
+    spots = {f"_place_{k}": v for k, v in enumerate(whole.values())}
+    cuts = df.agg(*(F.percentile_approx(v, shares, 10_000).alias(name) for name, v in spots.items())).first().asDict()
     curve = reduce(Column.bitwiseOR, (F.shiftleft(F.shiftright(c, bit).bitwiseAND(1).cast("bigint"), bit * len(columns) + k)
                                       for k, c in enumerate(spots) for bit in range(bits)))
     rows = df.count()
-    ordered = (df.withColumns(dict(zip(spots, places))).withColumn("_curve", curve)
+    ordered = (_with_places(df, spots, cuts).withColumn("_curve", curve)
                .repartitionByRange(max(LEAST_FILES, -(-rows // FILE_ROWS)), "_curve", *columns)
                .sortWithinPartitions("_curve", *columns).drop("_curve", *spots))
     return replace_table(ordered, name, file_rows=min(FILE_ROWS, -(-rows // LEAST_CELLS) or 1))

@@ -115,6 +115,21 @@ def test_zone_and_time_layout_skips_rows_on_either_column(spark, small_root):
     assert all(read["zone and time", q]["rows_read"] < 0.5 * stored for q in ("zone", "period"))
 
 
+
+def test_interleaving_searches_its_cuts_instead_of_writing_each_comparison_out(spark):
+    cuts = {"a": [3, 5, 5, 9], "b": None}
+    values = [None, -1.0, 3.0, 4.5, 5.0, 9.0, 100.0, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    placed = layouts._with_places(df, {"a": F.col("v"), "b": F.col("v")}, cuts)
+    assert placed.columns == ["v", "a", "b"]
+    assert [r["a"] for r in placed.collect()] == [3, 0, 1, 1, 2, 3, 3, 3, 3]
+    assert {r["b"] for r in placed.collect()} == {0}
+    # The plan must not grow with the cuts: a long expression is run uncompiled.
+    many = layouts._with_places(df, {"a": F.col("v")}, {"a": list(range(63))})
+    one = layouts._with_places(df, {"a": F.col("v")}, {"a": [5]})
+    lengths = [len(d._jdf.queryExecution().optimizedPlan().toString()) for d in (many, one)]
+    assert abs(lengths[0] - lengths[1]) < 100
+
 def test_month_rewrite_holds_four_files(spark, small_root):
     out = jobs.repartition_month(spark, small_root)
     files = [f for f in out.inputFiles()]
