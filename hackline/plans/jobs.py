Landed objects: read the landing table once instead of twice

Symptom: land_raw_trip_objects went through the whole landing table to find out how its fields are spelled, then once more to read them.
Evidence: 4.57 million trips gave 13.7 million rows read. The search for names took 12 JVM CPU seconds, the typed read 59, as each value was copied out of its object before it was cast.
Fix: The field names come from the files that were just landed. Values other than times are read from the object in their own type at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1508 -> 1184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.21 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7137 -> 6040 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.06 -> 13.25 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1453 -> 1143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.21 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -274,7 +274,7 @@ def land_raw_trip_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered row lands as one object in ``raw.landed_trips``; typed columns are read back from there."""
     use_wall_clock(spark)
     paths = {"Green": service_paths(root, "green"), "Yellow": service_paths(root, "yellow")}
-    return deliveries.trips_from_objects(deliveries.land_objects(spark, paths, "raw.landed_trips"))
+    return deliveries.trips_from_objects(*deliveries.land_objects(spark, paths, "raw.landed_trips"))
 
 
 def infer_trip_file_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -25,9 +25,12 @@ def field_names(obj: str) -> Column:
     return F.sort_array(F.map_keys(F.try_variant_get(F.col(obj), "$", "map<string,array<boolean>>")))
 
 
-def _spellings(df: DataFrame, obj: str, names: list[str]) -> dict[str, list[str]]:
+def _spellings(df: DataFrame, obj: str, names: list[str], known: list[list[str]] | None) -> dict[str, list[str]]:
     """How the objects spell each of ``names``, by its lower-case form."""
-    kinds = df.select(field_names(obj).alias("names")).distinct()
+    if known is None:
+        kinds = df.select(field_names(obj).alias("names")).distinct()
+    else:
+        kinds = df.sparkSession.createDataFrame([(k,) for k in known], "names array<string>")
     lower = F.transform("names", F.lower)
     clash = F.raise_error(F.concat(F.lit("field names differ in case only: "), F.array_join("names", ", "))).cast("array<string>")
     single = F.when(F.size(F.array_distinct(lower)) < F.size(lower), clash).otherwise(F.col("names"))
@@ -38,29 +41,33 @@ def _spellings(df: DataFrame, obj: str, names: list[str]) -> dict[str, list[str]
     return found
 
 
-def _field(obj: str, name: str) -> Column:
+def _field(obj: str, name: str, kind: str) -> Column:
     quote = '"' if "'" in name else "'"
-    return F.variant_get(F.col(obj), f"$[{quote}{name}{quote}]", "variant")
+    return F.variant_get(F.col(obj), f"$[{quote}{name}{quote}]", kind)
 
 
-def read_fields(df: DataFrame, obj: str, schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def read_fields(df: DataFrame, obj: str, schema: str, keep: tuple[str, ...] = (), known: list[list[str]] | None = None) -> DataFrame:
     """The ``keep`` columns, then the fields that ``schema`` declares, found by name ignoring case.
 
     A field that an object lacks is null. Where a timestamp is asked for, whole
     numbers count as epoch microseconds. Two fields of one object whose names
-    differ in case only make the read fail. The names in use are looked up once, so
-    that each field is then taken by its own name and no other is touched.
+    differ in case only make the read fail. The names in use are looked up once, in all
+    objects unless ``known`` lists the field names of each kind of object, so that each
+    field is then taken by its own name and no other is touched.
     """
     fields = StructType.fromDDL(schema)
-    spelled = _spellings(df, obj, fields.names)
-    values = {f"_value_{n.lower()}": F.coalesce(*(_field(obj, s) for s in spelled.get(n.lower(), [])), F.lit(None).cast("variant"))
-              for n in fields.names}
+    spelled = _spellings(df, obj, fields.names, known)
+    kinds = {f.name.lower(): f.dataType.simpleString() for f in fields}
+    # What a time is stored as has to be seen before it is read; all else is read at once.
+    first = {n: "variant" if kind == "timestamp_ntz" else kind for n, kind in kinds.items()}
+    values = {f"_value_{n}": F.coalesce(*(_field(obj, s, kind) for s in spelled.get(n, [])), F.lit(None).cast(kind))
+              for n, kind in first.items()}
     rows = df.select(*keep, *(value.alias(name) for name, value in values.items()))
 
     def typed(name: str, kind: str) -> Column:
         value = F.col(f"`_value_{name.lower()}`")
         if kind != "timestamp_ntz":
-            return value.cast(kind)
+            return value
         whole = F.schema_of_variant(value) == "BIGINT"
         return F.when(whole, micros_to_timestamp(F.try_variant_get(value, "$", "bigint"))).otherwise(
             F.variant_get(F.when(~whole, value), "$", kind))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hackline.operators.quality import diff_rows
 from hackline.plans import jobs, operations, reports, staging
+from hackline.sources import objects
 from hackline.sources.objects import field_names, read_fields, row_to_object
+from tests.helpers import bag
 
 
 @pytest.mark.parametrize("service", ["green", "yellow"])
@@ -89,7 +92,28 @@ def test_landed_fields_are_read_without_copying_whole_objects(spark):
     assert "map<string,variant>" not in read_fields(landed, "o", "ID bigint")._jdf.queryExecution().toString()
 
 
-def test_names_that_differ_in_case_only_fail(spark):
+@pytest.mark.parametrize("known", [None, [["b"], ["a", "A"]]])
+def test_names_that_differ_in_case_only_fail(spark, known):
     landed = spark.sql("SELECT parse_json('{\"a\": 1, \"A\": 2}') AS o")
     with pytest.raises(Exception, match="case only"):
-        read_fields(landed, "o", "a int").collect()
+        read_fields(landed, "o", "a int", known=known).collect()
+
+
+def test_landed_trips_are_not_searched_for_their_field_names(spark, small_root, monkeypatch):
+    def search(obj):
+        raise AssertionError("the files tell the names")
+
+    monkeypatch.setattr(objects, "field_names", search)
+    assert jobs.land_raw_trip_objects(spark, small_root).where("vendor_id IS NOT NULL").count() > 0
+
+
+def test_fields_of_known_names_keep_nulls_and_types(spark):
+    # Made-up objects: a null field, a missing one, a null object and times in both forms.
+    landed = spark.sql("""SELECT to_variant_object(named_struct('Fare', CAST(NULL AS int), 'at', 1000000L)) AS o
+                          UNION ALL SELECT to_variant_object(named_struct('fare', 2.5D, 'AT', timestamp_ntz'1970-01-01 00:00:01'))
+                          UNION ALL SELECT to_variant_object(named_struct('zone', 'x')) UNION ALL SELECT NULL""")
+    found = [read_fields(landed, "o", "fare double, at timestamp_ntz, zone string", known=known)
+             for known in (None, [["Fare", "at"], ["fare", "AT"], ["zone"], ["ZONE"]])]
+    second = datetime(1970, 1, 1, 0, 0, 1)
+    for rows in found:
+        assert bag(rows.collect()) == bag([(None, second, None), (2.5, second, None), (None, None, "x"), (None, None, None)])
