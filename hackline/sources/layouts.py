@@ -15,7 +15,7 @@ import math
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -28,8 +28,13 @@ FILE_ROWS, LEAST_FILES = 1_000_000, 16
 LEAST_CELLS = 256
 
 
+def files_for(rows: int) -> int:
+    """How many files a layout has for so many rows."""
+    return max(LEAST_FILES, -(-rows // FILE_ROWS))
+
+
 def _file_count(df: DataFrame, files: int | None) -> int:
-    return files or max(LEAST_FILES, -(-df.count() // FILE_ROWS))
+    return files or files_for(df.count())
 
 
 def write_shuffled(df: DataFrame, name: str, seed: int = 42, files: int | None = None) -> DataFrame:
@@ -76,23 +81,34 @@ def _with_places(df: DataFrame, values: dict[str, Column], cuts: dict[str, list]
             .drop(*search.getInputCols()))
 
 
-def write_interleaved(df: DataFrame, name: str, columns: list[str], bits: int = 6) -> DataFrame:
+def _spots(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """The columns as numbers, whole seconds for times."""
+    return {f"_place_{k}": F.col(c) if isinstance(df.schema[c].dataType, NumericType) else epoch_seconds(c) for k, c in enumerate(columns)}
+
+
+def measure(df: DataFrame, columns: list[str], bits: int = 6) -> Row:
+    """What ``write_interleaved`` has to know, found in one pass: the number of ``rows``, and where to cut each column."""
+    shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
+    return df.agg(F.count(F.lit(1)).alias("rows"),
+                  *(F.percentile_approx(v, shares, 10_000).alias(name) for name, v in _spots(df, columns).items())).first()
+
+
+def write_interleaved(df: DataFrame, name: str, columns: list[str], bits: int = 6, measured: Row | None = None) -> DataFrame:
     """Store ``df`` as table ``name`` so that a range on any of ``columns`` skips files.
 
     Each column is cut into up to 2^bits ranges of about as many rows. The
     bits of a row's range numbers are interleaved (a Z-order curve), and rows are sorted
     by that, so every file holds a small range of every column. Even a value
-    that many rows share is spread by the other columns.
+    that many rows share is spread by the other columns. ``measured`` is what ``measure``
+    found with the same ``columns`` and ``bits``, if the caller has it already.
     """
-    shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
-    whole = {c: F.col(c) if isinstance(df.schema[c].dataType, NumericType) else epoch_seconds(c) for c in columns}
-    spots = {f"_place_{k}": v for k, v in enumerate(whole.values())}
-    cuts = df.agg(*(F.percentile_approx(v, shares, 10_000).alias(name) for name, v in spots.items())).first().asDict()
+    if measured is None:
+        measured = measure(df, columns, bits)
+    rows, spots = measured["rows"], _spots(df, columns)
     curve = reduce(Column.bitwiseOR, (F.shiftleft(F.shiftright(c, bit).bitwiseAND(1).cast("bigint"), bit * len(columns) + k)
                                       for k, c in enumerate(spots) for bit in range(bits)))
-    rows = df.count()
-    ordered = (_with_places(df, spots, cuts).withColumn("_curve", curve)
-               .repartitionByRange(max(LEAST_FILES, -(-rows // FILE_ROWS)), "_curve", *columns)
+    ordered = (_with_places(df, spots, measured.asDict()).withColumn("_curve", curve)
+               .repartitionByRange(files_for(rows), "_curve", *columns)
                .sortWithinPartitions("_curve", *columns).drop("_curve", *spots))
     return replace_table(ordered, name, file_rows=min(FILE_ROWS, -(-rows // LEAST_CELLS) or 1))
 

@@ -115,6 +115,19 @@ def test_zone_and_time_layout_skips_rows_on_either_column(spark, small_root):
     assert all(read["zone and time", q]["rows_read"] < 0.5 * stored for q in ("zone", "period"))
 
 
+def test_zone_and_time_layout_measures_its_rows_once(spark, small_root):
+    plans = plans_of(spark, lambda: jobs.write_zone_time_layout(spark, small_root))
+    # One query measures the delivered trips, and each of the two tables is written by one.
+    assert sum("Scan parquet" in p and "yellow_trips" in p for p in plans) == 3
+
+
+def test_interleaving_keeps_nulls_repeats_and_empty_tables(spark):
+    # Made-up rows: nulls in either column, a repeated row and none at all.
+    rows = spark.sql("SELECT * FROM VALUES (1, timestamp_ntz'2024-03-01'), (1, timestamp_ntz'2024-03-01'), (NULL, timestamp_ntz'1969-12-31'), (2, NULL), (NULL, NULL) AS t(zone, at)")
+    for some in (rows, rows.where("zone = 7")):
+        for measured in (None, layouts.measure(some, ["zone", "at"])):
+            assert bag(layouts.write_interleaved(some, "interleaved", ["zone", "at"], measured=measured).collect()) == bag(some.collect())
+
 
 def test_interleaving_searches_its_cuts_instead_of_writing_each_comparison_out(spark):
     cuts = {"a": [3, 5, 5, 9], "b": None}
